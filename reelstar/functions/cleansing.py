@@ -72,7 +72,10 @@ def flag_or_zero(cell: Column) -> Column:
 
 def strip_json_brackets(text: Column) -> Column:
     """The text without one leading `["` and one trailing `"]`. Nothing else is parsed."""
-    return F.regexp_replace(text, r'\A\["|"\]\z', "")
+    leading = F.when(text.startswith('["'), 2).otherwise(0)
+    rest = F.length(text) - leading
+    trailing = F.when(text.endswith('"]') & (rest >= 2), 2).otherwise(0)
+    return F.substring(text, leading + 1, rest - trailing)
 
 
 def known_number(name: str) -> Column:

@@ -11,6 +11,7 @@ from reelstar.learning.examples import held_out, primary_genres, published, with
 from reelstar.learning.naive_bayes import classify
 from reelstar.operators.frames import measure
 from reelstar.plans.catalogue import open_catalogue
+from reelstar.plans.recipes import TITLE
 from reelstar.session import materialize
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ def genre_accuracy(predictions: DataFrame) -> dict:
 
 def genre_prediction(spark: SparkSession, location: str) -> DataFrame:
     """A suggested genre for every title. The held-out accuracy is logged beside the baseline's."""
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[TITLE])
     names = F.lower(F.concat_ws(" ", "primary_title", "original_title")).alias("names")
     titles = catalogue.titles.join(primary_genres(catalogue), "title_key", "left")
     examples = materialize(

@@ -16,7 +16,8 @@ from reelstar.learning.examples import described_titles, held_out, published, wi
 from reelstar.operators.frames import measure
 from reelstar.operators.joins import lookup
 from reelstar.plans.catalogue import open_catalogue
-from reelstar.session import materialize
+from reelstar.plans.recipes import TITLE
+from reelstar.session import materialize, stage
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ def _within_scale(rating: Column) -> Column:
 def _effects(titles: DataFrame, attribute: str) -> DataFrame:
     unexplained = _exact_sum(F.col("label") - F.col("predicted"))
     effect = (unexplained / (F.count("*") + SHRINKAGE)).alias("effect")
-    return materialize(titles.dropna(subset=["label", attribute]).groupBy(attribute).agg(effect))
+    return stage(titles.dropna(subset=["label", attribute]).groupBy(attribute).agg(effect))
 
 
 def predict_ratings(titles: DataFrame, directors: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def rating_errors(predictions: DataFrame) -> dict:
 
 def rating_prediction(spark: SparkSession, location: str) -> DataFrame:
     """An estimated rating for every title. The held-out error is logged beside the baseline's."""
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[TITLE])
     titles = described_titles(catalogue).join(catalogue.ratings, "title_key", "left")
     examples = with_split(
         titles.select("title_key", "tconst", "average_rating", *ATTRIBUTES),

@@ -15,6 +15,7 @@ from reelstar.learning.examples import described_titles, held_out, published, wi
 from reelstar.operators.frames import measure
 from reelstar.operators.joins import lookup
 from reelstar.plans.catalogue import open_catalogue
+from reelstar.plans.recipes import TITLE
 from reelstar.session import materialize
 
 log = logging.getLogger(__name__)
@@ -60,7 +61,7 @@ def runtime_errors(predictions: DataFrame) -> dict:
 
 def runtime_imputation(spark: SparkSession, location: str) -> DataFrame:
     """An estimated runtime for every title. The held-out error is logged beside the baseline's."""
-    titles = described_titles(open_catalogue(spark, location))
+    titles = described_titles(open_catalogue(spark, location, rejoins=[TITLE]))
     runtime = F.col("runtime_minutes")
     examples = with_split(
         titles.select("tconst", "title_type", "genre", "series", runtime),

@@ -1,116 +1,121 @@
-"""Algorithms on memberships: rows of (member, group), where a shared group links its members.
+"""Algorithms on memberships, in which a shared group links its members.
 
-Members are never paired with each other, so a group of any size costs only its own rows. Each
-iteration is cut off from the last by a checkpoint, and survives the loss of executors.
+`edges` are distinct, stored rows of two 64-bit ids, `member` and `group`. Members are never paired
+with each other, so a group of any size costs only its own rows. Iterations hand over their state
+as tables in the shared folder, and so survive the loss of executors.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.frames import measure, stack
 from reelstar.operators.joins import lookup
-from reelstar.session import materialize, materialize_counting
+from reelstar.session import stage, stage_counting
 
 # How many PageRank steps run as one query, and how many search levels are kept apart.
-STEPS_PER_CHECKPOINT = 10
-LEVELS_PER_CHECKPOINT = 32
+STEPS_PER_QUERY = 10
+LEVELS_PER_TABLE = 32
 
 # A node with more edges than this is too much for one task.
-HUB_DEGREE = 1_000_000
+HUB_DEGREE = 500_000
 
 
-def _edges(memberships: DataFrame) -> DataFrame:
-    return materialize(memberships.toDF("member", "group").distinct())
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `member` with a `component`, which is the same for all members connected by any chain.
 
-
-def _drawn_from(nodes: str, seed: int) -> Column:
-    # Aggregate: one of the nodes, by a lot in which a node has the same ticket in every group.
-    return F.min(F.struct(F.xxhash64(nodes, F.lit(seed)), nodes))[nodes]
-
-
-def connected_components(memberships: DataFrame) -> DataFrame:
-    """Each `member` with a `component`: some member that stands for all it is connected to.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node moves to one drawn
-    from itself and its neighbours, and the links are rewritten between those. The graph shrinks by
-    a constant factor each time, so even a very long chain takes few iterations.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node takes the lowest
+    random label within two links of it, and the links are rewritten between the labels. The graph
+    shrinks by a constant factor each time, so even a very long chain takes few iterations.
     """
-    edges = _edges(memberships)
-    leaders = edges.groupBy("group").agg(_drawn_from("member", seed=0).alias("leader"))
+    leaders = edges.groupBy("group").agg(F.min("member").alias("leader"))
     links, remaining = _distinct_links(lookup(edges, leaders, "group"), "member", "leader")
 
-    contractions = []
+    levels = [edges.select("member").distinct().select("member", "member").toDF("node", "label")]
     while remaining:
-        ends = F.array("a", "b")
-        neighbours = links.withColumn("node", F.explode(ends)).withColumn("near", F.explode(ends))
-        drawn = _drawn_from("near", seed=len(contractions) + 1)
-        moves = neighbours.groupBy("node").agg(drawn.alias("component"))
-        contractions.append(moves)
+        labels = stage(_lowest_labels_nearby(links, seed=len(levels)))
+        levels.append(labels)
         for end in ("a", "b"):
-            links = lookup(links, moves.toDF(end, f"moved_{end}"), end)
-        links, remaining = _distinct_links(links, "moved_a", "moved_b")
-
-    # The moves are chained from the last, which are the fewest, back to the members themselves.
-    members = edges.select("member", "member").toDF("node", "component").distinct()
-    *earlier, components = [members, *contractions]
-    for moves in reversed(earlier):
-        onward = lookup(moves, components.toDF("component", "final"), "component", "left")
-        components = onward.select("node", F.coalesce("final", "component"))
+            links = lookup(links, labels.toDF(end, f"label_{end}"), end)
+        links, remaining = _distinct_links(links, "label_a", "label_b")
+
+    # A component is named by the level at which it had become one node, and by that node. The
+    # names are handed down from the last level, the smallest, to the members themselves.
+    components = None
+    for level, labels in reversed(list(enumerate(levels))):
+        name = F.struct(F.lit(level).alias("level"), "label")
+        if components is not None:
+            labels = lookup(labels, components.toDF("label", "component"), "label", "left")
+            name = F.coalesce("component", name)
+        components = labels.select("node", name)
     return components.toDF("member", "component")
 
 
+def _lowest_labels_nearby(links: DataFrame, seed: int) -> DataFrame:
+    arcs = links.union(links.select("b", "a")).toDF("node", "near")
+    # On a single 64-bit number this hash is one-to-one, so no two nodes draw the same label.
+    drawn = F.least(F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "near"))
+    next_door = arcs.groupBy("node").agg(F.min(drawn)).toDF("near", "label")
+    return lookup(arcs, next_door, "near").groupBy("node").agg(F.min("label").alias("label"))
+
+
 def _distinct_links(rows: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
     links = rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return materialize_counting(links.where(F.col("a") != F.col("b")).distinct())
+    return stage_counting(links.where(F.col("a") != F.col("b")).distinct())
 
 
-def distances_from(memberships: DataFrame, start: DataFrame) -> DataFrame:
-    """Each `member` with its least number of links from any member in `start`, or null.
+def distances_from(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """Each `member` with its least number of links from any `member` in `start`, or null.
 
-    A breadth-first search. The edges of the members reached are dropped at each level, so the long
-    tail of a search works on little data.
+    A breadth-first search, with one query per level. The edges of the members reached are dropped
+    each time, so the long tail of a search works on little data.
     """
-    levels = []
-    edges, frontier = memberships.toDF("member", "group").distinct(), start.toDF("member")
+    levels, frontier = [], start.select("member")
     for distance in count():
         marked = lookup(edges, frontier.withColumn("distance", F.lit(distance)), "member", "left")
-        marked, reached = materialize_counting(marked, where=F.isnotnull("distance"))
+        marked, reached = stage_counting(marked, where=F.isnotnull("distance"))
         if not reached:
             return stack([*levels, marked.drop("group")]).distinct()
 
         arrivals = marked.where(F.isnotnull("distance"))
         levels.append(arrivals.drop("group"))
-        if len(levels) == LEVELS_PER_CHECKPOINT:
-            levels = [materialize(stack(levels).distinct())]
+        if len(levels) == LEVELS_PER_TABLE:
+            levels = [stage(stack(levels).distinct())]
         edges = marked.where(F.isnull("distance")).drop("distance")
         in_reach = lookup(edges, arrivals.select("group").distinct(), "group", "left_semi")
         frontier = in_reach.select("member").distinct()
 
 
-def pagerank(memberships: DataFrame, steps: int, damping: float) -> DataFrame:
+def pagerank(
+    edges: DataFrame, steps: int, damping: float, hub_degree: int = HUB_DEGREE
+) -> DataFrame:
     """Each `member` with its `degree` and its PageRank `score` among all members and groups.
 
     Scores are scaled so that every node starts at 1. Members hear only from groups and groups only
     from members, so each step needs to compute just the side that the next one reads.
     """
-    edges = _edges(memberships)
-    degrees = {side: edges.groupBy(side).agg(F.count("*").alias("degree")) for side in edges.columns}
-    largest = measure(stack(side.select("degree") for side in degrees.values()), top=F.max("degree"))
-    # Without hubs, the scores are joined where they were summed, which saves a shuffle per step.
-    join = lookup if (largest["top"] or 0) > HUB_DEGREE else DataFrame.join
+    degree = F.count("*").alias("degree")
+    degrees = {side: edges.groupBy(side).agg(degree) for side in ("member", "group")}
+    has_hubs = measure(
+        stack(rows.select(F.lit(side).alias("side"), "degree") for side, rows in degrees.items()),
+        **{
+            side: F.bool_or((F.col("side") == side) & (F.col("degree") > hub_degree))
+            for side in degrees
+        },
+    )
 
     sender, receiver = ("member", "group") if steps % 2 == 0 else ("group", "member")
     scores = degrees[sender].withColumn("score", F.lit(1.0))
     received = ((1 - damping) + damping * F.sum("share")).alias("score")
     for step in range(steps):
-        if step and step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+        if step and step % STEPS_PER_QUERY == 0:
+            scores = stage(scores)
         shares = scores.select(sender, (F.col("score") / F.col("degree")).alias("share"))
-        sent = join(edges, shares, sender)
-        scores = sent.groupBy(receiver).agg(F.count("*").alias("degree"), received)
+        # Without hubs to split, the scores are joined where they were summed: one shuffle less.
+        sent = lookup(edges, shares, sender) if has_hubs[sender] else edges.join(shares, sender)
+        scores = sent.groupBy(receiver).agg(degree, received)
         sender, receiver = receiver, sender
     return scores

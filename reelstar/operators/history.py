@@ -18,7 +18,7 @@ from reelstar.functions.times import OPEN_END, moment
 from reelstar.operators.frames import stack
 from reelstar.operators.joins import lookup
 from reelstar.operators.keys import assign_keys, highest_key
-from reelstar.session import materialize
+from reelstar.session import stage
 
 NEW = "new"
 VERSIONED = "versioned"
@@ -104,7 +104,7 @@ def merge_history(
     so a snapshot can be applied twice. Only the observed keys are sorted; other rows pass through.
     """
     changed = _changed_versions(dimension, observations, history, key)
-    changed = materialize(changed.withColumns(dict(stamps)).select(dimension.columns))
+    changed = stage(changed.withColumns(dict(stamps)).select(dimension.columns))
     rewritten = changed.where(F.col(key).isNotNull())
     opened = assign_keys(
         changed.where(F.col(key).isNull()).drop(key),
@@ -182,7 +182,7 @@ def upsert(
     match = list(match)
     values = [name for name in observations.columns if name not in (*match, "snapshot_at")]
     observed = F.struct(F.col("snapshot_at").alias("modified_date"), *values)
-    latest = materialize(
+    latest = stage(
         observations.groupBy(*match).agg(
             F.min("snapshot_at").alias("_first_seen"), F.max(observed).alias("_latest")
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstar.operators.joins import lookup
 from reelstar.operators.keys import key_census
 from reelstar.operators.ranking import top_k
-from reelstar.session import materialize_counting
+from reelstar.session import materialize, stage_counting
 
 # A group is crowded if pairing all its members would give more rows than this.
 CROWDED_PAIRS = 100_000
@@ -25,8 +25,8 @@ def recurring_pairs(
     crowded groups; a pair that qualifies must also meet in one of the rest. Only the pairs found
     there are then looked for in the groups set aside, so none is lost.
     """
-    left = left.toDF("group", "left").distinct()
-    right = right.toDF("group", "right").distinct()
+    left = materialize(left.toDF("group", "left").distinct())
+    right = materialize(right.toDF("group", "right").distinct())
 
     sizes = key_census({"lefts": left.select("group"), "rights": right.select("group")})
     crowded = sizes.select(
@@ -35,7 +35,7 @@ def recurring_pairs(
     most_crowded = top_k(
         lookup(left, crowded, "group"), [F.desc("pairs"), "group"], min_shared - 1, by=["left"]
     )
-    set_aside, any_set_aside = materialize_counting(most_crowded.select(left.columns))
+    set_aside, any_set_aside = stage_counting(most_crowded.select(left.columns))
     if not any_set_aside:
         return left.join(right, "group")
 

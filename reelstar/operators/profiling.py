@@ -1,4 +1,4 @@
-"""Profiles of all-text tables. Each reads its table once, whatever the number of columns.
+"""Profiles of all-text tables, each covering all the columns asked for in one query.
 
 Throughout, a cell that is empty or exactly `\\N` counts as null, as it would when read from a file.
 """
@@ -127,11 +127,13 @@ def example_values(df: DataFrame, key: Sequence[str], k: int) -> DataFrame:
     order = [F.asc_nulls_last(name) for name in (*by_key, "example")]
     keys = named(by_key)
 
+    # Each column is scanned apart with a heap of `k` rows, which is cheaper than sorting all cells.
     def first_of(column: str) -> DataFrame:
         cells = df.select(*keys, filled(F.col(column)).alias("example")).dropna(subset="example")
-        return top_k(cells, order, k).select(F.lit(column).alias("column_name"), "place", "example")
+        return cells.orderBy(order).limit(k).withColumn("column_name", F.lit(column))
 
-    return stack(map(first_of, df.columns))
+    firsts = top_k(stack(map(first_of, df.columns)), order, k, by=["column_name"])
+    return firsts.select("column_name", "place", "example")
 
 
 def profile_key(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.keys import assign_keys
-from reelstar.session import materialize_counting
+from reelstar.session import stage_counting
 
 # The most copies of one row that a single task draws tickets for at a time.
 COPIES_PER_BLOCK = 1_000_000
@@ -27,7 +27,7 @@ def exact_sample(df: DataFrame, size: int, seed: int, threshold: int = 0) -> Dat
     tickets = _with_tickets(df, seed, rows)
     expected = size + 6 * math.sqrt(size) + 36
     while True:
-        passed, count = materialize_counting(tickets.where(F.col("_ticket") <= expected / rows))
+        passed, count = stage_counting(tickets.where(F.col("_ticket") <= expected / rows))
         if count >= size:
             break
         expected *= 2

@@ -9,6 +9,7 @@ order by `tconst` and `nconst`.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,10 @@ from reelstar.operators.joins import keep_known, lookup
 from reelstar.plans.bronze import bronze_table
 from reelstar.plans.gold import cleaned_source, first_versions, gold_table
 from reelstar.plans.model import CODE_DIMENSIONS, STAR, UNKNOWN_KEY
-from reelstar.plans.recipes import PERSON, RECIPES, SERIES, TITLE, fallible_lookups
+from reelstar.plans.recipes import PERSON, RECIPES, SERIES, TITLE, Lookup, fallible_lookups
 from reelstar.plans.silver import silver_table
+from reelstar.run import for_each
+from reelstar.session import stage
 from reelstar.sources.lake import Lake
 from reelstar.sources.tables import CODE_LISTS, read_table
 
@@ -54,6 +57,10 @@ class Catalogue(ABC):
     def akas(self, *kinds: str) -> DataFrame:
         """Alternate titles with `<kind>_code` as it is listed, or null if it is not."""
 
+    @abstractmethod
+    def numbered_credits(self) -> tuple[DataFrame, DataFrame]:
+        """The credits and `person_ids` with 64-bit keys, for jobs that shuffle them many times."""
+
     @abstractmethod
     def _labelled(self, bridge: str, dimension: str) -> DataFrame:
         """A bridge with the label that its rows have in a fixed dimension."""
@@ -153,6 +160,9 @@ class StoredCatalogue(Catalogue):
             rows = lookup(rows, listed, f"{kind}_key", "left")
         return rows.select("title_key", "akas_title", *(f"{kind}_code" for kind in kinds))
 
+    def numbered_credits(self) -> tuple[DataFrame, DataFrame]:
+        return self.credits, self.person_ids
+
     @cached_property
     def titles(self) -> DataFrame:
         """The current version of each title, under the key that facts and bridges know it by."""
@@ -177,9 +187,10 @@ class StoredCatalogue(Catalogue):
 class SnapshotCatalogue(Catalogue):
     """What a first load would make of a folder of source tables, derived on demand."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, rejoins: Collection[Lookup] = ()):
         self.spark = spark
         self.data_dir = data_dir
+        self.rejoins = rejoins
         self._cleaned: dict[str, DataFrame] = {}
 
     def bronze(self, source: str) -> DataFrame:
@@ -198,7 +209,8 @@ class SnapshotCatalogue(Catalogue):
         if spec.natural_key:
             return rows.withColumn(spec.key, F.col(spec.natural_key))
         for step in fallible_lookups(table):
-            rows = keep_known(rows, step.column, self.known(step.dimension))
+            if step not in self.rejoins:
+                rows = keep_known(rows, step.column, self.known(step.dimension))
         return rows.withColumnsRenamed(
             {step.column: step.foreign_key for step in (TITLE, SERIES, PERSON)}
         )
@@ -217,6 +229,17 @@ class SnapshotCatalogue(Catalogue):
             rows = with_listed_code(rows, self.codes(kind), f"{kind}_code", f"{kind}_code")
         return rows.select("title_key", "akas_title", *(f"{kind}_code" for kind in kinds))
 
+    def numbered_credits(self) -> tuple[DataFrame, DataFrame]:
+        def number(step: Lookup) -> DataFrame:
+            key = F.monotonically_increasing_id().alias(step.foreign_key)
+            return stage(self.known(step.dimension).select(key, step.column))
+
+        ids = for_each(self.spark, (TITLE, PERSON), number)
+        credits = self.candidates("dim_principals")
+        for step in ids:
+            credits = lookup(credits, ids[step], step.column)
+        return credits, ids[PERSON]
+
     @cached_property
     def title_ids(self) -> DataFrame:
         return self.known("dim_title").select(F.col("tconst").alias("title_key"), "tconst")
@@ -243,7 +266,15 @@ def holds_star(lake: Lake) -> bool:
     return any(name.startswith(gold_table("")) for name in lake.files.children(lake.root))
 
 
-def open_catalogue(spark: SparkSession, location: str) -> Catalogue:
-    """The catalogue in a built lake, or the one that follows from a folder of source tables."""
+def open_catalogue(
+    spark: SparkSession, location: str, rejoins: Collection[Lookup] = ()
+) -> Catalogue:
+    """The catalogue in a built lake, or the one that follows from a folder of source tables.
+
+    A reader whose own joins drop unknown titles, series or people names those in `rejoins`. A
+    snapshot then does not shuffle its largest tables once more only to drop them first.
+    """
     lake = Lake(spark, location)
-    return StoredCatalogue(lake) if holds_star(lake) else SnapshotCatalogue(spark, location)
+    if holds_star(lake):
+        return StoredCatalogue(lake)
+    return SnapshotCatalogue(spark, location, rejoins)

@@ -23,7 +23,7 @@ from reelstar.plans import gold, silver
 from reelstar.plans.model import AUDIT_FIELDS
 from reelstar.plans.recipes import RECIPES, surviving_people, surviving_titles
 from reelstar.run import FIRST_LOAD, Run
-from reelstar.session import materialize, materialize_counting
+from reelstar.session import stage, stage_counting
 from reelstar.sources.lake import Lake, TableRecord
 from reelstar.sources.refresh_lines import accepted_rows
 from reelstar.sources.tables import read_table
@@ -58,7 +58,7 @@ def first_title_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_titles(lake: Lake, lines: DataFrame, since: datetime = FIRST_LOAD.at) -> TableRecord:
     """Merge title lines into the stored dimension, keeping the history of the tracked columns."""
     table = gold.gold_table("dim_title")
-    observations = materialize(title_observations(lines, since))
+    observations = stage(title_observations(lines, since))
     merged = history.merge_history(
         lake.read(table), observations, TITLE_HISTORY, "title_key", gold.audit_stamps(lake.run)
     )
@@ -91,7 +91,7 @@ def upsert_credits(lake: Lake, lines: DataFrame, since: datetime = FIRST_LOAD.at
     table, recipe = gold.gold_table("dim_principals"), RECIPES["dim_principals"]
     accepted = accepted_rows(lines.where(F.col("snapshot_at") > moment(since)), recipe.source)
     candidates = recipe.candidates(silver.clean(accepted, recipe.source))
-    usable, usable_lines = materialize_counting(
+    usable, usable_lines = stage_counting(
         gold.resolve(lake, candidates, recipe.lookups)
         .where(~gold.is_orphan(recipe.lookups) & F.isnotnull("ordering"))
         .select(*CREDIT_POSITION, "snapshot_at", *CREDIT_VALUES)

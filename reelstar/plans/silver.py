@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,10 +58,14 @@ class Cleaning:
     # Aggregates that are recorded for the stored table.
     spot_checks: Callable[[], dict[str, Column]] = dict
 
-    @property
+    @cached_property
     def rejected(self) -> Column:
         return reduce(or_, (self.absent(F.col(column)) for column in self.required))
 
+    @cached_property
+    def cleaned(self) -> dict[str, Column]:
+        return {column: rule(F.col(column)) for column, rule in self.rules.items()}
+
 
 def _rating_range() -> dict[str, Column]:
     rating = as_written(F.col("average_rating"))
@@ -173,8 +177,7 @@ def silver_table(source: str) -> str:
 def clean(rows: DataFrame, source: str) -> DataFrame:
     """The rows that have their keys, cleaned by the source's rules. Other columns pass through."""
     cleaning = CLEANING[source]
-    cleaned = {column: rule(F.col(column)) for column, rule in cleaning.rules.items()}
-    return rows.where(~cleaning.rejected).withColumns(cleaned)
+    return rows.where(~cleaning.rejected).withColumns(cleaning.cleaned)
 
 
 def rejects(rows: DataFrame, source: str) -> DataFrame:

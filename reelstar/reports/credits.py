@@ -10,12 +10,13 @@ from reelstar.functions.lists import json_strings
 from reelstar.functions.measures import distinct_sketch, merged_sketch
 from reelstar.operators.joins import lookup
 from reelstar.plans.catalogue import open_catalogue
+from reelstar.plans.recipes import PERSON, TITLE
 from reelstar.reports.filters import dated, only
 
 
 def title_crew_listing(spark: SparkSession, location: str, tconst: str | None = None) -> DataFrame:
     """The directors and writers of every title, or of one, by name."""
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[TITLE, PERSON])
     titled = lookup(catalogue.crew, only(catalogue.titles, tconst=tconst), "title_key")
     return lookup(titled, catalogue.people, "name_key").select(
         "tconst", "primary_title", "crew_role", "nconst", "primary_name"
@@ -26,7 +27,7 @@ def title_categories_jobs(
     spark: SparkSession, location: str, tconst: str | None = None
 ) -> DataFrame:
     """Per kind of credit on every title, or on one: its credits, people and distinct jobs."""
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[TITLE])
     group = ["title_key", "category"]
     counts = catalogue.credits.groupBy(*group).agg(
         F.count("*").alias("credits"), F.count_distinct("name_key").alias("people")
@@ -34,7 +35,7 @@ def title_categories_jobs(
     jobs = (
         catalogue.credits.where(F.col("job") != UNKNOWN)
         .groupBy(*group)
-        .agg(F.array_sort(F.collect_set("job")).alias("jobs"))
+        .agg(F.sort_array(F.collect_set("job")).alias("jobs"))
     )
     titles = only(catalogue.title_ids, tconst=tconst)
     return lookup(counts.join(jobs, group, "left"), titles, "title_key").select(
@@ -68,7 +69,7 @@ def title_characters(spark: SparkSession, location: str, tconst: str | None = No
 
 def crew_diversity(spark: SparkSession, location: str) -> DataFrame:
     """Per credited title: its credits, its distinct people and its known kinds of credit."""
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[TITLE])
     counts = catalogue.credits.groupBy("title_key").agg(
         F.count("*").alias("credits"),
         F.count_distinct("name_key").alias("people"),
@@ -85,7 +86,7 @@ def genre_year_people_approx(spark: SparkSession, location: str) -> DataFrame:
     The credits are sketched once, per genre and year. The totals, which have a null genre or year,
     merge those sketches and therefore count nobody twice.
     """
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[TITLE])
     group = ["genre_name", "release_year"]
     cells = dated(catalogue.titles).join(catalogue.distinct_genres, "title_key")
     return (

@@ -7,46 +7,40 @@ from pyspark.sql import functions as F
 
 from reelstar.operators import graph
 from reelstar.operators.joins import lookup
-from reelstar.plans.catalogue import Catalogue, open_catalogue
-from reelstar.session import materialize
+from reelstar.plans.catalogue import open_catalogue
+from reelstar.session import stage
 
 
-def _memberships(catalogue: Catalogue) -> DataFrame:
-    return catalogue.credits.select("name_key", "title_key")
-
-
-def _with_nconst(catalogue: Catalogue, members: DataFrame) -> DataFrame:
-    return members.join(catalogue.person_ids.toDF("member", "nconst"), "member")
+def _network(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    credits, people = open_catalogue(spark, location).numbered_credits()
+    edges = credits.select("name_key", "title_key").toDF("member", "group").distinct()
+    return stage(edges), people.toDF("member", "nconst")
 
 
 def collaboration_components(spark: SparkSession, location: str) -> DataFrame:
     """Every credited person's separate network, named after its first `nconst`, and its size."""
-    catalogue = open_catalogue(spark, location)
-    people = materialize(_with_nconst(catalogue, graph.connected_components(_memberships(catalogue))))
-    networks = people.groupBy("component").agg(
+    edges, people = _network(spark, location)
+    placed = stage(graph.connected_components(edges).join(people, "member").drop("member"))
+    networks = placed.groupBy("component").agg(
         F.min("nconst").alias("network_id"), F.count("*").alias("network_size")
     )
-    return lookup(people, networks, "component").select("nconst", "network_id", "network_size")
+    return lookup(placed, networks, "component").select("nconst", "network_id", "network_size")
 
 
 def collaboration_distance(spark: SparkSession, location: str) -> DataFrame:
     """Every credited person's degrees of separation from the person with the most titles."""
-    catalogue = open_catalogue(spark, location)
-    memberships = materialize(_memberships(catalogue).distinct())
-    titles = memberships.groupBy(F.col("name_key").alias("member")).count()
-    centre = materialize(_with_nconst(catalogue, titles).orderBy(F.desc("count"), "nconst").limit(1))
-    distances = graph.distances_from(memberships, centre.select("member"))
-    return _with_nconst(catalogue, distances).select(
-        "nconst", centre.select("nconst").scalar().alias("centre_nconst"), "distance"
-    )
+    edges, people = _network(spark, location)
+    titles = edges.groupBy("member").count().join(people, "member")
+    centre = stage(titles.orderBy(F.desc("count"), "nconst").limit(1))
+    distances = graph.distances_from(edges, centre).join(people, "member")
+    centre_nconst = centre.select("nconst").scalar().alias("centre_nconst")
+    return distances.select("nconst", centre_nconst, "distance")
 
 
 def person_influence(
     spark: SparkSession, location: str, steps: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Every credited person's PageRank in the graph of people and titles; the average node has 1."""
-    catalogue = open_catalogue(spark, location)
-    scores = graph.pagerank(_memberships(catalogue), steps, damping)
-    return _with_nconst(catalogue, scores).select(
-        "nconst", F.col("degree").alias("titles"), F.col("score").alias("influence")
-    )
+    """Every credited person's PageRank among people and titles, where the average node has 1."""
+    edges, people = _network(spark, location)
+    scores = graph.pagerank(edges, steps, damping).join(people, "member")
+    return scores.select("nconst", "degree", "score").toDF("nconst", "titles", "influence")

@@ -11,6 +11,7 @@ from reelstar.operators.joins import lookup
 from reelstar.operators.pairs import recurring_pairs
 from reelstar.operators.ranking import top_k
 from reelstar.plans.catalogue import Catalogue, open_catalogue
+from reelstar.plans.recipes import PERSON, TITLE
 from reelstar.reports.filters import acting, only, rated
 
 
@@ -29,7 +30,7 @@ def multi_profession_people(spark: SparkSession, location: str) -> DataFrame:
     catalogue = open_catalogue(spark, location)
     held = (
         catalogue.professions.groupBy("name_key")
-        .agg(F.array_sort(F.collect_set("profession")).alias("professions"))
+        .agg(F.sort_array(F.collect_set("profession")).alias("professions"))
         .where(F.size("professions") > 1)
     )
     return held.join(catalogue.people, "name_key").select(
@@ -51,8 +52,9 @@ def _leaders(
 
 def crew_popularity(spark: SparkSession, location: str, k: int = 100) -> DataFrame:
     """The `k` directors and the `k` writers whose titles have the most votes in total."""
-    catalogue = open_catalogue(spark, location)
-    votes = catalogue.ratings.select("title_key", "num_votes").dropna()
+    catalogue = open_catalogue(spark, location, rejoins=[TITLE, PERSON])
+    ratings = catalogue.ratings.join(catalogue.title_ids, "title_key")
+    votes = ratings.select("title_key", "num_votes").dropna()
     scores = (
         lookup(catalogue.crew, votes, "title_key")
         .distinct()
@@ -64,7 +66,7 @@ def crew_popularity(spark: SparkSession, location: str, k: int = 100) -> DataFra
 
 def prolific_people(spark: SparkSession, location: str, k: int = 100) -> DataFrame:
     """The `k` directors, writers and actors with the most distinct titles in that role."""
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[PERSON])
     crew = catalogue.crew.withColumnRenamed("crew_role", "credit_role")
     cast = acting(catalogue.credits).withColumn("credit_role", F.lit("actor"))
     scores = (
@@ -79,7 +81,7 @@ def top_directors_by_genre(
     spark: SparkSession, location: str, min_titles: int = 3, k: int = 10
 ) -> DataFrame:
     """Per genre: the `k` directors of the best mean rating over at least `min_titles` titles."""
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[TITLE, PERSON])
     directed = only(catalogue.crew, crew_role="director").select("title_key", "name_key").distinct()
     rated_genres = catalogue.distinct_genres.join(rated(catalogue.ratings), "title_key")
     scores = (
@@ -97,7 +99,7 @@ def top_directors_by_genre(
 
 def director_actor_pairs(spark: SparkSession, location: str, min_titles: int = 3) -> DataFrame:
     """The directors and actors who share at least `min_titles` titles, and how those fared."""
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[TITLE, PERSON])
     meetings = recurring_pairs(
         only(catalogue.crew, crew_role="director").select("title_key", "name_key"),
         acting(catalogue.credits).select("title_key", "name_key"),

@@ -9,6 +9,7 @@ from reelstar.functions.cleansing import known_text
 from reelstar.operators.frames import stack
 from reelstar.operators.joins import lookup
 from reelstar.plans.catalogue import CODE_KINDS, open_catalogue
+from reelstar.plans.recipes import TITLE
 from reelstar.reports.filters import only
 
 
@@ -16,7 +17,7 @@ def title_regions_languages(
     spark: SparkSession, location: str, tconst: str | None = None
 ) -> DataFrame:
     """The listed regions and languages of every title, or of one, with the names behind each."""
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[TITLE])
     codes = [F.col(f"{kind}_code").alias(kind) for kind in CODE_KINDS]
     counts = (
         catalogue.akas(*CODE_KINDS)

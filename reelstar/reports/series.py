@@ -10,12 +10,13 @@ from reelstar.functions.measures import as_written, correlation
 from reelstar.operators.frames import summary_rows
 from reelstar.operators.joins import lookup
 from reelstar.plans.catalogue import open_catalogue
+from reelstar.plans.recipes import SERIES
 from reelstar.reports.filters import only, rated
 
 
 def episodes_per_season(spark: SparkSession, location: str, tconst: str | None = None) -> DataFrame:
     """The number of episodes in each known season, specials included, of every series or of one."""
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[SERIES])
     seasons = (
         catalogue.episodes.where(F.col("season_number") != MISSING_NUMBER)
         .groupBy("series_title_key", "season_number")
@@ -40,7 +41,7 @@ def season_distribution(spark: SparkSession, location: str, seasons: int = 10) -
 
 def series_rating_correlation(spark: SparkSession, location: str) -> DataFrame:
     """How a rated series' numbers of episodes and of seasons correlate with its rating."""
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[SERIES])
     sizes = catalogue.episodes.groupBy("series_title_key").agg(
         F.count_distinct("title_key").alias("episode_count"),
         F.count_distinct(known_number("season_number")).alias("season_count"),
@@ -64,7 +65,7 @@ def series_rating_correlation(spark: SparkSession, location: str) -> DataFrame:
 
 def series_season_ratings(spark: SparkSession, location: str) -> DataFrame:
     """Per regular season: its mean rating, its best episode, and the last mean before it."""
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[SERIES])
     season = ["series_title_key", "season_number"]
     episodes = catalogue.episodes.where(F.col("season_number") > 0).select(*season, "title_key")
     ratings = (

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from reelstar.functions.cleansing import known_number
 from reelstar.operators.frames import stack
+from reelstar.operators.joins import keep_known
 from reelstar.operators.ranking import top_k, with_share
 from reelstar.plans.catalogue import CODE_KINDS, open_catalogue
+from reelstar.plans.recipes import SERIES, TITLE
 from reelstar.reports.filters import dated, movies, only
 
 # The rank error of the percentile sketch is at most one part in this many.
@@ -20,13 +22,8 @@ PERCENTILE_ACCURACY = 10_000
 def title_genres(spark: SparkSession, location: str, tconst: str | None = None) -> DataFrame:
     """The distinct genres of every title, or of one, in the order in which they are listed."""
     catalogue = open_catalogue(spark, location)
-    listed = F.array_sort(F.collect_list(F.struct("first_listed", "genre_name")))
-    lists = (
-        catalogue.genres.groupBy("title_key", "genre_name")
-        .agg(F.min("genre_order").alias("first_listed"))
-        .groupBy("title_key")
-        .agg(listed["genre_name"].alias("genres"))
-    )
+    listed = F.sort_array(F.collect_set(F.struct("genre_order", "genre_name")))["genre_name"]
+    lists = catalogue.genres.groupBy("title_key").agg(F.array_distinct(listed).alias("genres"))
     return (
         only(catalogue.titles, tconst=tconst)
         .join(lists, "title_key", "left")
@@ -111,8 +108,8 @@ def title_overview(spark: SparkSession, location: str) -> DataFrame:
     The links of all bridges are stacked and counted together before they meet the title, so no
     bridge multiplies another, and the widest rows are joined only once.
     """
-    catalogue = open_catalogue(spark, location)
-    crew, episodes = catalogue.crew, catalogue.episodes
+    catalogue = open_catalogue(spark, location, rejoins=[TITLE, SERIES])
+    episodes = keep_known(catalogue.episodes, "title_key", catalogue.title_ids.select("title_key"))
     codes = catalogue.akas(*CODE_KINDS).select(
         "title_key", *(F.col(f"{kind}_code").alias(kind) for kind in CODE_KINDS)
     )
@@ -120,7 +117,7 @@ def title_overview(spark: SparkSession, location: str) -> DataFrame:
         rows.toDF("title_key", "kind", "member").withColumn("member", F.col("member").cast("string"))
         for rows in (
             catalogue.genres.select("title_key", F.lit("genre"), "genre_name"),
-            crew.select("title_key", "crew_role", "name_key"),
+            catalogue.crew.select("title_key", "crew_role", "name_key"),
             catalogue.credits.select("title_key", F.lit("person"), "name_key"),
             codes.unpivot("title_key", list(CODE_KINDS), "kind", "code").dropna(),
             episodes.select("series_title_key", F.lit("episode"), "title_key"),
@@ -160,7 +157,7 @@ def title_quantiles_approx(
     spark: SparkSession, location: str, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Percentiles of runtime and of votes per title type, from mergeable sketches."""
-    catalogue = open_catalogue(spark, location)
+    catalogue = open_catalogue(spark, location, rejoins=[TITLE])
     values = (
         catalogue.titles.join(catalogue.ratings, "title_key", "left")
         .withColumn("runtime_minutes", known_number("runtime_minutes"))

@@ -68,13 +68,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, where it outlives the loss of any executor."""
+    """Compute `df` once into the shared folder, where it outlives the loss of any executor.
+
+    The partitions, and the order of rows within them, stay exactly as they were computed.
+    """
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def materialize_counting(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize `df`, and count its rows, or those `where` a condition holds, on the way."""
+def stage(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a table in the shared folder.
+
+    Spark knows a table's true size, so it can broadcast a small one. A checkpoint inherits the
+    estimate of the plan behind it, and in a loop those multiply until planning itself stalls.
+    """
+    path = scratch_path(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage_counting(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Stage `df`, and count its rows, or those `where` a condition holds, as they are written."""
     counter = Observation()
     counted = F.count("*") if where is None else F.count_if(where)
-    return materialize(df.observe(counter, counted.alias("rows"))), counter.get["rows"]
+    return stage(df.observe(counter, counted.alias("rows"))), counter.get["rows"]
