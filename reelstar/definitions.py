@@ -10,7 +10,7 @@ import re
 from graphlib import TopologicalSorter
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+DEFINED = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
@@ -21,8 +21,8 @@ def definition(name: str) -> str:
     pending = [name]
     while pending:
         current = pending.pop()
-        texts[current] = _FILES[current].read_text(encoding="utf-8")
-        needs[current] = [used for used in _TABLE_NAME.findall(texts[current]) if used in _FILES]
+        texts[current] = DEFINED[current].read_text(encoding="utf-8")
+        needs[current] = [used for used in _TABLE_NAME.findall(texts[current]) if used in DEFINED]
         pending += [used for used in needs[current] if used not in texts]
     steps = (f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(needs).static_order())
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelstar.functions.cleansing import NULL_MARKER
 from reelstar.functions.measures import verdict
 from reelstar.operators.frames import literal_rows, measure, stack, with_total
-from reelstar.run import for_each
+from reelstar.run import Run, for_each
 from reelstar.sources import delimited, refresh_lines
 from reelstar.sources.lake import Lake, TableRecord
 from reelstar.sources.tables import CODE_LISTS, SOURCES, read_table
@@ -86,13 +86,20 @@ def _cell_totals(columns: list[str]) -> dict:
     }
 
 
-def ingest_snapshot(lake: Lake, input_dir: str, file_format: str = "tsv") -> DataFrame:
+def ingest_snapshot(
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run: Run | None = None,
+    file_format: str = "tsv",
+) -> DataFrame:
     """Land the seven snapshot files and return their reconciliation, with a row of totals."""
+    lake = Lake(spark, lake_dir, run)
     records = for_each(
-        lake.spark, SOURCES, lambda name: land(lake, input_dir, name, file_format, count_cells=True)
+        spark, SOURCES, lambda name: land(lake, input_dir, name, file_format, count_cells=True)
     )
     report = literal_rows(
-        lake.spark,
+        spark,
         ({"table_name": bronze_table(name), **record.findings} for name, record in records.items()),
         "table_name string, source_rows bigint, row_count bigint, null_cells bigint, "
         "total_chars bigint",
@@ -102,9 +109,12 @@ def ingest_snapshot(lake: Lake, input_dir: str, file_format: str = "tsv") -> Dat
     return with_total(report, "table_name").withColumn("status", status)
 
 
-def ingest_code_lists(lake: Lake, input_dir: str) -> DataFrame:
+def ingest_code_lists(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Land the region and language CSV files and return the entries that were stored."""
-    for_each(lake.spark, CODE_LISTS, lambda name: land(lake, input_dir, name, "csv"))
+    lake = Lake(spark, lake_dir)
+    for_each(spark, CODE_LISTS, lambda name: land(lake, input_dir, name, "csv"))
     regions = lake.read("ref_region_codes")
     languages = lake.read("ref_language_codes").select("*", F.lit(None).cast("string"))
     return stack(
@@ -124,18 +134,21 @@ def route_lines(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def land_lines(lake: Lake, lines: DataFrame) -> None:
-    """Add to Bronze and to the quarantine those lines that they do not hold yet."""
+def land_lines(lake: Lake, lines: DataFrame, part: str) -> None:
+    """Add to Bronze and to the quarantine, as `part`, those lines that they do not hold yet."""
     routes = route_lines(lines)
 
     def add_new(table: str) -> None:
         rows, parts = routes[table], lake.parts(table)
         if parts:
-            landed = lake.load(parts.values())
+            # Literal bounds let Parquet skip the parts that hold other files.
+            files = measure(lines, first=F.min("file_id"), last=F.max("file_id"))
+            same_files = F.col("file_id").between(files["first"], files["last"])
+            landed = lake.load(parts.values()).where(same_files)
             rows = rows.join(landed, ["file_id", "line_no"], "left_anti").select(rows.columns)
             if rows.isEmpty():
                 return
-        lake.append(table, f"load-{len(parts):06d}", rows)
+        lake.append(table, part, rows)
 
     for_each(lake.spark, routes, add_new)
 
@@ -144,16 +157,17 @@ def bronze_ingest_refresh(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Land the lines of later snapshots, quarantine the misfits, and tell what became of each."""
-    lines = read_table(spark, data_dir, "refresh_lines")
-    land_lines(Lake(spark, lake_dir), lines)
-    accepted = F.col("status") == refresh_lines.ACCEPTED
+    lake, lines = Lake(spark, lake_dir), read_table(spark, data_dir, "refresh_lines")
+    land_lines(lake, lines, lake.run.id)
+    accepted = F.when(F.col("status") == refresh_lines.ACCEPTED, F.col("line_text"))
+    classified = refresh_lines.classify_lines(lines)
     filled_fields = F.array_remove(F.array_remove("fields", ""), NULL_MARKER)
-    return refresh_lines.classify_lines(lines).select(
+    return classified.withColumn("fields", delimited.tab_fields(accepted)).select(
         "file_id",
         "line_no",
         "source_file",
         "status",
-        F.size("fields").alias("field_count"),
-        F.when(accepted, F.get("fields", 0)).alias("record_key"),
-        F.when(accepted, F.size("fields") - F.size(filled_fields)).alias("null_fields"),
+        "field_count",
+        F.get("fields", 0).alias("record_key"),
+        (F.col("field_count") - F.array_size(filled_fields)).alias("null_fields"),
     )

@@ -20,7 +20,13 @@ from reelstar.operators.frames import literal_rows, stack, summary_rows
 from reelstar.operators.integrity import row_counts
 from reelstar.operators.joins import keep_known, lookup
 from reelstar.operators.keys import key_census
-from reelstar.plans.catalogue import CODE_KINDS, Catalogue, open_catalogue, with_listed_code
+from reelstar.plans.catalogue import (
+    CODE_KINDS,
+    Catalogue,
+    StoredCatalogue,
+    open_catalogue,
+    with_listed_code,
+)
 from reelstar.plans.model import AUDIT_FIELDS, PHASES, ROW_BOUNDS, STAR
 from reelstar.plans.recipes import RECIPES, fallible_lookups
 from reelstar.plans.silver import CLEANING, silver_table
@@ -139,7 +145,10 @@ def dropped_row_report(
     spark: SparkSession, location: str, lake_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Account for every row lost between Silver and Gold by table, reason and key; store that."""
-    catalogue, lake = open_catalogue(spark, location), Lake(spark, lake_dir, run or Run.now())
+    catalogue = open_catalogue(spark, location)
+    if lake_dir is None and isinstance(catalogue, StoredCatalogue):
+        lake_dir = location
+    lake = Lake(spark, lake_dir, run)
     repeats = (_repeated_keys(catalogue, table) for table in _ENTITIES)
     orphans = stack(_first_failed_lookups(catalogue, table) for table in _TABLES_THAT_DROP)
     per_key = orphans.groupBy(orphans.columns).agg(F.count("*").alias("dropped_rows"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from contextlib import suppress
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,8 @@ from reelstar.plans import bronze, gold, silver
 from reelstar.plans.catalogue import StoredCatalogue
 from reelstar.plans.model import STAR
 from reelstar.plans.recipes import RECIPES
-from reelstar.run import FIRST_LOAD, Run, for_each
-from reelstar.sources.lake import Lake
+from reelstar.run import Run, for_each
+from reelstar.sources.lake import Lake, TableRecord
 from reelstar.sources.tables import CODE_LISTS, SOURCES
 
 # The tables that a refresh overwrites. The reject log, which it adds to, is listed apart.
@@ -29,7 +30,7 @@ def refresh(
     spark: SparkSession,
     input_dir: str,
     lake_dir: str | None = None,
-    run: Run = FIRST_LOAD,
+    run: Run | None = None,
     file_format: str = "parquet",
     stop_before: str | None = None,
 ) -> Lake:
@@ -39,12 +40,15 @@ def refresh(
     left alone. With `stop_before`, the other tables of that table's wave are finished and then
     `RefreshStopped` is raised.
     """
-    lake = Lake(spark, lake_dir, run)
-    records = {table: lake.record(table) for tables in LAYERS.values() for table in tables}
-    if stop_before is not None and stop_before not in records:
+    if stop_before is not None and stop_before not in chain(*LAYERS.values()):
         raise ValueError(f"a refresh writes no table {stop_before!r}")
-    done = {table: r.attempt for table, r in records.items() if r and r.run_id == run.id}
-    lake = Lake(spark, lake.root, run, attempt=max(done.values(), default=0) + 1)
+    lake = Lake(spark, lake_dir, run)
+    done = {
+        table: record.attempt
+        for table, record in _completed(lake).items()
+        if record.run_id == lake.run.id
+    }
+    lake = Lake(spark, lake.root, lake.run, attempt=max(done.values(), default=0) + 1)
     stored = StoredCatalogue(lake)
 
     def wave(names: Iterable[str], table_of: Callable[[str], str], write: Callable) -> None:
@@ -79,6 +83,17 @@ def refresh(
     return lake
 
 
+def _completed(lake: Lake) -> dict[str, TableRecord]:
+    records = {table: lake.record(table) for table in chain(*LAYERS.values())}
+    return {table: record for table, record in records.items() if record}
+
+
+def latest_run(lake: Lake) -> Run | None:
+    """The latest refresh that completed any table in the lake, as its records tell."""
+    runs = (Run.from_id(record.run_id, record.user) for record in _completed(lake).values())
+    return max(runs, key=lambda run: run.at, default=None)
+
+
 def inventory(lake: Lake) -> DataFrame:
     """Every table of a refreshed lake: its stored rows and the attempt that completed it."""
     records = {
@@ -102,22 +117,30 @@ def full_refresh(
     spark: SparkSession,
     data_dir: str,
     lake_dir: str | None = None,
-    run: Run = FIRST_LOAD,
+    run: Run | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Rebuild the warehouse from a snapshot, or resume doing so, and list the stored tables."""
+    """Rebuild the warehouse from a snapshot and list the stored tables."""
     return inventory(refresh(spark, data_dir, lake_dir, run, file_format)).drop("attempt")
 
 
+def resume_refresh(
+    spark: SparkSession, data_dir: str, lake_dir: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Finish the lake's latest refresh, and list which attempt completed each table."""
+    run = latest_run(Lake(spark, lake_dir))
+    return inventory(refresh(spark, data_dir, lake_dir, run, file_format))
+
+
 def full_refresh_resume(
     spark: SparkSession,
     data_dir: str,
     lake_dir: str | None = None,
-    run: Run = FIRST_LOAD,
+    run: Run | None = None,
     stop_before: str = "silver_title_principals",
 ) -> DataFrame:
     """Rehearse a recovery: stop a refresh, restart it, and list which attempt wrote each table."""
     root = Lake(spark, lake_dir).root
     with suppress(RefreshStopped):
         refresh(spark, data_dir, root, run, stop_before=stop_before)
-    return inventory(refresh(spark, data_dir, root, run))
+    return resume_refresh(spark, data_dir, root)

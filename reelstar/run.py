@@ -17,6 +17,9 @@ Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 CONCURRENT_STEPS = 8
+DEFAULT_USER = "reelstar"
+
+_ID_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
 @dataclass(frozen=True)
@@ -24,22 +27,26 @@ class Run:
     """One load. Its time (UTC, without a zone) and user are stamped on every row it stores."""
 
     at: datetime
-    user: str = "reelstar"
+    user: str = DEFAULT_USER
 
     @classmethod
-    def now(cls, user: str = "reelstar") -> Run:
+    def now(cls, user: str = DEFAULT_USER) -> Run:
         return cls(datetime.now(timezone.utc).replace(tzinfo=None), user)
 
+    @classmethod
+    def from_id(cls, run_id: str, user: str) -> Run:
+        return cls(datetime.strptime(run_id, _ID_FORMAT), user)
+
     @property
     def id(self) -> str:
-        return self.at.strftime("%Y%m%dT%H%M%S%f")
+        return self.at.strftime(_ID_FORMAT)
 
     @property
     def timestamp(self) -> Column:
         return moment(self.at)
 
 
-# The load of the first full snapshot, and the run of every job that is not given another.
+# The load of the first full snapshot, at which all history begins.
 FIRST_LOAD = Run(datetime(2024, 1, 1))
 
 

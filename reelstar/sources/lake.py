@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelstar.errors import MissingTableError
-from reelstar.run import FIRST_LOAD, Run
+from reelstar.run import Run
 from reelstar.session import prepare, scratch_path
 from reelstar.sources.files import Files
 
@@ -40,6 +40,7 @@ class TableRecord:
     folder: str
     version: int
     run_id: str
+    user: str
     attempt: int
     findings: dict[str, Any]
     schema: dict[str, Any]
@@ -48,16 +49,17 @@ class TableRecord:
 class Lake:
     """The tables under `root`, written in the name of one attempt of one run.
 
-    Without a root, the lake is a new scratch folder inside the cluster's shared folder.
+    Without a root, the lake is a new scratch folder inside the cluster's shared folder. Without a
+    run, one starts now.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str | None = None, run: Run = FIRST_LOAD, attempt: int = 1
+        self, spark: SparkSession, root: str | None = None, run: Run | None = None, attempt: int = 1
     ):
         self.spark = prepare(spark)
         self.files = Files(spark)
         self.root = self.files.absolute(root) if root else scratch_path(spark, "lake")
-        self.run = run
+        self.run = run or Run.now()
         self.attempt = attempt
 
     def path(self, folder: str) -> str:
@@ -140,9 +142,8 @@ class Lake:
         path = self.path(folder)
         rows.write.mode("overwrite").parquet(path)
         findings = inspect(self.spark.read.schema(rows.schema).parquet(path)) if inspect else {}
-        record = TableRecord(
-            folder, version, self.run.id, self.attempt, findings, rows.schema.jsonValue()
-        )
+        writer = (self.run.id, self.run.user, self.attempt)
+        record = TableRecord(folder, version, *writer, findings, rows.schema.jsonValue())
         self.files.publish_text(f"{path}/{RECORD_FILE}", json.dumps(asdict(record)))
         log.info("stored %s: %s", folder, findings)
         return record

@@ -18,21 +18,23 @@ LINEAGE = ("file_id", "line_no", "source_file", "snapshot_at", "received_at")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's `fields` and its `status`: accepted, header, or why it is refused."""
+    """Add each line's `field_count` and its `status`: accepted, header, or why it is refused."""
     sources = [SOURCES[name] for name in REFRESHED_SOURCES]
     widths = F.map_from_arrays(
         F.lit([source.file_name() for source in sources]),
         F.lit([len(source.columns) for source in sources]),
     )
     expected = F.try_element_at(widths, F.col("source_file"))
+    line, tab = F.col("line_text"), "\t"
+    field_count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(tab))) + 1
     status = (
         F.when(expected.isNull(), "unknown_source")
         .when(F.col("line_no") == 1, HEADER)
-        .when(F.size("fields") != expected, "bad_field_count")
-        .when(filled(F.get("fields", 0)).isNull(), "null_key")
+        .when(field_count != expected, "bad_field_count")
+        .when(filled(F.substring_index(line, tab, 1)).isNull(), "null_key")
         .otherwise(ACCEPTED)
     )
-    return lines.withColumn("fields", tab_fields(F.col("line_text"))).withColumn("status", status)
+    return lines.withColumns({"status": status, "field_count": field_count})
 
 
 def accepted_rows(lines: DataFrame, name: str) -> DataFrame:
@@ -40,12 +42,14 @@ def accepted_rows(lines: DataFrame, name: str) -> DataFrame:
     source = SOURCES[name]
     own = lines.where(F.col("source_file") == source.file_name())
     accepted = classify_lines(own).where(F.col("status") == ACCEPTED)
-    return accepted.select(*source_columns(F.col("fields"), source), *LINEAGE)
+    fields = accepted.withColumn("fields", tab_fields(F.col("line_text")))
+    return fields.select(*source_columns(F.col("fields"), source), *LINEAGE)
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
     """The first line of every file of a known source."""
-    return classify_lines(lines).where(F.col("status") == HEADER).select(*LINEAGE, "line_text")
+    firsts = classify_lines(lines.where(F.col("line_no") == 1))
+    return firsts.where(F.col("status") == HEADER).select(*LINEAGE, "line_text")
 
 
 def refused_lines(lines: DataFrame) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.operators.frames import literal_rows, stack
-from reelstar.plans.bronze import HEADERS, LINE_TABLES, QUARANTINE, route_lines
-from reelstar.run import for_each
+from reelstar.plans.bronze import HEADERS, LINE_TABLES, QUARANTINE, land_lines
 from reelstar.sources.lake import Lake
 from reelstar.sources.tables import SCHEMAS, table_path
 from reelstar.streaming.feeds import batch_part, drain, open_stream
@@ -17,8 +16,7 @@ def land_arrivals(lake: Lake, lines: DataFrame) -> None:
     """Append each line of a stream, exactly once, to its Bronze table or to the quarantine."""
 
     def land(batch: DataFrame, number: int) -> None:
-        routes, part = route_lines(batch), batch_part(number)
-        for_each(lake.spark, routes, lambda table: lake.append(table, part, routes[table]))
+        land_lines(lake, batch, batch_part(number))
 
     drain(lake, "bronze_lines", lines, land)
 

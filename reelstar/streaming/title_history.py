@@ -43,6 +43,14 @@ def follow_titles(lake: Lake, lines: DataFrame) -> None:
     drain(lake, "title_history", lines, apply)
 
 
+def read_history(lake: Lake) -> DataFrame:
+    """All versions so far, numbered per title, with their dates as text."""
+    versions = history_table(lake).read()
+    values = [column for column in versions.columns if column in TITLE_HISTORY.values]
+    dates = map(seconds_text, ("effective_date", "end_date"))
+    return versions.select("tconst", "version_number", *values, *dates, "is_current")
+
+
 def stream_title_history(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -55,7 +63,4 @@ def stream_title_history(
     for window in arrival_windows(read_table(spark, data_dir, "refresh_lines"), batches):
         window.write.mode("append").parquet(lake.path(INBOX))
         follow_titles(lake, open_stream(spark, lake.path(INBOX), "refresh_lines"))
-    versions = history_table(lake).read()
-    values = [column for column in versions.columns if column in TITLE_HISTORY.values]
-    dates = map(seconds_text, ("effective_date", "end_date"))
-    return versions.select("tconst", "version_number", *values, *dates, "is_current")
+    return read_history(lake)
