@@ -43,9 +43,10 @@ def exact_mean(number: Column) -> Column:
 
 def correlation(a: Column, b: Column) -> Column:
     """Aggregate: Pearson's coefficient over complete pairs; null if either side is constant."""
-    spread_a = F.stddev_samp(F.when(b.isNotNull(), a))
-    spread_b = F.stddev_samp(F.when(a.isNotNull(), b))
-    return F.try_divide(F.covar_samp(a, b), spread_a * spread_b)
+    a, b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
+    # Merging partial results can leave a constant with a tiny spread, so compare its extremes.
+    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return F.when(both_vary, F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b)))
 
 
 def distinct_sketch(value: Column) -> Column:

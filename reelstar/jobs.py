@@ -71,6 +71,7 @@ _JOBS = (
     checks.check_row_bounds,
     checks.check_row_conservation,
     checks.check_lookup_orphans,
+    checks.check_known_for_titles,
     checks.dropped_row_report,
     checks.check_sentinel_rates,
     checks.check_code_match,

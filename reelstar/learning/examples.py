@@ -1,11 +1,15 @@
-"""The attributes that models learn from, and the split on which they are judged."""
+"""The attributes that models learn from, and the split on which they are scored."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.operators.frames import measure
 from reelstar.plans.catalogue import Catalogue
+from reelstar.sources.lake import Lake
 
 TRAIN = "train"
 TEST = "test"
@@ -14,6 +18,9 @@ UNLABELLED = "unlabelled"
 # A labelled title is held out if its tconst ends in one of these digits: about one in five.
 TEST_DIGITS = ("0", "5")
 
+# An aggregate that scores guesses against the actual values.
+Metric = Callable[[Column, Column], Column]
+
 
 def with_split(titles: DataFrame, actual: Column) -> DataFrame:
     """Add the `actual` value, the `data_split`, and the `label`, which only train titles have.
@@ -27,14 +34,24 @@ def with_split(titles: DataFrame, actual: Column) -> DataFrame:
     )
 
 
-def held_out(predictions: DataFrame) -> DataFrame:
-    return predictions.where(F.col("data_split") == TEST)
+def publish(lake: Lake, predictions: DataFrame, subject: str, metric: Metric) -> DataFrame:
+    """Store predictions, recording and logging `metric` on the test titles beside the baseline's.
 
+    They are returned under the column names that readers see.
+    """
 
-def published(predictions: DataFrame, subject: str) -> DataFrame:
-    """Predictions under the names that readers see."""
-    rows = predictions.select("tconst", "data_split", "actual", "predicted")
-    return rows.toDF("tconst", "data_split", f"actual_{subject}", f"predicted_{subject}")
+    def evaluate(stored: DataFrame) -> dict:
+        scores = {
+            f"{name}_{metric.__name__}": metric(F.col(guess), F.col("actual"))
+            for name, guess in (("model", "predicted"), ("baseline", "baseline"))
+        }
+        findings = measure(stored.where(F.col("data_split") == TEST), **scores)
+        return {"test_titles": findings.pop("row_count"), **findings}
+
+    table, columns = f"{subject}_predictions", ["tconst", "data_split", "actual", "predicted"]
+    lake.overwrite(table, predictions.select(*columns, "baseline"), evaluate)
+    names = {"actual": f"actual_{subject}", "predicted": f"predicted_{subject}"}
+    return lake.read(table).select(columns).withColumnsRenamed(names)
 
 
 def primary_genres(catalogue: Catalogue) -> DataFrame:

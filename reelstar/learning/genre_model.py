@@ -2,34 +2,25 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.learning.examples import held_out, primary_genres, published, with_split
+from reelstar.learning.examples import primary_genres, publish, with_split
 from reelstar.learning.naive_bayes import classify
-from reelstar.operators.frames import measure
 from reelstar.plans.catalogue import open_catalogue
 from reelstar.plans.recipes import TITLE
 from reelstar.session import materialize
-
-log = logging.getLogger(__name__)
+from reelstar.sources.lake import Lake
 
 _WORD = r"[\p{L}\p{M}]+"
 
 
-def genre_accuracy(predictions: DataFrame) -> dict:
-    """The share of the held-out titles that the model gets right, and that the baseline does."""
-    shares = {
-        name: F.avg((F.col(guess) == F.col("actual")).cast("int"))
-        for name, guess in (("model_accuracy", "predicted"), ("baseline_accuracy", "baseline"))
-    }
-    return measure(held_out(predictions), **shares)
+def accuracy(guess: Column, actual: Column) -> Column:
+    return F.avg((guess == actual).cast("int"))
 
 
-def genre_prediction(spark: SparkSession, location: str) -> DataFrame:
-    """A suggested genre for every title. The held-out accuracy is logged beside the baseline's."""
+def genre_prediction(spark: SparkSession, location: str, lake_dir: str | None = None) -> DataFrame:
+    """Store a suggested genre for every title, with the held-out accuracy beside the baseline's."""
     catalogue = open_catalogue(spark, location, rejoins=[TITLE])
     names = F.lower(F.concat_ws(" ", "primary_title", "original_title")).alias("names")
     titles = catalogue.titles.join(primary_genres(catalogue), "title_key", "left")
@@ -42,6 +33,5 @@ def genre_prediction(spark: SparkSession, location: str) -> DataFrame:
     crew = catalogue.crew.select("title_key", F.xxhash64("crew_role", "name_key")).distinct()
     features = words.union(crew).toDF("title_key", "feature")
 
-    predictions = materialize(classify(examples.drop("names"), features, "title_key"))
-    log.info("genre model on held-out titles: %s", genre_accuracy(predictions))
-    return published(predictions, "genre")
+    lake = Lake(spark, lake_dir or catalogue.lake_dir)
+    return publish(lake, classify(examples, features, "title_key"), "genre", accuracy)

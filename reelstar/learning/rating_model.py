@@ -6,20 +6,17 @@ rests on few titles. The effects are tables, so there may be as many series and
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions.measures import as_written
-from reelstar.learning.examples import described_titles, held_out, published, with_split
+from reelstar.learning.examples import described_titles, publish, with_split
 from reelstar.operators.frames import measure
 from reelstar.operators.joins import lookup
 from reelstar.plans.catalogue import open_catalogue
 from reelstar.plans.recipes import TITLE
 from reelstar.session import materialize, stage
-
-log = logging.getLogger(__name__)
+from reelstar.sources.lake import Lake
 
 LOWEST_RATING = 1.0
 HIGHEST_RATING = 10.0
@@ -71,17 +68,12 @@ def predict_ratings(titles: DataFrame, directors: DataFrame) -> DataFrame:
     return titles.withColumn("predicted", _within_scale(adjusted)).drop("effect")
 
 
-def rating_errors(predictions: DataFrame) -> dict:
-    """The root mean squared error on the held-out titles, of the model and of the baseline."""
-    errors = {
-        name: F.sqrt(F.avg(F.pow(F.col(guess) - F.col("actual"), 2)))
-        for name, guess in (("model_rmse", "predicted"), ("baseline_rmse", "baseline"))
-    }
-    return measure(held_out(predictions), **errors)
+def rmse(guess: Column, actual: Column) -> Column:
+    return F.sqrt(F.avg(F.pow(guess - actual, 2)))
 
 
-def rating_prediction(spark: SparkSession, location: str) -> DataFrame:
-    """An estimated rating for every title. The held-out error is logged beside the baseline's."""
+def rating_prediction(spark: SparkSession, location: str, lake_dir: str | None = None) -> DataFrame:
+    """Store an estimated rating for every title, with the held-out error beside the baseline's."""
     catalogue = open_catalogue(spark, location, rejoins=[TITLE])
     titles = described_titles(catalogue).join(catalogue.ratings, "title_key", "left")
     examples = with_split(
@@ -89,6 +81,5 @@ def rating_prediction(spark: SparkSession, location: str) -> DataFrame:
         as_written(F.col("average_rating")),
     )
     directors = catalogue.crew.where(F.col("crew_role") == "director").drop("crew_role").distinct()
-    predictions = materialize(predict_ratings(examples, directors))
-    log.info("rating model on held-out titles: %s", rating_errors(predictions))
-    return published(predictions, "rating")
+    lake = Lake(spark, lake_dir or catalogue.lake_dir)
+    return publish(lake, predict_ratings(examples, directors), "rating", rmse)

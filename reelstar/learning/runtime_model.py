@@ -6,19 +6,15 @@ so the state of a group is bounded by the number of different runtimes, not by i
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.learning.examples import described_titles, held_out, published, with_split
-from reelstar.operators.frames import measure
+from reelstar.learning.examples import described_titles, publish, with_split
 from reelstar.operators.joins import lookup
 from reelstar.plans.catalogue import open_catalogue
 from reelstar.plans.recipes import TITLE
 from reelstar.session import materialize
-
-log = logging.getLogger(__name__)
+from reelstar.sources.lake import Lake
 
 # The groups from the closest to the widest, and how many known runtimes each needs to be trusted.
 GROUPS = {
@@ -31,7 +27,7 @@ SHORTEST_RUNTIME = 1.0
 
 
 def predict_runtimes(titles: DataFrame) -> DataFrame:
-    """Add `predicted` and `baseline` to titles that have a `label` and the columns of the groups."""
+    """Add `predicted` and `baseline` to titles with a `label` and the columns of the groups."""
     titles = materialize(titles)
     overall = titles.agg(F.coalesce(F.median("label"), F.lit(SHORTEST_RUNTIME))).scalar()
     predictions = titles.withColumn("predicted", F.lit(None).cast("double"))
@@ -50,23 +46,17 @@ def predict_runtimes(titles: DataFrame) -> DataFrame:
     return predictions.withColumn("predicted", F.coalesce("predicted", "baseline"))
 
 
-def runtime_errors(predictions: DataFrame) -> dict:
-    """The median absolute error on the held-out titles, of the model and of the baseline."""
-    errors = {
-        name: F.median(F.abs(F.col(guess) - F.col("actual")))
-        for name, guess in (("model_error", "predicted"), ("baseline_error", "baseline"))
-    }
-    return measure(held_out(predictions), **errors)
+def median_error(guess: Column, actual: Column) -> Column:
+    return F.median(F.abs(guess - actual))
 
 
-def runtime_imputation(spark: SparkSession, location: str) -> DataFrame:
-    """An estimated runtime for every title. The held-out error is logged beside the baseline's."""
-    titles = described_titles(open_catalogue(spark, location, rejoins=[TITLE]))
+def runtime_imputation(
+    spark: SparkSession, location: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Store an estimated runtime for every title, with the held-out error beside the baseline's."""
+    catalogue = open_catalogue(spark, location, rejoins=[TITLE])
     runtime = F.col("runtime_minutes")
-    examples = with_split(
-        titles.select("tconst", "title_type", "genre", "series", runtime),
-        F.when(runtime > 0, runtime),
-    )
-    predictions = materialize(predict_runtimes(examples))
-    log.info("runtime model on held-out titles: %s", runtime_errors(predictions))
-    return published(predictions, "runtime")
+    titles = described_titles(catalogue).select("tconst", "title_type", "genre", "series", runtime)
+    examples = with_split(titles, F.when(runtime > 0, runtime))
+    lake = Lake(spark, lake_dir or catalogue.lake_dir)
+    return publish(lake, predict_runtimes(examples), "runtime", median_error)

@@ -29,9 +29,8 @@ def recurring_pairs(
     right = materialize(right.toDF("group", "right").distinct())
 
     sizes = key_census({"lefts": left.select("group"), "rights": right.select("group")})
-    crowded = sizes.select(
-        F.col("key").alias("group"), (F.col("lefts").cast("double") * F.col("rights")).alias("pairs")
-    ).where(F.col("pairs") > crowded_pairs)
+    pairs = (F.col("lefts").cast("double") * F.col("rights")).alias("pairs")
+    crowded = sizes.select(F.col("key").alias("group"), pairs).where(F.col("pairs") > crowded_pairs)
     most_crowded = top_k(
         lookup(left, crowded, "group"), [F.desc("pairs"), "group"], min_shared - 1, by=["left"]
     )

@@ -48,5 +48,5 @@ def _with_tickets(df: DataFrame, seed: int, rows: int) -> DataFrame:
         further = blocks.where(F.col("_first") > 1).repartition("_identity", "_first")
         blocks = blocks.where(F.col("_first") == 1).unionByName(further)
     copies = F.sequence("_first", F.least("_copies", F.col("_first") + (COPIES_PER_BLOCK - 1)))
-    ticket = F.xxhash64("_identity", "_copy") / 2.0**64 + 0.5
-    return blocks.withColumn("_copy", F.explode(copies)).select(*df.columns, ticket.alias("_ticket"))
+    ticket = (F.xxhash64("_identity", "_copy") / 2.0**64 + 0.5).alias("_ticket")
+    return blocks.withColumn("_copy", F.explode(copies)).select(*df.columns, ticket)

@@ -33,6 +33,9 @@ CODE_KINDS = ("region", "language")
 class Catalogue(ABC):
     """The three layers by name, and the star with its small dimensions already joined in."""
 
+    # The lake that is read, if any. Jobs that store a result put it there unless told otherwise.
+    lake_dir: str | None = None
+
     @abstractmethod
     def bronze(self, source: str) -> DataFrame:
         """A source as it was delivered."""
@@ -134,6 +137,7 @@ class StoredCatalogue(Catalogue):
 
     def __init__(self, lake: Lake):
         self.lake = lake
+        self.lake_dir = lake.root
 
     def bronze(self, source: str) -> DataFrame:
         return self.lake.read(bronze_table(source))

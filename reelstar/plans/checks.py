@@ -18,15 +18,10 @@ from reelstar.functions.measures import percentage, total, verdict
 from reelstar.operators.constraints import MAX_DIGITS, MAX_LENGTH, Rule, count_violations
 from reelstar.operators.frames import literal_rows, stack, summary_rows
 from reelstar.operators.integrity import row_counts
-from reelstar.operators.joins import keep_known, lookup
+from reelstar.operators.joins import find_orphans, keep_known, lookup
 from reelstar.operators.keys import key_census
-from reelstar.plans.catalogue import (
-    CODE_KINDS,
-    Catalogue,
-    StoredCatalogue,
-    open_catalogue,
-    with_listed_code,
-)
+from reelstar.operators.lists import explode_ordered
+from reelstar.plans.catalogue import CODE_KINDS, Catalogue, open_catalogue, with_listed_code
 from reelstar.plans.model import AUDIT_FIELDS, PHASES, ROW_BOUNDS, STAR
 from reelstar.plans.recipes import RECIPES, fallible_lookups
 from reelstar.plans.silver import CLEANING, silver_table
@@ -97,14 +92,17 @@ def check_row_bounds(
 def check_row_conservation(spark: SparkSession, location: str) -> DataFrame:
     """Per source: whether its Silver rows and its rejects add up to its Bronze rows."""
     catalogue = open_catalogue(spark, location)
-    counts = stack(
-        catalogue.bronze(source).agg(
+
+    def rows_by_layer(source: str) -> DataFrame:
+        delivered = catalogue.bronze(source).agg(
             F.lit(source).alias("dataset"),
             F.count("*").alias("bronze_rows"),
-            F.count_if(cleaning.rejected).alias("rejected_rows"),
-        ).withColumn("silver_rows", catalogue.silver(source).agg(F.count("*")).scalar())
-        for source, cleaning in CLEANING.items()
-    )
+            F.count_if(CLEANING[source].rejected).alias("rejected_rows"),
+        )
+        cleaned = catalogue.silver(source).agg(F.count("*"))
+        return delivered.withColumn("silver_rows", cleaned.scalar())
+
+    counts = stack(map(rows_by_layer, CLEANING))
     conserved = F.col("bronze_rows") == F.col("rejected_rows") + F.col("silver_rows")
     return counts.withColumn("status", verdict(conserved))
 
@@ -121,7 +119,9 @@ def check_lookup_orphans(spark: SparkSession, location: str) -> DataFrame:
             for step in fallible_lookups(table)
             if step.dimension == dimension
         }
-        keys = {side: candidates[table].select(step.column) for side, (table, step) in steps.items()}
+        keys = {
+            side: candidates[table].select(step.column) for side, (table, step) in steps.items()
+        }
         members = catalogue.silver(RECIPES[dimension].source).select(STAR[dimension].natural_key)
         absent = F.col("members") == 0
         return summary_rows(
@@ -141,14 +141,21 @@ def check_lookup_orphans(spark: SparkSession, location: str) -> DataFrame:
     return stack(map(orphans_of, _ENTITIES))
 
 
+def check_known_for_titles(spark: SparkSession, location: str) -> DataFrame:
+    """The titles that people are known for but the catalogue lacks, and how many name each."""
+    catalogue = open_catalogue(spark, location)
+    people = catalogue.silver("name_basics")
+    listed = explode_ordered(people, "nconst", "known_for_titles", "position", "tconst")
+    unknown = find_orphans(listed, "tconst", catalogue.known("dim_title"))
+    return unknown.groupBy("tconst").agg(F.count_distinct("nconst").alias("people"))
+
+
 def dropped_row_report(
     spark: SparkSession, location: str, lake_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Account for every row lost between Silver and Gold by table, reason and key; store that."""
     catalogue = open_catalogue(spark, location)
-    if lake_dir is None and isinstance(catalogue, StoredCatalogue):
-        lake_dir = location
-    lake = Lake(spark, lake_dir, run)
+    lake = Lake(spark, lake_dir or catalogue.lake_dir, run)
     repeats = (_repeated_keys(catalogue, table) for table in _ENTITIES)
     orphans = stack(_first_failed_lookups(catalogue, table) for table in _TABLES_THAT_DROP)
     per_key = orphans.groupBy(orphans.columns).agg(F.count("*").alias("dropped_rows"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,22 +23,27 @@ log = logging.getLogger(__name__)
 # A table of more than so many rows is exported as so many files; a smaller one as a single file.
 FILE_TIERS = ((50_000_000, 10), (10_000_000, 4), (1_000_000, 2))
 
+# Each file is written by one task, so tables far beyond the tiers get as many more as they need.
+MAX_ROWS_PER_FILE = 100_000_000
+
 MIB = 1024 * 1024
 
 
 def files_for(
-    rows: int, tiers: Sequence[tuple[int, int]] = FILE_TIERS, max_rows_per_file: int | None = None
+    rows: int,
+    tiers: Sequence[tuple[int, int]] = FILE_TIERS,
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> int:
-    """How many files a table gets. `max_rows_per_file` adds files, and writers, beyond the tiers."""
+    """How many files a table of so many rows gets."""
     by_tier = max((files for above, files in tiers if rows > above), default=1)
-    return max(by_tier, -(-rows // max_rows_per_file)) if max_rows_per_file else by_tier
+    return max(by_tier, math.ceil(rows / max_rows_per_file))
 
 
 def export_star(
     lake: Lake,
     export_dir: str,
     tiers: Sequence[tuple[int, int]] = FILE_TIERS,
-    max_rows_per_file: int | None = None,
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> None:
     """Overwrite one folder per star table with all its rows and columns."""
 
@@ -92,7 +98,7 @@ def gold_export(
     data_dir: str,
     lake_dir: str | None = None,
     export_dir: str | None = None,
-    max_rows_per_file: int | None = None,
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> DataFrame:
     """Export the lake's star, building any table that it lacks, and list what was written."""
     lake = build_star(spark, data_dir, lake_dir, keep_stored=True)

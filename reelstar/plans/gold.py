@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -31,8 +30,6 @@ from reelstar.run import FIRST_LOAD, Run, for_each
 from reelstar.sources.lake import Lake, TableRecord
 from reelstar.sources.tables import CODE_LISTS, read_table
 
-log = logging.getLogger(__name__)
-
 
 def gold_table(table: str) -> str:
     return f"gold_{table}"
@@ -135,7 +132,8 @@ def inspect_table(table: str, stored: DataFrame) -> dict:
     if findings.get("unknown_members", 1) != 1:
         raise DataQualityError(f"{gold_table(table)} must have exactly one unknown member")
     fewest, most = ROW_BOUNDS[table]
-    return findings | {"within_bounds": fewest <= findings["row_count"] <= most}
+    within = fewest <= findings["row_count"] <= most
+    return findings | {"min_rows": fewest, "max_rows": most, "within_bounds": within}
 
 
 def _health_measures(table: str) -> dict[str, Column]:

@@ -92,7 +92,9 @@ def profile_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each source's declared key is complete and unique."""
-    return _per_source(spark, data_dir, lambda rows, source: profiling.profile_key(rows, source.key))
+    return _per_source(
+        spark, data_dir, lambda rows, source: profiling.profile_key(rows, source.key)
+    )
 
 
 def profile_list_columns(spark: SparkSession, data_dir: str) -> DataFrame:

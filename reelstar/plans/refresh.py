@@ -16,6 +16,7 @@ from reelstar.plans.model import STAR
 from reelstar.plans.recipes import RECIPES
 from reelstar.run import Run, for_each
 from reelstar.sources.lake import Lake, TableRecord
+from reelstar.sources.metastore import register_tables
 from reelstar.sources.tables import CODE_LISTS, SOURCES
 
 # The tables that a refresh overwrites. The reject log, which it adds to, is listed apart.
@@ -95,10 +96,8 @@ def latest_run(lake: Lake) -> Run | None:
 
 
 def inventory(lake: Lake) -> DataFrame:
-    """Every table of a refreshed lake: its stored rows and the attempt that completed it."""
-    records = {
-        (layer, table): [lake.require(table)] for layer in LAYERS for table in LAYERS[layer]
-    }
+    """Every table of a refreshed lake: the rows counted in its files, and which attempt did it."""
+    records = {(layer, table): [lake.require(table)] for layer in LAYERS for table in LAYERS[layer]}
     records["silver", silver.REJECT_LOG] = list(lake.parts(silver.REJECT_LOG).values())
     rows = (
         {
@@ -119,9 +118,16 @@ def full_refresh(
     lake_dir: str | None = None,
     run: Run | None = None,
     file_format: str = "parquet",
+    namespace: str | None = None,
 ) -> DataFrame:
-    """Rebuild the warehouse from a snapshot and list the stored tables."""
-    return inventory(refresh(spark, data_dir, lake_dir, run, file_format)).drop("attempt")
+    """Rebuild the warehouse from a snapshot and list the stored tables.
+
+    With a `namespace`, SQL can afterwards read the three layers from it by name.
+    """
+    lake = refresh(spark, data_dir, lake_dir, run, file_format)
+    if namespace:
+        register_tables(lake, chain(*LAYERS.values()), namespace)
+    return inventory(lake).drop("attempt")
 
 
 def resume_refresh(

@@ -6,16 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelstar.functions.times import microseconds_text
 from reelstar.operators.constraints import Field
 from reelstar.operators.frames import stack
 from reelstar.plans.gold import build_star, gold_table
 from reelstar.plans.model import STAR
-from reelstar.plans.warehouse import confirm_listed, create_namespace, sql_text
 from reelstar.run import Run
 from reelstar.sources.lake import Lake
+from reelstar.sources.metastore import confirm_listed, create_namespace, register_tables
 
 # A first load whose time has digits below the millisecond, so that the cut can be seen.
 SUB_MILLISECOND_LOAD = Run(datetime(2024, 1, 1, microsecond=123_999))
@@ -25,20 +24,6 @@ def view_name(table: str) -> str:
     return f"v_{table}"
 
 
-def register_star(lake: Lake, namespace: str | None = None) -> str:
-    """Point catalog tables at the star's present folders, and return their namespace."""
-    namespace = create_namespace(lake, "star", namespace)
-    for table in STAR:
-        record = lake.require(gold_table(table))
-        name, location = f"{namespace}.{table}", sql_text(lake.path(record.folder))
-        if lake.spark.catalog.tableExists(name):
-            lake.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        else:
-            columns = StructType.fromJson(record.schema).toNullable().toDDL()
-            lake.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
-    return namespace
-
-
 def _served(field: Field) -> str:
     if field.kind != "timestamp_ntz":
         return field.name
@@ -53,14 +38,14 @@ def publish_views(lake: Lake, namespace: str | None = None) -> str:
 
     Publish again after a merge or a clustering, since those move a table to another folder.
     """
-    tables = register_star(lake, namespace and f"{namespace}_tables")
+    tables = register_tables(lake, map(gold_table, STAR), namespace and f"{namespace}_tables")
     namespace = create_namespace(lake, "serving", namespace)
     for table, spec in STAR.items():
         lake.spark.sql(
             f"CREATE OR REPLACE VIEW {namespace}.{view_name(table)} AS "
-            f"SELECT {', '.join(map(_served, spec.fields))} FROM {tables}.{table}"
+            f"SELECT {', '.join(map(_served, spec.fields))} FROM {tables}.{gold_table(table)}"
         )
-    confirm_listed(lake.spark, "VIEWS", namespace, set(map(view_name, STAR)))
+    confirm_listed(lake.spark, "VIEWS", namespace, map(view_name, STAR))
     return namespace
 
 

@@ -191,7 +191,7 @@ def rejects(rows: DataFrame, source: str) -> DataFrame:
 
 
 def log_rejects(lake: Lake, bronze: DataFrame, source: str) -> Intake:
-    """Add a source's rejects, if any, to the shared log. A run logs them once however it retries."""
+    """Add a source's rejects, if any, to the shared log. A restarted run adds none twice."""
     counts = measure(bronze, rejected=F.count_if(CLEANING[source].rejected))
     if counts["rejected"]:
         entries = rejects(bronze, source).withColumn("rejection_timestamp", lake.run.timestamp)

@@ -1,15 +1,12 @@
-"""The typed SQL warehouse: declare its tables, load an export into them, lay them out, check them."""
+"""The typed SQL warehouse: declare, load and check its tables; lay out the star for reading."""
 
 from __future__ import annotations
 
-import hashlib
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.errors import MissingTableError
 from reelstar.functions.measures import total
 from reelstar.operators.constraints import broken_rules, conform
 from reelstar.operators.frames import measure, named, stack
@@ -20,8 +17,7 @@ from reelstar.plans.gold import build_star, gold_table
 from reelstar.plans.model import STAR
 from reelstar.run import for_each
 from reelstar.sources.lake import Lake
-
-log = logging.getLogger(__name__)
+from reelstar.sources.metastore import confirm_listed, create_namespace, sql_text
 
 CLUSTERED_TABLES = [name for name, spec in STAR.items() if spec.cluster_by]
 
@@ -34,26 +30,6 @@ class Load:
     refused_rows: int
 
 
-def sql_text(text: str) -> str:
-    """A string as an SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def create_namespace(lake: Lake, purpose: str, name: str | None = None) -> str:
-    """Create a catalog namespace in the lake. Its default name is one that no other lake has."""
-    name = name or f"{purpose}_{hashlib.sha256(lake.root.encode()).hexdigest()[:12]}"
-    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(lake.path(purpose))}")
-    return name
-
-
-def confirm_listed(spark: SparkSession, kind: str, namespace: str, names: set[str]) -> None:
-    """List the `TABLES` or `VIEWS` of a namespace, and raise if any of `names` is not there."""
-    listed = {row[1] for row in spark.sql(f"SHOW {kind} IN {namespace}").collect()}
-    log.info("%s in %s: %s", kind.lower(), namespace, ", ".join(sorted(listed)))
-    if absent := names - listed:
-        raise MissingTableError(f"{namespace} lacks {', '.join(sorted(absent))}")
-
-
 def create_tables(lake: Lake, namespace: str | None = None) -> str:
     """Declare the 14 tables with their types, defaults and comments; return their namespace."""
     namespace = create_namespace(lake, "warehouse", namespace)
@@ -64,7 +40,7 @@ def create_tables(lake: Lake, namespace: str | None = None) -> str:
             f"COMMENT {sql_text(spec.comment)} "
             f"LOCATION {sql_text(lake.path(f'warehouse/{spec.name}'))}"
         )
-    confirm_listed(lake.spark, "TABLES", namespace, set(STAR))
+    confirm_listed(lake.spark, "TABLES", namespace, STAR)
     return namespace
 
 

@@ -15,12 +15,13 @@ from reelstar.reports.filters import dated, only
 
 
 def title_crew_listing(spark: SparkSession, location: str, tconst: str | None = None) -> DataFrame:
-    """The directors and writers of every title, or of one, by name."""
+    """The directors and writers of every title, or those of one in order of role and name."""
     catalogue = open_catalogue(spark, location, rejoins=[TITLE, PERSON])
     titled = lookup(catalogue.crew, only(catalogue.titles, tconst=tconst), "title_key")
-    return lookup(titled, catalogue.people, "name_key").select(
+    listing = lookup(titled, catalogue.people, "name_key").select(
         "tconst", "primary_title", "crew_role", "nconst", "primary_name"
     )
+    return listing if tconst is None else listing.orderBy("crew_role", "primary_name", "nconst")
 
 
 def title_categories_jobs(

@@ -27,9 +27,10 @@ def episodes_per_season(spark: SparkSession, location: str, tconst: str | None =
         F.col("tconst").alias("series_tconst"),
         F.col("primary_title").alias("series_title"),
     )
-    return lookup(seasons, series, "series_title_key").select(
+    counts = lookup(seasons, series, "series_title_key").select(
         "series_tconst", "series_title", "season_number", "episode_count"
     )
+    return counts if tconst is None else counts.orderBy("season_number")
 
 
 def season_distribution(spark: SparkSession, location: str, seasons: int = 10) -> DataFrame:

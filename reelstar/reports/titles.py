@@ -113,8 +113,9 @@ def title_overview(spark: SparkSession, location: str) -> DataFrame:
     codes = catalogue.akas(*CODE_KINDS).select(
         "title_key", *(F.col(f"{kind}_code").alias(kind) for kind in CODE_KINDS)
     )
+    as_text = F.col("member").cast("string")
     links = stack(
-        rows.toDF("title_key", "kind", "member").withColumn("member", F.col("member").cast("string"))
+        rows.toDF("title_key", "kind", "member").withColumn("member", as_text)
         for rows in (
             catalogue.genres.select("title_key", F.lit("genre"), "genre_name"),
             catalogue.crew.select("title_key", "crew_role", "name_key"),

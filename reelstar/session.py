@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,11 +55,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may fall back to a temporary folder; a cluster has to name one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and urlparse(named).path.rstrip("/") + "/" not in (in_use or ""):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reelstar-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelstar-"))
     return context.getCheckpointDir()
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstar.operators.frames import stack
+from reelstar.session import stage
 from reelstar.sources.lake import Lake, TableRecord
 from reelstar.streaming.feeds import batch_part
 
@@ -44,6 +45,13 @@ class KeyedTable:
             rows = self._combine([*(self.lake.load([part]) for part in parts), rows])
         self._store(batch_part(batch), rows, whole)
 
+    def accumulate(self, batch: int, rows: DataFrame, *totals: Column) -> None:
+        """Upsert, for each key in `rows`, the aggregates `totals` over its new and stored rows."""
+        rows = stage(rows)
+        stored = self.read(before_batch=batch).join(rows, self.key, "left_semi")
+        combined = stored.unionByName(rows).groupBy(self.key).agg(*totals)
+        self.upsert(batch, combined.to(stored.schema))
+
     def _store(self, part: str, rows: DataFrame, whole: bool) -> None:
         self.lake.append(self.name, part, rows, lambda _: {"whole": whole})
 

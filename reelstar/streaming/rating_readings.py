@@ -29,7 +29,8 @@ READING = ["tconst", "recorded_at", "average_rating", "num_votes"]
 COUNTED_READINGS = "counted_readings"
 DAY_AND_GENRE = ["reading_date", "genre_name"]
 DAILY_SCHEMA = (
-    "reading_date date, genre_name string, readings bigint, rating_sum decimal(28,7), most_votes int"
+    "reading_date date, genre_name string, readings bigint, rating_sum decimal(28,7), "
+    "most_votes int"
 )
 
 
@@ -47,14 +48,13 @@ def follow_latest_ratings(lake: Lake, first_ratings: DataFrame, readings: DataFr
     table = latest_ratings_table(lake)
     no_time = F.lit(None).cast("timestamp_ntz")
     undated = first_ratings.withColumns({"recorded_at": no_time, "received_at": no_time})
-    table.seed(undated.select("tconst", *RECENCY))
+    reading = F.struct(*RECENCY).alias("reading")
+    table.seed(undated.select("tconst", reading))
 
     def apply(batch: DataFrame, number: int) -> None:
-        reading = F.struct(*RECENCY)
-        latest = usable_readings(batch).groupBy("tconst").agg(F.max(reading).alias("latest"))
-        stored = table.read(before_batch=number).select("tconst", reading.alias("stored"))
-        newer = F.isnull("stored") | (F.col("latest") > F.col("stored"))
-        table.upsert(number, latest.join(stored, "tconst", "left").where(newer).select("tconst", "latest.*"))
+        latest = F.max("reading").alias("reading")
+        arrived = usable_readings(batch).select("tconst", reading)
+        table.accumulate(number, arrived.groupBy("tconst").agg(latest), latest)
 
     drain(lake, table.name, readings, apply)
 
@@ -64,30 +64,24 @@ def daily_ratings_table(lake: Lake) -> KeyedTable:
 
 
 def follow_daily_ratings(lake: Lake, genres: DataFrame, readings: DataFrame) -> None:
-    """Add each distinct reading to the day's figures of its `genres`, rows of (tconst, genre_name)."""
+    """Add each distinct reading to the day's figures of its `genres` (tconst, genre_name)."""
     table = daily_ratings_table(lake)
     table.seed(literal_rows(lake.spark, [], DAILY_SCHEMA))
 
     def apply(batch: DataFrame, number: int) -> None:
-        fresh = _first_seen(lake, usable_readings(batch), number)
-        added = (
-            lookup(fresh, genres, "tconst")
-            .groupBy(F.to_date("recorded_at").alias("reading_date"), "genre_name")
-            .agg(
-                F.count("*").alias("readings"),
-                F.sum(as_decimal(F.col("average_rating"))).alias("rating_sum"),
-                F.max("num_votes").alias("most_votes"),
-            )
+        fresh = lookup(_first_seen(lake, usable_readings(batch), number), genres, "tconst").select(
+            F.to_date("recorded_at").alias("reading_date"),
+            "genre_name",
+            F.lit(1).alias("readings"),
+            as_decimal(F.col("average_rating")).alias("rating_sum"),
+            F.col("num_votes").alias("most_votes"),
         )
-        stored = table.read(before_batch=number).select(*DAY_AND_GENRE, F.struct("*").alias("was"))
-        sums = {
-            name: (F.col(name) + F.zeroifnull(F.col(f"was.{name}"))).cast(added.schema[name].dataType)
-            for name in ("readings", "rating_sum")
-        }
-        updated = added.join(stored, DAY_AND_GENRE, "left").withColumns(
-            sums | {"most_votes": F.greatest("most_votes", "was.most_votes")}
-        )
-        table.upsert(number, updated.drop("was"))
+        totals = [
+            F.sum("readings").alias("readings"),
+            F.sum("rating_sum").alias("rating_sum"),
+            F.max("most_votes").alias("most_votes"),
+        ]
+        table.accumulate(number, fresh.groupBy(DAY_AND_GENRE).agg(*totals), *totals)
 
     drain(lake, table.name, readings, apply)
 
@@ -114,14 +108,14 @@ def stream_latest_ratings(
     lake = Lake(spark, lake_dir)
     first_ratings = SnapshotCatalogue(spark, data_dir).silver("title_ratings")
     follow_latest_ratings(lake, first_ratings, _readings(spark, data_dir))
-    latest = latest_ratings_table(lake).read()
+    latest = latest_ratings_table(lake).read().select("tconst", "reading.*")
     return latest.select("tconst", "average_rating", "num_votes", "recorded_at")
 
 
 def stream_genre_daily_ratings(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Take in the readings that have arrived since the last call; return activity per day and genre."""
+    """Take in the readings that have arrived since the last call; return the daily figures."""
     lake = Lake(spark, lake_dir)
     links = SnapshotCatalogue(spark, data_dir).candidates("bridge_title_genre")
     genres = links.select("tconst", "genre_name").distinct()

@@ -35,7 +35,8 @@ def follow_titles(lake: Lake, lines: DataFrame) -> None:
     """Bring the stored history up to date with each batch of a stream of lines."""
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = lake.load([lake.append(OBSERVATIONS, batch_part(number), title_observations(batch))])
+        record = lake.append(OBSERVATIONS, batch_part(number), title_observations(batch))
+        arrived = lake.load([record])
         concerned = lake.read_parts(OBSERVATIONS, arrived).join(arrived, "tconst", "left_semi")
         observations = smallest_per_key(concerned, ["tconst", "snapshot_at"])
         history_table(lake).upsert(number, versions_of(observations, TITLE_HISTORY))

@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """A catalogue large enough to judge estimates and models on."""
+    """A catalogue large enough to score estimates and models on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

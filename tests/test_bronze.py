@@ -48,13 +48,13 @@ def test_a_second_snapshot_replaces_the_first(spark, data_dir, tmp_path):
     delivery, lake = write_delivery(tmp_path, data_dir), Lake(spark)
     lake.overwrite("bronze_title_crew", spark.range(5))
 
-    report = {row[0]: row[1:] for row in bronze.ingest_snapshot(spark, delivery, lake.root).collect()}
+    report = rows_of(bronze.ingest_snapshot(spark, delivery, lake.root))
 
     rows = [row for name in SOURCES for row in table_rows(data_dir, name)]
     cells = [cell for row in rows for cell in row]
     filled = [cell for cell in cells if cell not in (None, "", "\\N")]
     totals = (len(rows), len(rows), len(cells) - len(filled), sum(map(len, filled)), "MATCH")
-    assert len(report) == 8 and report["TOTAL"] == totals
+    assert len(report) == 8 and ("TOTAL", *totals) in report
 
 
 def test_code_lists_are_stored_without_audit_columns(spark, data_dir, tmp_path):

@@ -69,7 +69,8 @@ def test_languages_match_a_parser_and_are_saved_in_order(spark, data_dir, tmp_pa
 def test_regions_match_a_parser_and_are_saved_in_order(spark, data_dir, tmp_path):
     expected = {}
     for page in pages_about(data_dir, "country-codes"):
-        entries = [(0, *" ".join(" ".join(item).split()).partition(" ")[::2]) for item in page.items]
+        items = (" ".join(item).split() for item in page.items if item)
+        entries = [(0, code, " ".join(name)) for code, *name in items]
         for cells in (cells for _, rows in page.tables for cells in rows):
             texts = ["".join(pieces) for tag, pieces in cells if tag == "td"]
             entries += [(1, *texts[:2])] if len(texts) > 1 else []

@@ -22,7 +22,8 @@ def exact(medium_dir):
 def test_cardinalities(spark, medium_dir, exact):
     columns = "dataset, column_name, total_rows - null_count, unique_count"
     estimates = rows_of(profiles.profile_distinct_approx(spark, medium_dir))
-    for estimate, true in zip(estimates, rows_of(exact.rows("source_profile", columns)), strict=True):
+    counted = rows_of(exact.rows("source_profile", columns))
+    for estimate, true in zip(estimates, counted, strict=True):
         assert estimate[:3] == true[:3]
         assert abs(estimate[3] - true[3]) <= max(2, 0.05 * true[3])
 
@@ -36,7 +37,8 @@ def test_a_large_cardinality_is_close_and_ignores_repeats_and_order(spark):
 
 def test_quantiles(spark, medium_dir, exact):
     groups = defaultdict(list)
-    for kind, *values in exact.rows("titles_with_ratings", "title_type, runtime_minutes, num_votes"):
+    titles = exact.rows("titles_with_ratings", "title_type, runtime_minutes, num_votes")
+    for kind, *values in titles:
         for measure, value in zip(("runtime_minutes", "num_votes"), values):
             if value not in (None, -9999):
                 groups[kind, measure].append(value)

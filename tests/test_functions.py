@@ -1,3 +1,4 @@
+import json
 from datetime import datetime
 from functools import partial
 
@@ -38,7 +39,7 @@ def test_only_json_arrays_of_strings_are_parsed(spark):
     # Broken JSON, made up for the test.
     refused = ['["a"', '["a"] x', '["a",1]', '["a",null]', "['a']", '[["a"]]', '["\\N"]', "a", None]
     many = ["x"] * 20_000
-    parsed = {' ["a,b", "\\u00e9\\""] ': ["a,b", 'é"'], "[ ]": [], str(many).replace("'", '"'): many}
+    parsed = {' ["a,b", "\\u00e9\\""] ': ["a,b", 'é"'], "[ ]": [], json.dumps(many): many}
     check(spark, lists.json_strings, dict.fromkeys(refused) | parsed)
 
 
@@ -56,6 +57,11 @@ def test_correlation_uses_complete_pairs_and_is_null_when_undefined(spark):
     assert found == {"line": 1.0, "single": None, "flat": None}
 
 
+def test_a_constant_has_no_correlation_however_it_is_partitioned(spark):
+    rows = spark.range(49 * 7, numPartitions=7).withColumn("one", (F.col("id") >= 0).cast("double"))
+    assert rows.agg(measures.correlation(F.col("one"), F.col("id"))).first()[0] is None
+
+
 def test_times_are_spelled_as_they_are_even_in_a_daylight_saving_gap(spark):
     gap = datetime(2024, 3, 10, 2, 30)
     cases = {gap: f"{gap}.000000", gap.replace(microsecond=120): f"{gap}.000120"}

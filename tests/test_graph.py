@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -66,7 +67,8 @@ def test_influence_in_a_built_lake(spark, built_lake, credits):
 def test_long_chains_are_one_component_each(spark):
     members = random.Random(2).sample(range(3000), 3000)
     chains = [members[:2000], members[2000:2999], members[2999:]]
-    edges = [(m, 10_000 * n + i + d) for n, c in enumerate(chains) for i, m in enumerate(c) for d in (0, 1)]
+    edges = [(member, member) for member in members]
+    edges += [link for chain in chains for link in pairwise(chain)]
     found = defaultdict(set)
     for member, component in graph.connected_components(frame(spark, edges, EDGES)).collect():
         found[component].add(member)

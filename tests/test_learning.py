@@ -1,4 +1,4 @@
-"""The models are judged on titles that they never saw."""
+"""The models are scored on titles that they never saw."""
 
 import math
 import statistics
@@ -11,6 +11,7 @@ from reelstar.learning.naive_bayes import classify
 from reelstar.learning.rating_model import rating_prediction
 from reelstar.learning.runtime_model import runtime_imputation
 from reelstar.learning.similar import similar_titles
+from reelstar.sources.lake import Lake
 from reelstar.sources.tables import SCHEMAS
 from tests.support import Definitions, assert_rows, frame, rows_of, table_rows, write_tables
 
@@ -20,29 +21,36 @@ def exact(medium_dir):
     return Definitions(medium_dir)
 
 
-def judged(result, actuals):
+def outcomes(result, actuals):
     """Check the labels and the split; return train labels, test outcomes and all predictions."""
     rows = rows_of(result)
     assert [(row[0], row[2]) for row in rows] == sorted(actuals.items())
     for tconst, split, actual, _ in rows:
-        assert split == ("unlabelled" if actual is None else "test" if tconst[-1] in "05" else "train")
+        labelled = "test" if tconst[-1] in "05" else "train"
+        assert split == ("unlabelled" if actual is None else labelled)
     train = [actual for _, split, actual, _ in rows if split == "train"]
     return train, [row[2:] for row in rows if row[1] == "test"], [row[3] for row in rows]
 
 
 def test_ratings_beat_the_mean(spark, medium_dir, exact):
     actuals = dict(exact.rows("titles_with_ratings", "tconst, rating"))
-    train, test, predictions = judged(rating_prediction(spark, medium_dir), actuals)
+    lake = Lake(spark)
+    train, test, predictions = outcomes(rating_prediction(spark, medium_dir, lake.root), actuals)
     truth, guesses = zip(*test)
     assert len(test) >= 150 and all(1 <= rating <= 10 for rating in predictions)
     baseline = [statistics.mean(train)] * len(test)
     assert math.dist(truth, guesses) <= 0.85 * math.dist(truth, baseline)
+    assert lake.require("rating_predictions").findings == {
+        "test_titles": len(test),
+        "model_rmse": pytest.approx(math.dist(truth, guesses) / math.sqrt(len(test))),
+        "baseline_rmse": pytest.approx(math.dist(truth, baseline) / math.sqrt(len(test))),
+    }
 
 
 def test_runtimes_beat_the_median(spark, medium_dir, exact):
     runtimes = exact.rows("gold_dim_title", "tconst, runtime_minutes")
     actuals = {tconst: runtime if runtime > 0 else None for tconst, runtime in runtimes}
-    train, test, predictions = judged(runtime_imputation(spark, medium_dir), actuals)
+    train, test, predictions = outcomes(runtime_imputation(spark, medium_dir), actuals)
     baseline = statistics.median(train)
     assert len(test) >= 150 and min(predictions) >= 1
     error = statistics.median(abs(actual - guess) for actual, guess in test)
@@ -54,7 +62,7 @@ def test_genres_beat_the_commonest(spark, medium_dir, exact):
     links = sorted(exact.rows("genre_links"), reverse=True)
     primary = {titles[title]: genre for title, genre, order, _ in links if order == 0}
     actuals = dict.fromkeys(titles.values()) | primary
-    train, test, predictions = judged(genre_prediction(spark, medium_dir), actuals)
+    train, test, predictions = outcomes(genre_prediction(spark, medium_dir), actuals)
     commonest = statistics.mode(train)
     assert len(test) >= 500 and set(predictions) <= set(train)
     gain = statistics.mean((actual == guess) - (actual == commonest) for actual, guess in test)
@@ -77,7 +85,7 @@ def test_neither_held_out_labels_nor_row_order_move_a_prediction(
         (*row[:column], value, *row[column + 1 :]) if (row[0] or "").endswith(("0", "5")) else row
         for row in tables[table]
     ]
-    before, after = (model(spark, folder) for folder in (data_dir, write_tables(tmp_path, **tables)))
+    before, after = model(spark, data_dir), model(spark, write_tables(tmp_path, **tables))
     assert [row[::3] for row in rows_of(after)] == [row[::3] for row in rows_of(before)]
 
 

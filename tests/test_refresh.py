@@ -35,7 +35,7 @@ def test_another_run_gives_the_same_keys_and_a_longer_reject_log(
 ):
     later = Run(datetime(2024, 6, 1), "night shift")
     with settings(spark, AS_IF_LARGE):
-        listed = full_refresh(spark, data_dir, own_lake.root, later)
+        listed = full_refresh(spark, data_dir, own_lake.root, later, namespace="second_run")
     assert_rows(
         listed,
         [
@@ -44,7 +44,8 @@ def test_another_run_gives_the_same_keys_and_a_longer_reject_log(
         ],
     )
     stamps = ["modified_date", "loaded_by", "load_timestamp"]
-    first, second = (lake.read("gold_dim_principals") for lake in (built_lake, own_lake))
+    first = built_lake.read("gold_dim_principals")
+    second = spark.table("second_run.gold_dim_principals")
     assert_rows(second.drop(*stamps), first.drop(*stamps))
     assert rows_of(second.select(stamps).distinct()) == [(later.at, later.user, later.at)]
 

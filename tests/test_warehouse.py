@@ -30,7 +30,7 @@ def test_the_export_lists_what_it_wrote(spark, data_dir, definitions, own_lake,
     listed = rows_of(export.gold_export(spark, data_dir, own_lake.root, str(folder)))
 
     counts = Counter(table for table, _ in definitions.rows("star_keys"))
-    sizes = {t: sum(p.stat().st_size for p in folder.glob(f"{t}/*.parquet")) / 2**20 for t in counts}
+    sizes = {path.parent.name: path.stat().st_size / 2**20 for path in folder.glob("*/*.parquet")}
     expected = [(table, counts[table], 1, sizes[table]) for table in counts]
     assert_rows(listed, [*expected, ("TOTAL", counts.total(), 14, sum(sizes.values()))])
     assert_rows(spark.read.parquet(str(folder / "dim_title")), own_lake.read("gold_dim_title"))
@@ -45,7 +45,11 @@ def test_the_export_lists_what_it_wrote(spark, data_dir, definitions, own_lake,
 def test_a_load_matches_by_name_fills_defaults_and_sets_misfits_aside(spark):
     lake, now = Lake(spark), datetime(2024, 1, 1)
     namespace = warehouse.create_tables(lake)
-    rows = [("fits", "nm1", "1", now), ("x" * 500 + " ", None, "2", now), ("big", "nm3", "9" * 11, now)]
+    rows = [
+        ("fits", "nm1", "1", now),
+        ("x" * 500 + " ", None, "2", now),
+        ("big", "nm3", "9" * 11, now),
+    ]
     schema = "PRIMARY_NAME string, nconst string, name_key string, modified_date timestamp_ntz"
 
     for _ in range(2):
@@ -66,9 +70,10 @@ def test_a_load_matches_by_name_fills_defaults_and_sets_misfits_aside(spark):
 
 
 def test_every_kind_of_check_fails_on_damaged_tables(spark):
+    key, foreign_key = Field("id", "int"), Field("of", "int", refers_to="parent")
     specs = {
-        "parent": TableSpec("parent", "", (Field("id", "int"),)),
-        "child": TableSpec("child", "", (Field("id", "int"), Field("of", "int", refers_to="parent"))),
+        "parent": TableSpec("parent", "", (key,)),
+        "child": TableSpec("child", "", (key, foreign_key)),
     }
     tables = {
         "parent": frame(spark, [(1,), (1,), (1,), (None,)], "id int"),
