@@ -1,48 +1,97 @@
-"""Joins from many rows to the one dimension row that each of them names."""
+"""Joins from many rows, in which one key may be very frequent, to the dimension rows they name.
+
+None carries a broadcast hint: Spark broadcasts a dimension when its size allows. Beyond that, the
+rows of a hot key are spread over many tasks in one of two ways. Adaptive execution splits a large
+partition by itself, but goes by compressed bytes and so overlooks a huge group of copies. Rows that
+come straight from a table, and may hold such a group, are therefore salted by their counts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.operators.sizing import hot_keys, is_broadcast, shuffle_partitions
+
+_SLICE = "_slice"
+_SALT = "_salt"
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows`, in which one key may be very frequent, to a dimension on shared column names.
-
-    There is no broadcast hint: Spark broadcasts the dimension when its size allows. Beyond that,
-    adaptive execution splits the partition of a hot key over many tasks.
-    """
+    """Join rows without copies to a dimension, in a shape that adaptive execution can split."""
     keys = [on] if isinstance(on, str) else list(on)
     return rows.join(_splittable(dimension, keys), keys, how)
 
 
-def keep_known(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """The rows whose `column` occurs in `keys`, a frame of one column without repeats."""
-    return lookup(rows, keys.toDF(column), column, "left_semi")
+def lookup_salted(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner"
+) -> DataFrame:
+    """Join a table's rows to each dimension on the column that it is listed by.
+
+    For a dimension too large to broadcast, a sample of that column is read to find the hot keys.
+    """
+    hot = {column: _keys_to_salt(rows, dimensions[column], column) for column in dimensions}
+    joined = _with_slice(rows) if any(hot.values()) else rows
+    for column, dimension in dimensions.items():
+        joined = lookup(*_salted(joined, dimension, column, hot[column]), how).drop(_SALT)
+    added = [name for name in joined.columns if name not in (*rows.columns, _SLICE)]
+    return joined.select(*rows.columns, *added)
+
+
+def keep_known(rows: DataFrame, **keys: DataFrame) -> DataFrame:
+    """The rows in which each named column occurs among its keys, one column without repeats."""
+    return lookup_salted(rows, {name: keys[name].toDF(name) for name in keys}, "left_semi")
 
 
 def find_orphans(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows whose `column` is null or absent from `keys`, a frame of one column."""
-    return lookup(rows, keys.toDF(column).distinct(), column, "left_anti")
+    return lookup_salted(rows, {column: keys.toDF(column).distinct()}, "left_anti")
 
 
 def lookup_as_of(facts: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
     """Attach to each fact the version of its key that was in force at the time `at`, if any.
 
     A version is in force from its `effective_date` until just before its `end_date`. The join is
-    an equi-join on the key, so a fact is only compared with the versions of its own key.
+    a salted equi-join on the key, so a fact is only compared with the versions of its own key.
     """
-    candidates = _splittable(versions, [key]).withColumnRenamed(key, "_version_of")
-    in_force = (
-        (F.col(key) == F.col("_version_of"))
-        & (F.col("effective_date") <= F.col(at))
-        & (F.col(at) < F.col("end_date"))
-    )
-    return facts.join(candidates, in_force, "left").drop("_version_of")
+    hot = _keys_to_salt(facts, versions, key)
+    facts, versions, keys = _salted(_with_slice(facts) if hot else facts, versions, key, hot)
+    theirs = {name: f"_version_{name}" for name in keys}
+    in_force = [
+        *(F.col(name) == F.col(theirs[name]) for name in keys),
+        F.col("effective_date") <= F.col(at),
+        F.col(at) < F.col("end_date"),
+    ]
+    candidates = _splittable(versions, keys).withColumnsRenamed(theirs)
+    return facts.join(candidates, in_force, "left").drop(_SLICE, _SALT, *theirs.values())
+
+
+def _keys_to_salt(rows: DataFrame, dimension: DataFrame, column: str) -> list:
+    return [] if is_broadcast(dimension) else hot_keys(rows, column)
+
+
+def _with_slice(rows: DataFrame) -> DataFrame:
+    # Unlike a random number, a row's input partition is the same when a lost task is run again.
+    return rows.withColumn(_SLICE, F.spark_partition_id() % _slices(rows))
+
+
+def _slices(rows: DataFrame) -> int:
+    return 4 * shuffle_partitions(rows)
+
+
+def _salted(
+    rows: DataFrame, dimension: DataFrame, column: str, hot: list
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    if not hot:
+        return rows, dimension, [column]
+    is_hot = F.col(column).isin(hot)
+    salt = F.when(is_hot, F.col(_SLICE)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _slices(rows) - 1).otherwise(0)))
+    return rows.withColumn(_SALT, salt), dimension.withColumn(_SALT, every_salt), [column, _SALT]
 
 
 def _splittable(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:

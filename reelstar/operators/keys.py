@@ -27,7 +27,11 @@ def smallest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def assign_keys(
-    df: DataFrame, order: Sequence[str | Column], key: str, after: int | Column = 0
+    df: DataFrame,
+    order: Sequence[str | Column],
+    key: str,
+    after: int | Column = 0,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Number the rows in `order`, without gaps and starting behind `after`, as the column `key`.
 
@@ -37,12 +41,13 @@ def assign_keys(
 
     Rows that tie in `order` are told apart by the partition they came from, which spreads even a
     huge group of copies over several ranges. Keys are repeatable if only equal rows tie.
+    Adaptive execution would merge such ranges again, since copies compress to next to nothing, so
+    give the number of `ranges` for rows that may have them.
     """
-    ranked = materialize(
-        df.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order, "_origin")
-        .select(F.monotonically_increasing_id().alias(key), *df.columns)
-    )
+    tagged = df.withColumn("_origin", F.spark_partition_id())
+    spread = tagged.repartitionByRange(*([ranges] if ranges else []), *order, "_origin")
+    numbered = F.monotonically_increasing_id().alias(key)
+    ranked = materialize(spread.sortWithinPartitions(*order).select(numbered, *df.columns))
     partition = F.shiftright(key, _ROW_BITS).cast("int")
     position = F.col(key).bitwiseAND((1 << _ROW_BITS) - 1)
     return ranked.withColumn(key, _rows_before(ranked, partition) + position + after + 1)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions.cleansing import UNKNOWN
-from reelstar.operators.joins import keep_known, lookup
+from reelstar.operators.joins import keep_known, lookup_salted
 from reelstar.plans.bronze import bronze_table
 from reelstar.plans.gold import cleaned_source, first_versions, gold_table
 from reelstar.plans.model import CODE_DIMENSIONS, STAR, UNKNOWN_KEY
@@ -158,10 +158,11 @@ class StoredCatalogue(Catalogue):
         return self._listed(kind).select(f"{kind}_code", f"{kind}_description")
 
     def akas(self, *kinds: str) -> DataFrame:
-        rows = self.gold("bridge_akas")
-        for kind in kinds:
-            listed = self._listed(kind).select(f"{kind}_key", f"{kind}_code")
-            rows = lookup(rows, listed, f"{kind}_key", "left")
+        listed = {
+            f"{kind}_key": self._listed(kind).select(f"{kind}_key", f"{kind}_code")
+            for kind in kinds
+        }
+        rows = lookup_salted(self.gold("bridge_akas"), listed, "left")
         return rows.select("title_key", "akas_title", *(f"{kind}_code" for kind in kinds))
 
     def numbered_credits(self) -> tuple[DataFrame, DataFrame]:
@@ -185,7 +186,7 @@ class StoredCatalogue(Catalogue):
     def _labelled(self, bridge: str, dimension: str) -> DataFrame:
         spec = STAR[dimension]
         labels = self.gold(dimension).select(spec.key, spec.natural_key)
-        return lookup(self.gold(bridge), labels, spec.key)
+        return lookup_salted(self.gold(bridge), {spec.key: labels})
 
 
 class SnapshotCatalogue(Catalogue):
@@ -212,9 +213,8 @@ class SnapshotCatalogue(Catalogue):
             rows = rows.union(unknown)
         if spec.natural_key:
             return rows.withColumn(spec.key, F.col(spec.natural_key))
-        for step in fallible_lookups(table):
-            if step not in self.rejoins:
-                rows = keep_known(rows, step.column, self.known(step.dimension))
+        checked = (step for step in fallible_lookups(table) if step not in self.rejoins)
+        rows = keep_known(rows, **{step.column: self.known(step.dimension) for step in checked})
         return rows.withColumnsRenamed(
             {step.column: step.foreign_key for step in (TITLE, SERIES, PERSON)}
         )
@@ -240,9 +240,7 @@ class SnapshotCatalogue(Catalogue):
 
         ids = for_each(self.spark, (TITLE, PERSON), number)
         credits = self.candidates("dim_principals")
-        for step in ids:
-            credits = lookup(credits, ids[step], step.column)
-        return credits, ids[PERSON]
+        return lookup_salted(credits, {step.column: ids[step] for step in ids}), ids[PERSON]
 
     @cached_property
     def title_ids(self) -> DataFrame:
@@ -261,7 +259,7 @@ def with_listed_code(rows: DataFrame, codes: DataFrame, column: str, listed: str
     folded = F.lower(column).alias("_folded")
     spellings = codes.groupBy(folded).agg(F.min(column).alias("_listed"))
     spellings = spellings.where(F.col("_folded") != UNKNOWN.lower())
-    matched = lookup(rows.select("*", folded), spellings, "_folded", "left")
+    matched = lookup_salted(rows.select("*", folded), {"_folded": spellings}, "left")
     return matched.withColumn(listed, F.col("_listed")).drop("_folded", "_listed")
 
 

@@ -18,7 +18,7 @@ from reelstar.functions.measures import percentage, total, verdict
 from reelstar.operators.constraints import MAX_DIGITS, MAX_LENGTH, Rule, count_violations
 from reelstar.operators.frames import literal_rows, stack, summary_rows
 from reelstar.operators.integrity import row_counts
-from reelstar.operators.joins import find_orphans, keep_known, lookup
+from reelstar.operators.joins import find_orphans, keep_known, lookup_salted
 from reelstar.operators.keys import key_census
 from reelstar.operators.lists import explode_ordered
 from reelstar.plans.catalogue import CODE_KINDS, Catalogue, open_catalogue, with_listed_code
@@ -176,15 +176,16 @@ def _repeated_keys(catalogue: Catalogue, table: str) -> DataFrame:
 
 
 def _first_failed_lookups(catalogue: Catalogue, table: str) -> DataFrame:
-    rows, failures = catalogue.candidates(table), []
+    members, failures = {}, []
     for step in fallible_lookups(table):
         found = f"{step.name}_found"
-        members = catalogue.known(step.dimension).toDF(step.column).withColumn(found, F.lit(True))
-        rows = lookup(rows, members, step.column, "left")
+        keys = catalogue.known(step.dimension).toDF(step.column)
+        members[step.column] = keys.withColumn(found, F.lit(True))
         failure = F.struct(
             F.lit(f"unknown_{step.name}").alias("reason"), F.col(step.column).alias("key_value")
         )
         failures.append(F.when(F.isnull(found), failure))
+    rows = lookup_salted(catalogue.candidates(table), members, "left")
     failed = rows.select(F.coalesce(*failures).alias("failure")).dropna()
     return failed.select(F.lit(table).alias("table_name"), "failure.*")
 
@@ -218,7 +219,7 @@ def check_sentinel_rates(spark: SparkSession, location: str) -> DataFrame:
 def check_code_match(spark: SparkSession, location: str, limit_pct: float = 50.0) -> DataFrame:
     """How many alternate titles find their region and language; healthy if few enough do not."""
     catalogue = open_catalogue(spark, location)
-    akas = keep_known(catalogue.silver("title_akas"), "title_id", catalogue.known("dim_title"))
+    akas = keep_known(catalogue.silver("title_akas"), title_id=catalogue.known("dim_title"))
     pairs = akas.groupBy(*(f"{kind}_code" for kind in CODE_KINDS)).count()
     for kind in CODE_KINDS:
         pairs = with_listed_code(pairs, catalogue.codes(kind), f"{kind}_code", f"listed_{kind}")

@@ -14,8 +14,9 @@ from reelstar.functions.cleansing import UNKNOWN
 from reelstar.functions.measures import percentage
 from reelstar.functions.times import OPEN_END, moment, seconds_text
 from reelstar.operators.frames import measure, named, stack
-from reelstar.operators.joins import lookup
+from reelstar.operators.joins import lookup_salted
 from reelstar.operators.keys import assign_keys
+from reelstar.operators.sizing import partitions_for
 from reelstar.plans import silver
 from reelstar.plans.model import (
     AUDIT_FIELDS,
@@ -58,24 +59,20 @@ def resolve(lake: Lake, rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame
 
     Codes are matched ignoring case and fall back on the unknown member, so theirs is never null.
     """
-    for step in lookups:
-        spec = STAR[step.dimension]
-        members = lake.read(gold_table(step.dimension))
-        if step.dimension == "dim_title":
-            members = first_versions(members)
-        members = members.select(spec.natural_key, spec.key).toDF(step.column, step.foreign_key)
-        if step.dimension in CODE_DIMENSIONS:
-            rows = _lookup_code(rows, members, step)
-        else:
-            rows = lookup(rows, members, step.column, "left")
-    return rows
-
-
-def _lookup_code(rows: DataFrame, members: DataFrame, step: Lookup) -> DataFrame:
-    folded = F.lower(step.column).alias(step.column)
-    lowest = members.groupBy(folded).agg(F.min(step.foreign_key).alias(step.foreign_key))
-    found = lookup(rows.withColumn(step.column, folded), lowest, step.column, "left")
-    return found.fillna({step.foreign_key: UNKNOWN_KEY})
+    codes = [step for step in lookups if step.dimension in CODE_DIMENSIONS]
+    folded = rows.withColumns({step.column: F.lower(step.column) for step in codes})
+    found = lookup_salted(folded, {step.column: _members(lake, step) for step in lookups}, "left")
+    return found.fillna({step.foreign_key: UNKNOWN_KEY for step in codes})
+
+
+def _members(lake: Lake, step: Lookup) -> DataFrame:
+    spec, members = STAR[step.dimension], lake.read(gold_table(step.dimension))
+    if step.dimension == "dim_title":
+        members = first_versions(members)
+    members = members.select(spec.natural_key, spec.key)
+    if step.dimension in CODE_DIMENSIONS:
+        members = members.groupBy(F.lower(spec.natural_key)).agg(F.min(spec.key))
+    return members.toDF(step.column, step.foreign_key)
 
 
 def is_orphan(lookups: Sequence[Lookup]) -> Column:
@@ -95,13 +92,13 @@ def build_table(lake: Lake, table: str, source: DataFrame) -> TableRecord:
     if recipe.lookups:
         # Orphans are numbered last and dropped afterwards. That leaves no gap, and they are
         # counted by the write itself instead of by a second run of the joins.
-        orphan = is_orphan(recipe.lookups)
+        orphan, ranges = is_orphan(recipe.lookups), partitions_for(source)
         counts = {
             f"{step.name}_not_found": F.count_if(F.isnull(step.foreign_key))
             for step in recipe.lookups
             if step.dimension not in CODE_DIMENSIONS
         }
-        rows = assign_keys(rows, [orphan, *recipe.key_order], spec.key)
+        rows = assign_keys(rows, [orphan, *recipe.key_order], spec.key, ranges=ranges)
         rows = rows.observe(orphans, *named(counts)).where(~orphan)
     else:
         rows = assign_keys(rows, recipe.key_order, spec.key)

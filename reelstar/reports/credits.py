@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstar.functions.cleansing import UNKNOWN, known_text
 from reelstar.functions.lists import json_strings
 from reelstar.functions.measures import distinct_sketch, merged_sketch
-from reelstar.operators.joins import lookup
+from reelstar.operators.joins import lookup, lookup_salted
 from reelstar.plans.catalogue import open_catalogue
 from reelstar.plans.recipes import PERSON, TITLE
 from reelstar.reports.filters import dated, only
@@ -17,8 +17,9 @@ from reelstar.reports.filters import dated, only
 def title_crew_listing(spark: SparkSession, location: str, tconst: str | None = None) -> DataFrame:
     """The directors and writers of every title, or those of one in order of role and name."""
     catalogue = open_catalogue(spark, location, rejoins=[TITLE, PERSON])
-    titled = lookup(catalogue.crew, only(catalogue.titles, tconst=tconst), "title_key")
-    listing = lookup(titled, catalogue.people, "name_key").select(
+    titles = only(catalogue.titles, tconst=tconst).select("title_key", "tconst", "primary_title")
+    people = catalogue.people.select("name_key", "nconst", "primary_name")
+    listing = lookup_salted(catalogue.crew, {"title_key": titles, "name_key": people}).select(
         "tconst", "primary_title", "crew_role", "nconst", "primary_name"
     )
     return listing if tconst is None else listing.orderBy("crew_role", "primary_name", "nconst")
@@ -55,17 +56,16 @@ def title_characters(spark: SparkSession, location: str, tconst: str | None = No
     This reads the JSON lists as they were delivered; cleaning takes their brackets off.
     """
     catalogue = open_catalogue(spark, location)
+    credits = catalogue.bronze("title_principals").where(F.col("characters").contains('"'))
+    titles = only(catalogue.titles, tconst=tconst).select("tconst", "primary_title")
+    people = catalogue.people.select("nconst", "primary_name")
     listed = F.posexplode(json_strings(F.col("characters")))
-    characters = (
-        catalogue.bronze("title_principals")
-        .select("tconst", "nconst", listed.alias("character_order", "character_name"))
+    return (
+        lookup_salted(credits, {"tconst": titles, "nconst": people})
+        .select(*titles.columns, *people.columns, listed.alias("character_order", "character_name"))
         .withColumn("character_name", F.trim("character_name"))
         .where(F.col("character_name") != "")
     )
-    titled = lookup(characters, only(catalogue.titles, tconst=tconst), "tconst")
-    return lookup(titled, catalogue.people, "nconst").select(
-        "tconst", "primary_title", "nconst", "primary_name", "character_order", "character_name"
-    )
 
 
 def crew_diversity(spark: SparkSession, location: str) -> DataFrame:
@@ -91,7 +91,7 @@ def genre_year_people_approx(spark: SparkSession, location: str) -> DataFrame:
     group = ["genre_name", "release_year"]
     cells = dated(catalogue.titles).join(catalogue.distinct_genres, "title_key")
     return (
-        lookup(catalogue.credits, cells.select("title_key", *group), "title_key")
+        lookup_salted(catalogue.credits, {"title_key": cells.select("title_key", *group)})
         .groupBy(*group)
         .agg(distinct_sketch(F.col("name_key")).alias("people"))
         .cube(*group)

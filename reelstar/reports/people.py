@@ -56,8 +56,7 @@ def crew_popularity(spark: SparkSession, location: str, k: int = 100) -> DataFra
     ratings = catalogue.ratings.join(catalogue.title_ids, "title_key")
     votes = ratings.select("title_key", "num_votes").dropna()
     scores = (
-        lookup(catalogue.crew, votes, "title_key")
-        .distinct()
+        lookup(catalogue.crew.distinct(), votes, "title_key")
         .groupBy("crew_role", "name_key")
         .agg(F.count("*").alias("voted_titles"), F.sum("num_votes").alias("total_votes"))
     )

@@ -109,7 +109,7 @@ def title_overview(spark: SparkSession, location: str) -> DataFrame:
     bridge multiplies another, and the widest rows are joined only once.
     """
     catalogue = open_catalogue(spark, location, rejoins=[TITLE, SERIES])
-    episodes = keep_known(catalogue.episodes, "title_key", catalogue.title_ids.select("title_key"))
+    episodes = keep_known(catalogue.episodes, title_key=catalogue.title_ids.select("title_key"))
     codes = catalogue.akas(*CODE_KINDS).select(
         "title_key", *(F.col(f"{kind}_code").alias(kind) for kind in CODE_KINDS)
     )

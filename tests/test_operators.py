@@ -25,8 +25,8 @@ def test_keys_are_dense_and_follow_code_point_order(spark, partitions):
 
 def test_keys_spread_a_huge_group_of_copies_over_tasks(spark):
     copies = F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id")).alias("id")
-    with settings(spark, AS_IF_LARGE):
-        keyed = assign_keys(spark.range(30_000, numPartitions=16).select(copies), ["id"], "key")
+    rows = spark.range(30_000, numPartitions=16).select(copies)
+    keyed = assign_keys(rows, ["id"], "key", ranges=8)
     sizes = dict(keyed.groupBy(F.spark_partition_id()).count().collect())
     assert max(sizes.values()) < 6000
     assert [key for key, _ in rows_of(keyed)] == list(range(1, 30_001))

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelstar.operators.joins import keep_known, lookup
+from reelstar.jobs import JOBS
+from reelstar.operators import joins
+from reelstar.operators.joins import lookup, lookup_salted
 from reelstar.reports import people, ratings, titles
-from tests.support import final_plan, settings
+from tests.support import AS_IF_LARGE, assert_rows, final_plan, settings
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -19,7 +21,7 @@ SPLIT_SMALL_PARTITIONS = {
     [
         lambda rows, keys: lookup(rows, keys, "key"),
         lambda rows, keys: lookup(rows, keys.withColumn("found", F.lit(1)), "key", "left"),
-        lambda rows, keys: keep_known(rows, "key", keys).groupBy("key").agg(F.max("payload")),
+        lambda rows, keys: lookup(rows, keys, "key", "left_semi").groupBy("key").max("payload"),
     ],
 )
 def test_a_hot_key_is_split_even_against_a_freshly_grouped_dimension(spark, join):
@@ -30,6 +32,33 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_dimension(spark, join
         assert "skew=true" in final_plan(join(rows, keys))
 
 
+def test_copies_of_a_row_are_salted_through_every_lookup(spark):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
+    rows = spark.range(60_000, numPartitions=32).select(key.alias("a"), key.alias("b"))
+    dimensions = {
+        column: spark.range(900).select("id", -F.col("id")).toDF(column, f"minus_{column}")
+        for column in rows.columns
+    }
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_salted(rows, dimensions, "left")
+        sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+        plain = rows.join(dimensions["a"], "a", "left").join(dimensions["b"], "b", "left")
+        assert_rows(joined, plain.select(joined.columns))
+    assert max(sizes.values()) < 15_000
+
+
+@pytest.mark.parametrize(
+    "name", ["gold_bridge_akas", "ratings_as_of_version", "dropped_row_report", "title_overview"]
+)
+def test_salting_changes_no_result(spark, data_dir, definitions, monkeypatch, name):
+    def commonest(rows, column):
+        return [key for key, _ in rows.groupBy(column).count().orderBy(F.desc("count")).take(9)]
+
+    monkeypatch.setattr(joins, "hot_keys", commonest)
+    with settings(spark, AS_IF_LARGE):
+        definitions.check(name, JOBS[name](spark, data_dir))
+
+
 def test_filters_reach_the_stored_files(spark, built_lake):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(ratings.top_rated_movies(spark, built_lake.root))
