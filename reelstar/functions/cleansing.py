@@ -47,7 +47,8 @@ def text_or_unknown(
 
 def is_number(cell: Column) -> Column:
     """Whether the cell is a plain decimal number, spaces around it allowed."""
-    return cell.rlike(_DECIMAL)
+    # Spaces, signs and digits all sort before a colon, which spares most text the pattern.
+    return (cell < ":") & cell.rlike(_DECIMAL)
 
 
 def number_or_null(cell: Column, kind: str = "double") -> Column:

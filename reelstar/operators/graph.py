@@ -109,11 +109,12 @@ def pagerank(
 
     sender, receiver = ("member", "group") if steps % 2 == 0 else ("group", "member")
     scores = degrees[sender].withColumn("score", F.lit(1.0))
+    share = (F.col("score") / F.col("degree")).alias("share")
     received = ((1 - damping) + damping * F.sum("share")).alias("score")
     for step in range(steps):
         if step and step % STEPS_PER_QUERY == 0:
             scores = stage(scores)
-        shares = scores.select(sender, (F.col("score") / F.col("degree")).alias("share"))
+        shares = scores.select(sender, share).hint("shuffle_hash")
         # Without hubs to split, the scores are joined where they were summed: one shuffle less.
         sent = lookup(edges, shares, sender) if has_hubs[sender] else edges.join(shares, sender)
         scores = sent.groupBy(receiver).agg(degree, received)

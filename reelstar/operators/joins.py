@@ -43,13 +43,13 @@ def lookup_salted(
 
 
 def keep_known(rows: DataFrame, **keys: DataFrame) -> DataFrame:
-    """The rows in which each named column occurs among its keys, one column without repeats."""
-    return lookup_salted(rows, {name: keys[name].toDF(name) for name in keys}, "left_semi")
+    """The rows in which each named column occurs among its keys, a frame of one column."""
+    return lookup_salted(rows, {name: _key_set(keys[name], name) for name in keys}, "left_semi")
 
 
 def find_orphans(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows whose `column` is null or absent from `keys`, a frame of one column."""
-    return lookup_salted(rows, {column: keys.toDF(column).distinct()}, "left_anti")
+    return lookup_salted(rows, {column: _key_set(keys, column)}, "left_anti")
 
 
 def lookup_as_of(facts: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
@@ -70,6 +70,12 @@ def lookup_as_of(facts: DataFrame, versions: DataFrame, key: str, at: str) -> Da
     return facts.join(candidates, in_force, "left").drop(_SLICE, _SALT, *theirs.values())
 
 
+def _key_set(keys: DataFrame, column: str) -> DataFrame:
+    # Repeats do no harm in a broadcast, but in a shuffle they would all land in one task.
+    keys = keys.toDF(column)
+    return keys if is_broadcast(keys) else keys.distinct()
+
+
 def _keys_to_salt(rows: DataFrame, dimension: DataFrame, column: str) -> list:
     return [] if is_broadcast(dimension) else hot_keys(rows, column)
 

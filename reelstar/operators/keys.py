@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.frames import stack
+from reelstar.operators.ranking import top_k
 from reelstar.session import materialize
 
 # `monotonically_increasing_id` holds the row's number in its low bits and the partition above.
@@ -22,8 +23,7 @@ def smallest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     other, and the survivor does not depend on the order of the input.
     """
     others = [name for name in df.columns if name not in keys]
-    survivors = df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row"))
-    return survivors.select(*keys, "_row.*")
+    return top_k(df, others, 1, by=keys).select(*keys, *others)
 
 
 def assign_keys(

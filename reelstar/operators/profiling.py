@@ -72,17 +72,16 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def estimate_cardinalities(df: DataFrame) -> DataFrame:
-    """Per column: the filled cells and an estimate of the distinct ones, without any shuffle."""
-    cells = {column: filled(F.col(column)) for column in df.columns}
+    """Per column: the filled cells and about how many are distinct, shuffling only sketches."""
     return summary_rows(
-        df,
+        df.withColumns({column: filled(F.col(column)) for column in df.columns}),
         (
             {
                 "column_name": column,
-                "filled_count": F.count(cell),
-                "approx_distinct": F.theta_sketch_estimate(distinct_sketch(cell)),
+                "filled_count": F.count(column),
+                "approx_distinct": F.theta_sketch_estimate(distinct_sketch(F.col(column))),
             }
-            for column, cell in cells.items()
+            for column in df.columns
         ),
     )
 

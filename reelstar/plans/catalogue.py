@@ -50,7 +50,7 @@ class Catalogue(ABC):
 
     @abstractmethod
     def known(self, dimension: str) -> DataFrame:
-        """The distinct natural keys of `dim_title` or `dim_name`."""
+        """The natural keys of `dim_title` or `dim_name`, perhaps with repeats."""
 
     @abstractmethod
     def codes(self, kind: str) -> DataFrame:
@@ -95,7 +95,7 @@ class Catalogue(ABC):
     @property
     def title_count(self) -> Column:
         """The number of titles, as a scalar subquery."""
-        return self.known("dim_title").agg(F.count("*")).scalar()
+        return self.title_ids.agg(F.count("*")).scalar()
 
     @cached_property
     def genres(self) -> DataFrame:
@@ -149,10 +149,7 @@ class StoredCatalogue(Catalogue):
         return self.lake.read(gold_table(table))
 
     def known(self, dimension: str) -> DataFrame:
-        members = self.gold(dimension)
-        if dimension == "dim_title":
-            members = members.where("is_current")
-        return members.select(STAR[dimension].natural_key)
+        return self.gold(dimension).select(STAR[dimension].natural_key)
 
     def codes(self, kind: str) -> DataFrame:
         return self._listed(kind).select(f"{kind}_code", f"{kind}_description")
@@ -221,8 +218,7 @@ class SnapshotCatalogue(Catalogue):
 
     def known(self, dimension: str) -> DataFrame:
         # Cleaning never rewrites a key, so the keys can be read without it.
-        keys = self.bronze(RECIPES[dimension].source).select(STAR[dimension].natural_key)
-        return keys.where(F.isnotnull(STAR[dimension].natural_key)).distinct()
+        return self.bronze(RECIPES[dimension].source).select(STAR[dimension].natural_key).dropna()
 
     def codes(self, kind: str) -> DataFrame:
         return self.candidates(f"dim_{kind}")
@@ -236,7 +232,7 @@ class SnapshotCatalogue(Catalogue):
     def numbered_credits(self) -> tuple[DataFrame, DataFrame]:
         def number(step: Lookup) -> DataFrame:
             key = F.monotonically_increasing_id().alias(step.foreign_key)
-            return stage(self.known(step.dimension).select(key, step.column))
+            return stage(self.known(step.dimension).distinct().select(key, step.column))
 
         ids = for_each(self.spark, (TITLE, PERSON), number)
         credits = self.candidates("dim_principals")
@@ -244,11 +240,11 @@ class SnapshotCatalogue(Catalogue):
 
     @cached_property
     def title_ids(self) -> DataFrame:
-        return self.known("dim_title").select(F.col("tconst").alias("title_key"), "tconst")
+        return self.known("dim_title").distinct().selectExpr("tconst AS title_key", "tconst")
 
     @cached_property
     def person_ids(self) -> DataFrame:
-        return self.known("dim_name").select(F.col("nconst").alias("name_key"), "nconst")
+        return self.known("dim_name").distinct().selectExpr("nconst AS name_key", "nconst")
 
     def _labelled(self, bridge: str, dimension: str) -> DataFrame:
         return self.gold(bridge)

@@ -23,7 +23,7 @@ from reelstar.operators.keys import key_census
 from reelstar.operators.lists import explode_ordered
 from reelstar.plans.catalogue import CODE_KINDS, Catalogue, open_catalogue, with_listed_code
 from reelstar.plans.model import AUDIT_FIELDS, PHASES, ROW_BOUNDS, STAR
-from reelstar.plans.recipes import RECIPES, fallible_lookups
+from reelstar.plans.recipes import fallible_lookups
 from reelstar.plans.silver import CLEANING, silver_table
 from reelstar.run import Run
 from reelstar.sources.lake import Lake
@@ -122,10 +122,9 @@ def check_lookup_orphans(spark: SparkSession, location: str) -> DataFrame:
         keys = {
             side: candidates[table].select(step.column) for side, (table, step) in steps.items()
         }
-        members = catalogue.silver(RECIPES[dimension].source).select(STAR[dimension].natural_key)
         absent = F.col("members") == 0
         return summary_rows(
-            key_census({"members": members, **keys}),
+            key_census({"members": catalogue.known(dimension), **keys}),
             (
                 {
                     "table_name": table,
@@ -166,7 +165,7 @@ def dropped_row_report(
 
 def _repeated_keys(catalogue: Catalogue, table: str) -> DataFrame:
     key = STAR[table].natural_key
-    copies = catalogue.silver(RECIPES[table].source).groupBy(key).count()
+    copies = catalogue.known(table).groupBy(key).count()
     return copies.where(F.col("count") > 1).select(
         F.lit(table).alias("table_name"),
         F.lit("duplicate_key").alias("reason"),
@@ -179,7 +178,7 @@ def _first_failed_lookups(catalogue: Catalogue, table: str) -> DataFrame:
     members, failures = {}, []
     for step in fallible_lookups(table):
         found = f"{step.name}_found"
-        keys = catalogue.known(step.dimension).toDF(step.column)
+        keys = catalogue.known(step.dimension).distinct().toDF(step.column)
         members[step.column] = keys.withColumn(found, F.lit(True))
         failure = F.struct(
             F.lit(f"unknown_{step.name}").alias("reason"), F.col(step.column).alias("key_value")

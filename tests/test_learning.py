@@ -2,7 +2,8 @@
 
 import math
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -100,40 +101,41 @@ def test_classes_beyond_one_block_are_told_apart(spark):
     assert_rows(predicted.where("label IS NULL").select("id", "predicted"), expected)
 
 
-def traits_by_title(exact):
-    titles = dict(exact.rows("gold_dim_title", "title_key, tconst"))
-    traits = {tconst: set() for tconst in titles.values()}
-    for kind, table, column in [
-        ("person", "gold_dim_principals", "name_key"),
-        ("person", "gold_bridge_title_crew", "name_key"),
-        ("genre", "gold_bridge_title_genre", "genre_key"),
-        ("region", "resolved_akas", "region_code"),
-    ]:
-        for title, value in exact.rows(table, f"title_key, {column}"):
-            if value != "Unknown":
-                traits[titles[title]].add((kind, value))
+def traits_by_title(definitions):
+    """Per title, its sets of people, genres and regions."""
+    titles = dict(definitions.rows("gold_dim_title", "title_key, tconst"))
+    people = dict(definitions.rows("gold_dim_name", "name_key, nconst"))
+    traits = {tconst: (set(), set(), set()) for tconst in titles.values()}
+    for table in ("gold_dim_principals", "gold_bridge_title_crew"):
+        for title, person in definitions.rows(table, "title_key, name_key"):
+            traits[titles[title]][0].add(people[person])
+    for title, genre in definitions.rows("genre_links", "title_key, genre_name"):
+        traits[titles[title]][1].add(f"genre {genre}")
+    for tconst, region in definitions.rows("resolved_akas", "title_id, region_code"):
+        if region != "Unknown":
+            traits[tconst][2].add(f"region {region}")
     return traits
 
 
-def test_similar_titles_are_scored_exactly_and_close_to_the_best(spark, medium_dir, exact):
-    traits = traits_by_title(exact)
-    holders = Counter(trait for own in traits.values() for trait in own)
-    weights = {trait: math.log1p(len(traits) / count) for trait, count in holders.items()}
-    totals = {title: sum(map(weights.get, own)) for title, own in traits.items()}
-
-    def similarity(one, other):
-        both = sum(map(weights.get, traits[one] & traits[other]))
-        return both and both / (totals[one] + totals[other] - both)
-
-    found = defaultdict(list)
-    for title, place, other, score, *shared in rows_of(similar_titles(spark, medium_dir)):
-        kinds = Counter(kind for kind, _ in traits[title] & traits[other])
-        assert shared == [kinds["person"], kinds["genre"], kinds["region"]]
-        assert other != title and score == pytest.approx(similarity(title, other), abs=1e-3)
-        assert place == len(found[title]) + 1 and score <= min(found[title], default=1)
-        found[title].append(score)
-
-    assert len(found) >= 0.99 * sum(map(bool, traits.values()))
-    probes = sorted(traits)[::15]
-    best = sum(sum(sorted(similarity(t, o) for o in traits if o != t)[-5:]) for t in probes)
-    assert sum(sum(found[title]) for title in probes) >= 0.85 * best
+def test_similar_titles_equal_a_comparison_of_all_pairs(spark, data_dir, definitions):
+    traits = traits_by_title(definitions)
+    holders = Counter(trait for sets in traits.values() for own in sets for trait in own)
+
+    def weight(some):
+        return sum(math.ceil(math.log1p(len(traits) / holders[trait]) * 1000) for trait in some)
+
+    teams = {}
+    for title, (people, *_) in traits.items():
+        listed = sorted((p for p in people if holders[p] > 1), key=lambda p: (holders[p], p))
+        teams[title] = {(), *zip(listed), *pairwise(listed)}
+
+    def match(one, other):
+        same = [own for own, theirs in zip(traits[one][1:], traits[other][1:]) if own == theirs]
+        return other, (max(map(weight, teams[one] & teams[other])) + sum(map(weight, same))) / 1000
+
+    expected = []
+    for title in traits:
+        matches = (match(title, other) for other in sorted(traits) if other != title)
+        best = sorted(matches, key=lambda found: -found[1])[:5]
+        expected += [(title, place, *found) for place, found in enumerate(best, 1) if found[1]]
+    assert_rows(similar_titles(spark, data_dir), expected)

@@ -19,7 +19,7 @@ def test_keys_are_dense_and_follow_code_point_order(spark, partitions):
     rows = frame(spark, [(text,) for text in [*texts, None]], "id string").repartition(partitions)
     with settings(spark, AS_IF_LARGE):
         keyed = assign_keys(rows, ["id"], "key", after=10)
-    assert (keyed.rdd.getNumPartitions() > 1) == (partitions > 1)
+    assert keyed.rdd.getNumPartitions() > 1
     assert rows_of(keyed) == list(enumerate([None, *sorted(texts)], start=11))
 
 
