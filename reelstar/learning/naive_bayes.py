@@ -1,7 +1,7 @@
 """Naive Bayes over sparse features, with the model held in a table and applied by a join.
 
-The features may be as many as the words and people of the catalogue, so nothing is gathered or
-broadcast. To keep the join narrow, the weights of up to 32 classes share one row.
+There may be as many features as the catalogue has words and people, so the model is never gathered.
+To keep the join narrow, the weights of up to 32 classes share one row.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelstar.operators.joins import lookup
 from reelstar.operators.keys import assign_keys
 from reelstar.operators.ranking import with_share
+from reelstar.session import stage
 
 # A feature's classes are smoothed as if it had this many more examples, spread like all examples.
 SMOOTHING = 10
@@ -30,7 +31,7 @@ def classify(examples: DataFrame, features: DataFrame, key: str) -> DataFrame:
     """
     train = examples.select(key, "label").dropna()
     sizes = with_share(train.groupBy("label").count(), "count", "prior")
-    classes = assign_keys(sizes, [F.desc("count"), "label"], "class", after=-1).drop("count")
+    classes = stage(assign_keys(sizes, [F.desc("count"), "label"], "class", after=-1).drop("count"))
 
     seen = lookup(features, train, key).groupBy("feature", "label").count()
     lift = F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))

@@ -13,7 +13,7 @@ from reelstar.learning.examples import described_titles, publish, with_split
 from reelstar.operators.joins import lookup
 from reelstar.plans.catalogue import open_catalogue
 from reelstar.plans.recipes import TITLE
-from reelstar.session import materialize
+from reelstar.session import materialize, stage
 from reelstar.sources.lake import Lake
 
 # The groups from the closest to the widest, and how many known runtimes each needs to be trusted.
@@ -32,7 +32,7 @@ def predict_runtimes(titles: DataFrame) -> DataFrame:
     overall = titles.agg(F.coalesce(F.median("label"), F.lit(SHORTEST_RUNTIME))).scalar()
     predictions = titles.withColumn("predicted", F.lit(None).cast("double"))
     for group, fewest in GROUPS.items():
-        medians = (
+        medians = stage(
             titles.dropna(subset="label")
             .groupBy(*group)
             .agg(F.when(F.count("*") >= fewest, F.median("label")).alias("median"))

@@ -18,6 +18,7 @@ from reelstar.functions.times import OPEN_END, moment
 from reelstar.operators.frames import stack
 from reelstar.operators.joins import lookup
 from reelstar.operators.keys import assign_keys, highest_key
+from reelstar.operators.sizing import is_broadcast
 from reelstar.session import stage
 
 NEW = "new"
@@ -193,9 +194,11 @@ def upsert(
     updated = lookup(table, latest, match, "left").withColumns(
         {name: F.when(newer, value).otherwise(F.col(name)) for name, value in incoming.items()}
     )
-    matched = lookup(table.select(match), latest.select(match), match, "left_semi").distinct()
+    stored_keys = table.select(match)
+    if is_broadcast(latest.select(match)):
+        stored_keys = stored_keys.join(latest, match, "left_semi")
     inserted = assign_keys(
-        latest.join(matched, match, "left_anti"),
+        latest.join(stored_keys.distinct(), match, "left_anti"),
         ["_first_seen", *match],
         key,
         after=highest_key(table, key),

@@ -1,9 +1,9 @@
 """Bring the stored star up to date from the partial snapshots that follow the first load.
 
-Each job starts from the table in the lake, building it from the first snapshot if it is not there.
-It publishes the next version only after checking it, and can be run again without effect. A title
-line older than the title's last recorded change is ignored here; `streaming.title_history` is the
-job that rewrites the past.
+Each job starts from the table in the lake, building it from the first snapshot if it is not there,
+and applies the snapshots taken after that table was loaded. It publishes the next version only
+after checking it, and can be run again without effect. A title line older than the title's last
+recorded change is ignored here; `streaming.title_history` is the job that rewrites the past.
 """
 
 from __future__ import annotations
@@ -38,15 +38,18 @@ CREDIT_POSITION = ("title_key", "ordering")
 CREDIT_VALUES = ("name_key", "category", "job", "characters")
 
 
-def snapshot_rows(lines: DataFrame, source: str, since: datetime = FIRST_LOAD.at) -> DataFrame:
-    """The cleaned rows that a source has in the snapshots taken after `since`."""
-    later = lines.where(F.col("snapshot_at") > moment(since))
-    return silver.clean(accepted_rows(later, source), source)
+def _loaded_at(lake: Lake, table: str) -> datetime:
+    return lake.require(table).loaded_by.at
+
+
+def _later_rows(lines: DataFrame, source: str, since: datetime) -> DataFrame:
+    return accepted_rows(lines.where(F.col("snapshot_at") > moment(since)), source)
 
 
 def title_observations(lines: DataFrame, since: datetime = FIRST_LOAD.at) -> DataFrame:
-    """One row per title and later snapshot that holds it."""
-    return surviving_titles(snapshot_rows(lines, "title_basics", since), "snapshot_at")
+    """One row per title and snapshot taken after `since` that holds it."""
+    rows = _later_rows(lines, "title_basics", since)
+    return surviving_titles(silver.clean(rows, "title_basics"), "snapshot_at")
 
 
 def first_title_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +58,10 @@ def first_title_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.select("tconst", FIRST_LOAD.timestamp.alias("snapshot_at"), *titles.columns[1:])
 
 
-def merge_titles(lake: Lake, lines: DataFrame, since: datetime = FIRST_LOAD.at) -> TableRecord:
+def merge_titles(lake: Lake, lines: DataFrame) -> TableRecord:
     """Merge title lines into the stored dimension, keeping the history of the tracked columns."""
     table = gold.gold_table("dim_title")
-    observations = stage(title_observations(lines, since))
+    observations = stage(title_observations(lines, _loaded_at(lake, table)))
     merged = history.merge_history(
         lake.read(table), observations, TITLE_HISTORY, "title_key", gold.audit_stamps(lake.run)
     )
@@ -76,20 +79,21 @@ def merge_titles(lake: Lake, lines: DataFrame, since: datetime = FIRST_LOAD.at)
     return lake.revise(table, merged, inspect)
 
 
-def upsert_people(lake: Lake, lines: DataFrame, since: datetime = FIRST_LOAD.at) -> TableRecord:
+def upsert_people(lake: Lake, lines: DataFrame) -> TableRecord:
     """Overwrite known people with their latest values and add the new ones."""
     table = gold.gold_table("dim_name")
-    observations = surviving_people(snapshot_rows(lines, "name_basics", since), "snapshot_at")
+    rows = _later_rows(lines, "name_basics", _loaded_at(lake, table))
+    observations = surviving_people(silver.clean(rows, "name_basics"), "snapshot_at")
     people = history.upsert(
         lake.read(table), observations, ["nconst"], "name_key", gold.audit_stamps(lake.run)
     )
     return lake.revise(table, people, measure)
 
 
-def upsert_credits(lake: Lake, lines: DataFrame, since: datetime = FIRST_LOAD.at) -> TableRecord:
+def upsert_credits(lake: Lake, lines: DataFrame) -> TableRecord:
     """Correct and add credits by title and billing position, and count the lines of no use."""
     table, recipe = gold.gold_table("dim_principals"), RECIPES["dim_principals"]
-    accepted = accepted_rows(lines.where(F.col("snapshot_at") > moment(since)), recipe.source)
+    accepted = _later_rows(lines, recipe.source, _loaded_at(lake, table))
     candidates = recipe.candidates(silver.clean(accepted, recipe.source))
     usable, usable_lines = stage_counting(
         gold.resolve(lake, candidates, recipe.lookups)

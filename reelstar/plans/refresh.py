@@ -91,7 +91,7 @@ def _completed(lake: Lake) -> dict[str, TableRecord]:
 
 def latest_run(lake: Lake) -> Run | None:
     """The latest refresh that completed any table in the lake, as its records tell."""
-    runs = (Run.from_id(record.run_id, record.user) for record in _completed(lake).values())
+    runs = (record.loaded_by for record in _completed(lake).values())
     return max(runs, key=lambda run: run.at, default=None)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +39,17 @@ class TableRecord:
 
     folder: str
     version: int
+    # The run that loaded the table, and the one that last revised it, if any.
     run_id: str
     user: str
     attempt: int
-    findings: dict[str, Any]
-    schema: dict[str, Any]
+    revised_by: str | None = None
+    findings: dict[str, Any] = field(default_factory=dict)
+    schema: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def loaded_by(self) -> Run:
+        return Run.from_id(self.run_id, self.user)
 
 
 class Lake:
@@ -90,7 +96,8 @@ class Lake:
     ) -> TableRecord:
         """Store `rows` in the table's own folder, in place of whatever it held."""
         latest = self.record(table)
-        return self._write(table, rows, inspect, latest.version + 1 if latest else 1)
+        version = latest.version + 1 if latest else 1
+        return self._write(self._new_record(table, version), rows, inspect)
 
     def revise(self, table: str, rows: DataFrame, inspect: Inspection | None = None) -> TableRecord:
         """Store the next version of a table while the present one stays readable.
@@ -100,7 +107,8 @@ class Lake:
         """
         latest = self.require(table)
         folder = table + SPARE_SUFFIX if latest.folder == table else table
-        return self._write(folder, rows, inspect, latest.version + 1)
+        revision = replace(latest, folder=folder, version=latest.version + 1)
+        return self._write(replace(revision, revised_by=self.run.id), rows, inspect)
 
     def append(
         self, table: str, part: str, rows: DataFrame, inspect: Inspection | None = None
@@ -110,7 +118,7 @@ class Lake:
         Naming parts after the run or batch that makes them lets a retry add nothing twice.
         """
         folder = f"{table}/{PART_PREFIX}{part}"
-        return self._record_in(folder) or self._write(folder, rows, inspect, version=1)
+        return self._record_in(folder) or self._write(self._new_record(folder), rows, inspect)
 
     def part_names(self, table: str) -> list[str]:
         """The sorted names of the parts that were begun for a growing table."""
@@ -136,14 +144,16 @@ class Lake:
             return None
         return TableRecord(**json.loads(self.files.read_text(location)))
 
+    def _new_record(self, folder: str, version: int = 1) -> TableRecord:
+        return TableRecord(folder, version, self.run.id, self.run.user, self.attempt)
+
     def _write(
-        self, folder: str, rows: DataFrame, inspect: Inspection | None, version: int
+        self, record: TableRecord, rows: DataFrame, inspect: Inspection | None
     ) -> TableRecord:
-        path = self.path(folder)
+        path = self.path(record.folder)
         rows.write.mode("overwrite").parquet(path)
         findings = inspect(self.spark.read.schema(rows.schema).parquet(path)) if inspect else {}
-        writer = (self.run.id, self.run.user, self.attempt)
-        record = TableRecord(folder, version, *writer, findings, rows.schema.jsonValue())
+        record = replace(record, findings=findings, schema=rows.schema.jsonValue())
         self.files.publish_text(f"{path}/{RECORD_FILE}", json.dumps(asdict(record)))
-        log.info("stored %s: %s", folder, findings)
+        log.info("stored %s: %s", record.folder, findings)
         return record

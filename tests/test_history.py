@@ -10,7 +10,10 @@ from reelstar.errors import DataQualityError
 from reelstar.functions.times import OPEN_END
 from reelstar.operators import history
 from reelstar.plans import incremental
+from reelstar.plans.gold import build_star
+from reelstar.plans.refresh import resume_refresh
 from reelstar.reports.credits import title_crew_listing
+from reelstar.run import Run
 from reelstar.sources.lake import Lake
 from reelstar.sources.tables import read_table
 from tests.support import AS_IF_LARGE, assert_rows, frame, rows_of, settings
@@ -143,6 +146,21 @@ def test_a_faulty_merge_is_not_published(own_lake, lines, monkeypatch):
     assert rows_of(own_lake.read("gold_dim_title")) == before
 
 
+def test_snapshots_from_before_the_load_are_ignored(spark, data_dir, lines):
+    lake = build_star(spark, data_dir, tables=["dim_name"], run=Run(datetime(2025, 1, 1)))
+    before = rows_of(lake.read("gold_dim_name"))
+    incremental.upsert_people(Lake(spark, lake.root), lines)
+    assert rows_of(lake.read("gold_dim_name")) == before
+
+
+def test_resuming_a_finished_refresh_keeps_merged_history(spark, data_dir, own_lake, lines):
+    incremental.merge_titles(own_lake, lines)
+    tables = ("bronze_title_basics", "gold_dim_title")
+    before = list(map(own_lake.require, tables))
+    resume_refresh(spark, data_dir, own_lake.root)
+    assert list(map(own_lake.require, tables)) == before
+
+
 def test_reports_keep_their_links_and_show_current_values_after_a_merge(
     spark, own_lake, lines, definitions
 ):
