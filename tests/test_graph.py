@@ -25,9 +25,10 @@ def search(near, start):
     """The distance of every member that can be reached."""
     steps, queue = {start: 0}, [start]
     for node in queue:
-        for other in near[node] - steps.keys():
-            steps[other] = steps[node] + 1
-            queue.append(other)
+        for other in near[node]:
+            if other not in steps:
+                steps[other] = steps[node] + 1
+                queue.append(other)
     return {node: count // 2 for node, count in steps.items() if count % 2 == 0}
 
 
