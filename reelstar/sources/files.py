@@ -41,12 +41,15 @@ class Files:
             stream.close()
 
     def publish_text(self, location: str, text: str) -> None:
+        self.publish(location, text.encode())
+
+    def publish(self, location: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all."""
         system, path = self._locate(location)
         draft = path.suffix(".draft")
         stream = system.create(draft, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not system.rename(draft, path):
