@@ -1,0 +1,72 @@
+"""Running Python on Arrow batches of bounded size inside Spark's tasks."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+
+from reelstar.llm.arrays import opens_run
+from reelstar.session import scratch_path
+from reelstar.sources.files import Files
+
+# The text worked on at once. Its working arrays take some tens of times as much memory.
+BATCH_BYTES = 1024**2
+
+Batches = Iterable[pa.RecordBatch]
+
+
+def map_batches(df: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Run `work` once per partition, on its batches."""
+    _send_library(df.sparkSession)
+    return df.mapInArrow(work, schema)
+
+
+def map_texts(
+    docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Run `work` on batches of whole documents that hold about `BATCH_BYTES` of text."""
+    return map_batches(docs, lambda batches: map(work, text_batches(batches)), schema)
+
+
+def map_groups(
+    df: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Run `work` on the rows of each `key`, which the caller has made few enough for a task."""
+    _send_library(df.sparkSession)
+    return df.groupBy(key).applyInArrow(lambda rows: work(rows), schema)
+
+
+def text_batches(batches: Batches, n_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that exceed `n_bytes` of `text` by less than one document."""
+    for batch in batches:
+        reached = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        starts = np.flatnonzero(opens_run(reached // n_bytes))
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def utf8(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+@cache
+def _send_library(spark: SparkSession) -> None:
+    """Make the library importable on the executors, whether or not it is installed there."""
+    package = Path(__file__).parents[1]
+    if not package.is_dir():  # It came in an archive, which Spark hands out itself.
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = scratch_path(spark, package.name) + ".zip"
+    Files(spark).publish(path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
