@@ -12,6 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The G statistic, per degree of freedom, from which a feature is taken to depend on the grade.
+LEAST_EVIDENCE = 5.0
+
 
 class Features(NamedTuple):
     """A sparse matrix with `n_rows` rows, as the row, column and value of each entry."""
@@ -39,11 +42,16 @@ def fit_ordinal(
 ) -> OrdinalModel:
     """The most likely model for grades from 0, with `penalty` / 2 on the squared weights.
 
-    One imagined example of each grade, without features, keeps the thresholds finite and apart when
-    a grade does not occur. With no real example, all grades are therefore equally likely.
+    A weight is penalized less the more its feature's frequency differs between the grades, so a few
+    telling words are not drowned by the very many that each fit one example. One imagined example
+    of each grade, without features, keeps the thresholds finite and apart when a grade does not
+    occur. With no real example, all grades are therefore equally likely.
     """
-    used, columns = np.unique(features.columns, return_inverse=True)
-    features = features._replace(n_rows=features.n_rows + n_grades, columns=columns)
+    scales = _relevance(features, grades, n_grades, n_columns)
+    telling = np.flatnonzero(scales[features.columns])
+    used, columns = np.unique(features.columns[telling], return_inverse=True)
+    values = features.values[telling] * scales[used][columns]
+    features = Features(features.n_rows + n_grades, features.rows[telling], columns, values)
     grades = np.append(grades, np.arange(n_grades))
     inner_counts = np.bincount(grades)[1:-1]
 
@@ -66,15 +74,29 @@ def fit_ordinal(
         by_weight = np.bincount(columns, pulls, len(used)) + penalty * weights
         by_threshold = np.bincount(grades, too_low)[1:] - np.bincount(grades, too_high)[:-1]
         from_here_on = np.cumsum(by_threshold[::-1])[::-1]
-        by_gap = gaps * (from_here_on[1:] - inner_counts / np.expm1(gaps))
+        by_gap = gaps * (from_here_on[1:] - inner_counts * np.exp(-gaps) / -np.expm1(-gaps))
         return loss, np.concatenate([by_weight, from_here_on[:1], by_gap])
 
     fitted, thresholds, _ = unpack(_minimize(loss_and_gradient, len(used) + n_grades - 1))
     weights = np.zeros(n_columns, np.float32)
-    weights[used] = fitted
+    weights[used] = fitted * scales[used]
     return OrdinalModel(weights, thresholds)
 
 
+def _relevance(features: Features, grades: np.ndarray, n_grades: int, n_columns: int) -> np.ndarray:
+    """Per feature, the log of its highest over its lowest rate in a grade; 0 if that is chance."""
+    cells = features.columns * n_grades + grades[features.rows]
+    seen = np.bincount(cells, minlength=n_columns * n_grades).reshape(-1, n_grades)
+    present = np.flatnonzero(seen.any(axis=1))
+    seen = seen[present]
+    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0) / max(len(cells), 1))
+    evidence = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=1) / (n_grades - 1)
+    spread = np.ptp(np.log((seen + 1) / (expected + 1)), axis=1)
+    relevance = np.zeros(n_columns)
+    relevance[present] = spread * (evidence > LEAST_EVIDENCE)
+    return relevance
+
+
 def _logistic(x: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -x))
 

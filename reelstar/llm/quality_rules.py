@@ -24,7 +24,7 @@ REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
 LONGEST_NGRAM = 2
-BUCKETS = 1 << 14
+BUCKETS = 1 << 17
 
 # The count that every bucket of the trusted multinomial starts with.
 SMOOTHING = 5.0
@@ -39,7 +39,7 @@ _MEASURES = (
 
 
 def judge_quality(
-    docs: DataFrame, trusted: DataFrame, threshold: float = -0.05, buckets: int = BUCKETS
+    docs: DataFrame, trusted: DataFrame, threshold: float = -0.15, buckets: int = BUCKETS
 ) -> DataFrame:
     """Per document: its counts, `base_failed`, its `log_ratio`, and whether it is `kept`.
 
