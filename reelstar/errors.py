@@ -9,5 +9,9 @@ class MissingTableError(LookupError):
     """A table was never written, or its write did not finish."""
 
 
+class StaleTableError(MissingTableError):
+    """A table holds the keys of a dimension that has since been built again."""
+
+
 class RefreshStopped(RuntimeError):
     """A refresh reached the table that it was told to stop before."""

@@ -84,6 +84,7 @@ _JOBS = (
     warehouse.warehouse_validation,
     warehouse.warehouse_cluster_tables,
     serving.serving_views,
+    serving.register_lake,
     bronze_lines.stream_bronze_refresh,
     title_history.stream_title_history,
     rating_readings.stream_latest_ratings,

@@ -15,17 +15,17 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar.errors import StaleTableError
 from reelstar.functions.cleansing import UNKNOWN
 from reelstar.operators.joins import keep_known, lookup_salted
 from reelstar.plans.bronze import bronze_table
-from reelstar.plans.gold import cleaned_source, first_versions, gold_table
+from reelstar.plans.gold import cleaned_source, first_versions, gold_table, stored_source
 from reelstar.plans.model import CODE_DIMENSIONS, STAR, UNKNOWN_KEY
 from reelstar.plans.recipes import PERSON, RECIPES, SERIES, TITLE, Lookup, fallible_lookups
-from reelstar.plans.silver import silver_table
 from reelstar.run import for_each
 from reelstar.session import stage
 from reelstar.sources.lake import Lake
-from reelstar.sources.tables import CODE_LISTS, read_table
+from reelstar.sources.tables import read_table
 
 CODE_KINDS = ("region", "language")
 
@@ -133,20 +133,25 @@ class Catalogue(ABC):
 
 
 class StoredCatalogue(Catalogue):
-    """The tables of a lake."""
+    """The tables of a lake. Tables whose keys do not belong together are never handed out."""
 
     def __init__(self, lake: Lake):
         self.lake = lake
         self.lake_dir = lake.root
+        self._builds: dict[str, str] = {}
 
     def bronze(self, source: str) -> DataFrame:
         return self.lake.read(bronze_table(source))
 
     def silver(self, source: str) -> DataFrame:
-        return self.lake.read(source if source in CODE_LISTS else silver_table(source))
+        return stored_source(self.lake, source)
 
     def gold(self, table: str) -> DataFrame:
-        return self.lake.read(gold_table(table))
+        record = self.lake.require(gold_table(table))
+        for name, build in ({gold_table(table): record.build} | record.built_on).items():
+            if self._builds.setdefault(name, build) != build:
+                raise StaleTableError(f"{name} was built again while it was being read")
+        return self.lake.load([record])
 
     def known(self, dimension: str) -> DataFrame:
         return self.gold(dimension).select(STAR[dimension].natural_key)

@@ -29,7 +29,7 @@ from reelstar.plans.model import (
 from reelstar.plans.recipes import RECIPES, Lookup
 from reelstar.run import FIRST_LOAD, Run, for_each
 from reelstar.sources.lake import Lake, TableRecord
-from reelstar.sources.tables import CODE_LISTS, read_table
+from reelstar.sources.tables import CODE_LISTS, SOURCES, read_table
 
 
 def gold_table(table: str) -> str:
@@ -83,6 +83,8 @@ def is_orphan(lookups: Sequence[Lookup]) -> Column:
 def build_table(lake: Lake, table: str, source: DataFrame) -> TableRecord:
     """Overwrite one star table from its cleaned source. Its dimensions must already be stored."""
     spec, recipe = STAR[table], RECIPES[table]
+    dimensions = {gold_table(step.dimension) for step in recipe.lookups}
+    built_on = {dimension: lake.require(dimension).build for dimension in dimensions}
     rows = resolve(lake, recipe.candidates(source), recipe.lookups)
     stamps = audit_stamps(lake.run) | _first_load_dates(lake.run)
     wanted = {*spec.columns, *recipe.key_order} - stamps.keys()
@@ -108,7 +110,8 @@ def build_table(lake: Lake, table: str, source: DataFrame) -> TableRecord:
     def inspect(stored: DataFrame) -> dict:
         return inspect_table(table, stored) | (orphans.get if recipe.lookups else {})
 
-    return lake.overwrite(gold_table(table), rows.withColumns(stamps).select(spec.columns), inspect)
+    rows = rows.withColumns(stamps).select(spec.columns)
+    return lake.overwrite(gold_table(table), rows, inspect, built_on)
 
 
 def _first_load_dates(run: Run) -> dict[str, Column]:
@@ -158,6 +161,15 @@ def cleaned_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows if name in CODE_LISTS else silver.clean(rows, name)
 
 
+def stored_source(lake: Lake, name: str) -> DataFrame:
+    """A source table as Gold reads it, from a lake's Silver."""
+    return lake.read(name if name in CODE_LISTS else silver.silver_table(name))
+
+
+def _holds_silver(lake: Lake) -> bool:
+    return not set(map(silver.silver_table, SOURCES)).isdisjoint(lake.files.children(lake.root))
+
+
 def build_star(
     spark: SparkSession,
     data_dir: str,
@@ -166,15 +178,22 @@ def build_star(
     run: Run = FIRST_LOAD,
     keep_stored: bool = False,
 ) -> Lake:
-    """Store star tables and their dimensions straight from the sources, without storing Silver.
+    """Store star tables, and those of their dimensions that the lake lacks.
 
-    With `keep_stored`, only those that the lake lacks are built.
+    `data_dir` holds the sources, which are then cleaned on the way, or is a lake with Silver, which
+    is then also the default lake to build in. With `keep_stored`, a table is built only if the lake
+    lacks it or its foreign keys no longer hold.
     """
-    lake = Lake(spark, lake_dir, run)
+    tables, origin = list(tables), Lake(spark, data_dir)
+    from_silver = _holds_silver(origin)
+    lake = Lake(spark, lake_dir or (data_dir if from_silver else None), run)
 
     def build(table: str) -> None:
-        if not (keep_stored and lake.record(gold_table(table))):
-            build_table(lake, table, cleaned_source(spark, data_dir, RECIPES[table].source))
+        if (keep_stored or table not in tables) and lake.holds(gold_table(table)):
+            return
+        name = RECIPES[table].source
+        rows = stored_source(origin, name) if from_silver else cleaned_source(spark, data_dir, name)
+        build_table(lake, table, rows)
 
     for wave in build_order(tables):
         for_each(spark, wave, build)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from contextlib import suppress
 from itertools import chain
 
@@ -16,7 +16,6 @@ from reelstar.plans.model import STAR
 from reelstar.plans.recipes import RECIPES
 from reelstar.run import Run, for_each
 from reelstar.sources.lake import Lake, TableRecord
-from reelstar.sources.metastore import register_tables
 from reelstar.sources.tables import CODE_LISTS, SOURCES
 
 # The tables that a refresh overwrites. The reject log, which it adds to, is listed apart.
@@ -52,13 +51,14 @@ def refresh(
     lake = Lake(spark, lake.root, lake.run, attempt=max(done.values(), default=0) + 1)
     stored = StoredCatalogue(lake)
 
-    def wave(names: Iterable[str], table_of: Callable[[str], str], write: Callable) -> None:
+    def wave(names: Collection[str], table_of: Callable[[str], str], write: Callable) -> None:
         def step(name: str) -> None:
             if table_of(name) == stop_before:
                 raise RefreshStopped(f"stopped before {stop_before}")
             write(name)
 
-        for_each(spark, (name for name in names if table_of(name) not in done), step)
+        finished = {name for name in names if table_of(name) in done and lake.holds(table_of(name))}
+        for_each(spark, (name for name in names if name not in finished), step)
 
     wave(
         SOURCES | CODE_LISTS,
@@ -122,11 +122,11 @@ def full_refresh(
 ) -> DataFrame:
     """Rebuild the warehouse from a snapshot and list the stored tables.
 
-    With a `namespace`, SQL can afterwards read the three layers from it by name.
+    With a `namespace`, SQL can afterwards read every table of the lake from it by name.
     """
     lake = refresh(spark, data_dir, lake_dir, run, file_format)
     if namespace:
-        register_tables(lake, chain(*LAYERS.values()), namespace)
+        lake.register(namespace)
     return inventory(lake).drop("attempt")
 
 

@@ -14,7 +14,7 @@ from reelstar.plans.gold import build_star, gold_table
 from reelstar.plans.model import STAR
 from reelstar.run import Run
 from reelstar.sources.lake import Lake
-from reelstar.sources.metastore import confirm_listed, create_namespace, register_tables
+from reelstar.sources.metastore import confirm_listed
 
 # A first load whose time has digits below the millisecond, so that the cut can be seen.
 SUB_MILLISECOND_LOAD = Run(datetime(2024, 1, 1, microsecond=123_999))
@@ -36,10 +36,12 @@ def _served(field: Field) -> str:
 def publish_views(lake: Lake, namespace: str | None = None) -> str:
     """Create or replace one view per star table, and return their namespace.
 
-    Publish again after a merge or a clustering, since those move a table to another folder.
+    The views follow their tables through every later refresh, merge and clustering.
     """
-    tables = register_tables(lake, map(gold_table, STAR), namespace and f"{namespace}_tables")
-    namespace = create_namespace(lake, "serving", namespace)
+    for table in STAR:
+        lake.require(gold_table(table))
+    tables = lake.register(namespace and f"{namespace}_tables")
+    namespace = lake.create_namespace("serving", namespace)
     for table, spec in STAR.items():
         lake.spark.sql(
             f"CREATE OR REPLACE VIEW {namespace}.{view_name(table)} AS "
@@ -69,3 +71,9 @@ def serving_views(
         )
         for table, spec in STAR.items()
     )
+
+
+def register_lake(spark: SparkSession, lake_dir: str, namespace: str) -> DataFrame:
+    """Let SQL read a lake's present and future tables by name, and list the present ones."""
+    Lake(spark, lake_dir).register(namespace)
+    return spark.sql(f"SHOW TABLES IN {namespace}").select(F.col("tableName").alias("table_name"))

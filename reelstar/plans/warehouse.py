@@ -17,7 +17,7 @@ from reelstar.plans.gold import build_star, gold_table
 from reelstar.plans.model import STAR
 from reelstar.run import for_each
 from reelstar.sources.lake import Lake
-from reelstar.sources.metastore import confirm_listed, create_namespace, sql_text
+from reelstar.sources.metastore import confirm_listed, sql_text
 
 CLUSTERED_TABLES = [name for name, spec in STAR.items() if spec.cluster_by]
 
@@ -32,7 +32,7 @@ class Load:
 
 def create_tables(lake: Lake, namespace: str | None = None) -> str:
     """Declare the 14 tables with their types, defaults and comments; return their namespace."""
-    namespace = create_namespace(lake, "warehouse", namespace)
+    namespace = lake.create_namespace("warehouse", namespace)
     for spec in STAR.values():
         columns = ", ".join(field.declaration for field in spec.fields)
         lake.spark.sql(

@@ -4,23 +4,29 @@ A table is a folder of Parquet files plus a record, `_table.json`, that is writt
 folder with a record counts as a table, so a write that stopped halfway or failed its checks is
 never read. The record also tells which run wrote the table and what its checks found.
 
+Versions take turns between the table's folder and a spare one, so the next may be computed from the
+present one, and a failure at any point leaves the table as it was.
+
 A lake expects one writer per table at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelstar.errors import MissingTableError
+from reelstar.errors import MissingTableError, StaleTableError
 from reelstar.run import Run
 from reelstar.session import prepare, scratch_path
+from reelstar.sources import metastore
 from reelstar.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -29,6 +35,9 @@ RECORD_FILE = "_table.json"
 SPARE_SUFFIX = ".spare"
 PART_PREFIX = "part="
 
+# Holds a file for each catalog namespace that shows the lake's tables.
+NAMESPACES = "_namespaces"
+
 # Looks at the rows just stored and returns its findings, or raises to keep the table unpublished.
 Inspection = Callable[[DataFrame], dict[str, Any]]
 
@@ -46,6 +55,12 @@ class TableRecord:
     revised_by: str | None = None
     findings: dict[str, Any] = field(default_factory=dict)
     schema: dict[str, Any] = field(default_factory=dict)
+    # Every overwrite is a new build, which may number the keys anew; a revision keeps them.
+    build: str = ""
+    # The builds of the tables whose keys this one holds.
+    built_on: dict[str, str] = field(default_factory=dict)
+    # Whether the rows make sense by themselves, so that SQL may be shown them.
+    listed: bool = True
 
     @property
     def loaded_by(self) -> Run:
@@ -67,6 +82,7 @@ class Lake:
         self.root = self.files.absolute(root) if root else scratch_path(spark, "lake")
         self.run = run or Run.now()
         self.attempt = attempt
+        self._identity = hashlib.sha256(self.root.encode()).hexdigest()[:12]
 
     def path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
@@ -77,11 +93,22 @@ class Lake:
         return max(found, key=lambda record: record.version, default=None)
 
     def require(self, table: str) -> TableRecord:
+        """The record of a table that is complete and whose foreign keys still hold."""
         record = self.record(table)
         if record is None:
             raise MissingTableError(f"{self.root} holds no complete table {table}")
+        if rebuilt := self._rebuilt_since(record):
+            raise StaleTableError(
+                f"{table} in {self.root} holds keys of an earlier {' and '.join(rebuilt)}; "
+                "resume the refresh or build the table again"
+            )
         return record
 
+    def holds(self, table: str) -> bool:
+        """Whether the table can be read."""
+        record = self.record(table)
+        return record is not None and not self._rebuilt_since(record)
+
     def read(self, table: str) -> DataFrame:
         return self.load([self.require(table)])
 
@@ -92,37 +119,42 @@ class Lake:
         return reader.parquet(*(self.path(record.folder) for record in records))
 
     def overwrite(
-        self, table: str, rows: DataFrame, inspect: Inspection | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        inspect: Inspection | None = None,
+        built_on: Mapping[str, str] | None = None,
     ) -> TableRecord:
-        """Store `rows` in the table's own folder, in place of whatever it held."""
-        latest = self.record(table)
-        version = latest.version + 1 if latest else 1
-        return self._write(self._new_record(table, version), rows, inspect)
+        """Store `rows` as a new build of the table, which holds keys of the builds `built_on`."""
+        record = self._new_record(*self._next_version(table, self.record(table)))
+        return self._write(table, replace(record, built_on=dict(built_on or {})), rows, inspect)
 
     def revise(self, table: str, rows: DataFrame, inspect: Inspection | None = None) -> TableRecord:
-        """Store the next version of a table while the present one stays readable.
-
-        Versions take turns between the table's folder and a spare one. `rows` may therefore be
-        computed from the table itself, and a failure at any point leaves the table as it was.
-        """
+        """Store the next version of a table, in which every key still means what it meant."""
         latest = self.require(table)
-        folder = table + SPARE_SUFFIX if latest.folder == table else table
-        revision = replace(latest, folder=folder, version=latest.version + 1)
-        return self._write(replace(revision, revised_by=self.run.id), rows, inspect)
+        folder, version = self._next_version(table, latest)
+        revision = replace(latest, folder=folder, version=version, revised_by=self.run.id)
+        return self._write(table, revision, rows, inspect)
 
     def append(
-        self, table: str, part: str, rows: DataFrame, inspect: Inspection | None = None
+        self,
+        table: str,
+        part: str,
+        rows: DataFrame,
+        inspect: Inspection | None = None,
+        listed: bool = True,
     ) -> TableRecord:
         """Add `rows` to a growing table under the name `part`, unless that part is complete.
 
         Naming parts after the run or batch that makes them lets a retry add nothing twice.
         """
-        folder = f"{table}/{PART_PREFIX}{part}"
-        return self._record_in(folder) or self._write(self._new_record(folder), rows, inspect)
+        record = replace(self._new_record(f"{table}/{PART_PREFIX}{part}"), listed=listed)
+        return self._record_in(record.folder) or self._write(table, record, rows, inspect)
 
     def part_names(self, table: str) -> list[str]:
         """The sorted names of the parts that were begun for a growing table."""
-        return [name.removeprefix(PART_PREFIX) for name in self.files.children(self.path(table))]
+        names = self.files.children(self.path(table))
+        return [name.removeprefix(PART_PREFIX) for name in names if name.startswith(PART_PREFIX)]
 
     def part(self, table: str, part: str) -> TableRecord | None:
         """The record of a part, if it is complete."""
@@ -138,6 +170,48 @@ class Lake:
         parts = self.parts(table)
         return self.load(parts.values()) if parts else like.limit(0)
 
+    def create_namespace(self, purpose: str, name: str | None = None) -> str:
+        """Create a catalog namespace in the lake. Its default name is one no other lake has."""
+        name = name or f"{purpose}_{self._identity}"
+        metastore.create_namespace(self.spark, name, self.path(purpose))
+        return name
+
+    def register(self, namespace: str | None = None) -> str:
+        """Let SQL read all tables by name in a catalog namespace, and return that namespace.
+
+        Every table and version that is stored from now on shows there as soon as it is complete.
+        """
+        namespace = self.create_namespace("lake", namespace)
+        if not self.files.exists(marker := f"{self._markers()}/{namespace}"):
+            self.files.publish_text(marker, "")
+        for table in {name.removesuffix(SPARE_SUFFIX) for name in self.files.children(self.root)}:
+            parts = (self.part(table, part) for part in self.part_names(table))
+            if record := self.record(table) or next(filter(None, parts), None):
+                self._show(namespace, table, record)
+        return namespace
+
+    def _markers(self) -> str:
+        # Named after the root, so that a copy of a lake does not take over the original's names.
+        return self.path(f"{NAMESPACES}/{self._identity}")
+
+    def _show(self, namespace: str, table: str, record: TableRecord) -> None:
+        if record.listed and table.isidentifier():
+            folder = self.path(record.folder.partition(f"/{PART_PREFIX}")[0])
+            schema = StructType.fromJson(record.schema)
+            metastore.point_table(self.spark, f"{namespace}.{table}", folder, schema)
+
+    def _rebuilt_since(self, record: TableRecord) -> list[str]:
+        return [
+            table
+            for table, build in record.built_on.items()
+            if getattr(self.record(table), "build", None) != build
+        ]
+
+    def _next_version(self, table: str, latest: TableRecord | None) -> tuple[str, int]:
+        if latest is None:
+            return table, 1
+        return table + SPARE_SUFFIX if latest.folder == table else table, latest.version + 1
+
     def _record_in(self, folder: str) -> TableRecord | None:
         location = f"{self.path(folder)}/{RECORD_FILE}"
         if not self.files.exists(location):
@@ -145,10 +219,11 @@ class Lake:
         return TableRecord(**json.loads(self.files.read_text(location)))
 
     def _new_record(self, folder: str, version: int = 1) -> TableRecord:
-        return TableRecord(folder, version, self.run.id, self.run.user, self.attempt)
+        build = uuid.uuid4().hex
+        return TableRecord(folder, version, self.run.id, self.run.user, self.attempt, build=build)
 
     def _write(
-        self, record: TableRecord, rows: DataFrame, inspect: Inspection | None
+        self, table: str, record: TableRecord, rows: DataFrame, inspect: Inspection | None
     ) -> TableRecord:
         path = self.path(record.folder)
         rows.write.mode("overwrite").parquet(path)
@@ -156,4 +231,7 @@ class Lake:
         record = replace(record, findings=findings, schema=rows.schema.jsonValue())
         self.files.publish_text(f"{path}/{RECORD_FILE}", json.dumps(asdict(record)))
         log.info("stored %s: %s", record.folder, findings)
+        for namespace in self.files.children(self._markers()):
+            if self.spark.catalog.databaseExists(namespace):
+                self._show(namespace, table, record)
         return record

@@ -1,8 +1,7 @@
-"""Make a lake's tables known to Spark's catalog, so that SQL can read them by name."""
+"""Make Parquet folders known to Spark's catalog, so that SQL can read them by name."""
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Iterable
 
@@ -10,7 +9,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from reelstar.errors import MissingTableError
-from reelstar.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
@@ -20,25 +18,30 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def create_namespace(lake: Lake, purpose: str, name: str | None = None) -> str:
-    """Create a catalog namespace in the lake. Its default name is one that no other lake has."""
-    name = name or f"{purpose}_{hashlib.sha256(lake.root.encode()).hexdigest()[:12]}"
-    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(lake.path(purpose))}")
-    return name
-
-
-def register_tables(lake: Lake, tables: Iterable[str], namespace: str | None = None) -> str:
-    """Point catalog tables at the present folders of lake tables, and return their namespace."""
-    namespace = create_namespace(lake, "lake", namespace)
-    for table in tables:
-        record = lake.require(table)
-        name, location = f"{namespace}.{table}", sql_text(lake.path(record.folder))
-        if lake.spark.catalog.tableExists(name):
-            lake.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        else:
-            columns = StructType.fromJson(record.schema).toNullable().toDDL()
-            lake.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
-    return namespace
+def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(folder)}")
+
+
+def point_table(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
+    """Make the catalog table `name` show the Parquet files in and below `folder`."""
+    schema, location = schema.toNullable(), sql_text(folder)
+    forget_if_different(spark, name, schema)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
+        )
+
+
+def forget_if_different(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Take an external table with other columns out of the catalog. Its files stay."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        declared = [(column.name, column.dataType) for column in spark.catalog.listColumns(name)]
+        if declared != [(field.name, field.dataType.simpleString()) for field in schema]:
+            spark.sql(f"DROP TABLE {name}")
 
 
 def confirm_listed(spark: SparkSession, kind: str, namespace: str, names: Iterable[str]) -> None:

@@ -56,3 +56,27 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_overwrite_that_fails_its_check_leaves_the_table(spark):
+    lake = Lake(spark)
+    lake.overwrite("numbers", spark.range(1))
+    with pytest.raises(ZeroDivisionError):
+        lake.overwrite("numbers", spark.range(5), lambda stored: {"mean": 1 / 0})
+    assert rows_of(lake.read("numbers")) == [(0,)]
+
+
+def test_sql_sees_every_version_and_part_as_it_is_stored(spark):
+    lake = Lake(spark)
+    lake.overwrite("numbers", spark.range(1))
+    lake.append("log", "a", spark.range(2))
+    namespace = lake.register()
+    for count in (2, 3):
+        lake.revise("numbers", spark.range(count))
+        lake.append("log", str(count), spark.range(2))
+        assert spark.table(f"{namespace}.numbers").count() == count
+        assert spark.table(f"{namespace}.log").count() == 2 * count
+
+    lake.overwrite("numbers", spark.range(1).select(F.lit("new").alias("word")))
+    Lake(spark, lake.root).overwrite("later", spark.range(1))
+    assert rows_of(spark.sql(f"FROM {namespace}.numbers, {namespace}.later")) == [("new", 0)]
