@@ -30,15 +30,24 @@ def as_written(number: Column) -> Column:
     return number.cast("string").cast("double")
 
 
-def as_decimal(number: Column) -> Column:
-    """A 32-bit float as the decimal that its digits spell. Sums of these ignore row order."""
-    return number.cast("string").try_cast("decimal(18,7)")
+def summable(number: Column) -> tuple[Column, Column]:
+    """A 32-bit float as two parts that add up to it, of which at least one is 0.
+
+    The first is the decimal that its digits spell; sums of these ignore row order. The second is a
+    double, for a number too large for that.
+    """
+    decimal = number.cast("string").try_cast("decimal(18,7)")
+    return F.zeroifnull(decimal), F.when(decimal.isNull(), as_written(number)).otherwise(0.0)
+
+
+def mean_of_parts(decimals: Column, doubles: Column, count: Column) -> Column:
+    """The mean of `count` numbers, from the sums of their `summable` parts."""
+    return F.try_divide(decimals, count).cast("double") + F.try_divide(doubles, count)
 
 
 def exact_mean(number: Column) -> Column:
-    """Aggregate: the mean of 32-bit floats as a decimal, so that equal means compare equal."""
-    value = as_decimal(number)
-    return F.try_divide(F.sum(value), F.count(value))
+    """Aggregate: the mean of 32-bit floats, summed as decimals so equal means compare equal."""
+    return mean_of_parts(*map(F.sum, summable(number)), F.count(number))
 
 
 def correlation(a: Column, b: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,16 +45,18 @@ class Field:
     refers_to: str | None = None
     nullable: bool = False
 
+    @property
+    def sized_kind(self) -> str:
+        if self.size is None:
+            return self.kind
+        return f"varchar({self.size})" if self.kind == "string" else f"decimal({self.size},0)"
+
     @property
     def declaration(self) -> str:
         """The column as `CREATE TABLE` takes it."""
-        if self.size is None:
-            kind = self.kind
-        else:
-            kind = f"varchar({self.size})" if self.kind == "string" else f"decimal({self.size},0)"
         required = "" if self.nullable else " NOT NULL"
         default = f" DEFAULT {self.default}" if self.default else ""
-        return f"{self.name} {kind}{required}{default}"
+        return f"{self.name} {self.sized_kind}{required}{default}"
 
     @property
     def rules(self) -> list[Rule]:
@@ -91,6 +93,15 @@ class TableSpec:
     def rules(self) -> list[Rule]:
         return [rule for field in self.fields for rule in field.rules]
 
+    @property
+    def key_fields(self) -> list[Field]:
+        return [self.fields[0], *self.foreign_keys]
+
+    def with_key_digits(self, digits: int) -> TableSpec:
+        """The same table with room for so many digits in its own and its foreign keys."""
+        resized = (replace(f, size=digits) if f in self.key_fields else f for f in self.fields)
+        return replace(self, fields=tuple(resized))
+
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The declared columns, matched by name; an absent one takes its default.

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstar.operators.sizing import hot_keys
+
 
 def clustered(df: DataFrame, columns: Sequence[str], unique: str) -> DataFrame:
     """The rows sorted into disjoint ranges of `columns`, one range per file to be written.
@@ -16,6 +18,17 @@ def clustered(df: DataFrame, columns: Sequence[str], unique: str) -> DataFrame:
     return df.orderBy(*columns, unique)
 
 
+def grouped(df: DataFrame, column: str) -> DataFrame:
+    """The rows arranged so that all with one value of `column` are written to one file, in a run.
+
+    Only a value so frequent that it would overload its task is spread over several files.
+    """
+    keys = [F.col(column)]
+    if hot := hot_keys(df, column):
+        keys.append(F.when(F.col(column).isin(hot), F.hash(F.spark_partition_id(), *df.columns)))
+    return df.repartition(*keys).sortWithinPartitions(column)
+
+
 def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per file of a stored table: its rows, its range of `columns`, and whether that
     range `overlaps` another file's by more than an end value."""

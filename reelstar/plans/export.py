@@ -23,32 +23,30 @@ log = logging.getLogger(__name__)
 # A table of more than so many rows is exported as so many files; a smaller one as a single file.
 FILE_TIERS = ((50_000_000, 10), (10_000_000, 4), (1_000_000, 2))
 
-# Each file is written by one task, so tables far beyond the tiers get as many more as they need.
-MAX_ROWS_PER_FILE = 100_000_000
-
 MIB = 1024 * 1024
 
 
 def files_for(
     rows: int,
     tiers: Sequence[tuple[int, int]] = FILE_TIERS,
-    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    max_rows_per_file: int | None = None,
 ) -> int:
     """How many files a table of so many rows gets."""
     by_tier = max((files for above, files in tiers if rows > above), default=1)
-    return max(by_tier, math.ceil(rows / max_rows_per_file))
+    return max(by_tier, math.ceil(rows / max_rows_per_file)) if max_rows_per_file else by_tier
 
 
 def export_star(
     lake: Lake,
     export_dir: str,
     tiers: Sequence[tuple[int, int]] = FILE_TIERS,
-    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    max_rows_per_file: int | None = None,
 ) -> None:
     """Overwrite one folder per star table with all its rows and columns."""
+    records = {table: lake.require(gold_table(table)) for table in STAR}
 
     def export(table: str) -> None:
-        record = lake.require(gold_table(table))
+        record = records[table]
         files = files_for(record.findings["row_count"], tiers, max_rows_per_file)
         rows = in_files(lake.load([record]), files)
         rows.write.mode("overwrite").parquet(f"{export_dir}/{table}")
@@ -98,9 +96,13 @@ def gold_export(
     data_dir: str,
     lake_dir: str | None = None,
     export_dir: str | None = None,
-    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    max_rows_per_file: int | None = None,
 ) -> DataFrame:
-    """Export the lake's star, building any table that it lacks, and list what was written."""
+    """Export the lake's star, building any table that it lacks, and list what was written.
+
+    A table gets at most ten files, each written by one task. For tables of billions of rows, give
+    `max_rows_per_file` to get as many more files and writers as that takes.
+    """
     lake = build_star(spark, data_dir, lake_dir, keep_stored=True)
     export_dir = export_dir or lake.path("export")
     export_star(lake, export_dir, max_rows_per_file=max_rows_per_file)

@@ -27,6 +27,7 @@ from reelstar.functions.cleansing import (
 )
 from reelstar.functions.measures import as_written
 from reelstar.operators.frames import literal_rows, measure
+from reelstar.operators.layout import grouped
 from reelstar.run import for_each
 from reelstar.sources.lake import Lake, TableRecord
 from reelstar.sources.tables import SOURCES, read_table
@@ -221,8 +222,7 @@ def store(lake: Lake, bronze: DataFrame, source: str, intake: Intake) -> TableRe
         F.lit(lake.run.user).alias("loaded_by"),
     )
     if cleaning.stored_by:
-        # Unlike a repartition, a rebalance splits a value that is too large for one file.
-        rows = rows.hint("rebalance", cleaning.stored_by).sortWithinPartitions(cleaning.stored_by)
+        rows = grouped(rows, cleaning.stored_by)
 
     def reconcile(stored: DataFrame) -> dict:
         findings = measure(stored, **cleaning.spot_checks())

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reelstar.errors import DataQualityError
 from reelstar.functions.measures import total
-from reelstar.operators.constraints import broken_rules, conform
+from reelstar.operators.constraints import NOT_NULL, TableSpec, broken_rules, conform
 from reelstar.operators.frames import measure, named, stack
 from reelstar.operators.integrity import check_integrity
 from reelstar.operators.layout import clustered, file_ranges
 from reelstar.plans.export import export_star
 from reelstar.plans.gold import build_star, gold_table
-from reelstar.plans.model import STAR
+from reelstar.plans.model import AUDIT_FIELDS, DIGITS, STAR
 from reelstar.run import for_each
 from reelstar.sources.lake import Lake
-from reelstar.sources.metastore import confirm_listed, sql_text
+from reelstar.sources.metastore import confirm_listed, forget_if_different, sql_text
+
+log = logging.getLogger(__name__)
+
+# The lake table that holds the control totals of the latest load.
+LOAD_TOTALS = "warehouse_load_totals"
 
 CLUSTERED_TABLES = [name for name, spec in STAR.items() if spec.cluster_by]
 
@@ -30,10 +38,12 @@ class Load:
     refused_rows: int
 
 
-def create_tables(lake: Lake, namespace: str | None = None) -> str:
+def create_tables(lake: Lake, namespace: str | None = None, key_digits: int = DIGITS) -> str:
     """Declare the 14 tables with their types, defaults and comments; return their namespace."""
     namespace = lake.create_namespace("warehouse", namespace)
-    for spec in STAR.values():
+    for spec in (table.with_key_digits(key_digits) for table in STAR.values()):
+        kinds = ", ".join(f"{field.name} {field.sized_kind}" for field in spec.fields)
+        forget_if_different(lake.spark, f"{namespace}.{spec.name}", StructType.fromDDL(kinds))
         columns = ", ".join(field.declaration for field in spec.fields)
         lake.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {namespace}.{spec.name} ({columns}) USING parquet "
@@ -48,9 +58,23 @@ def refused_table(table: str) -> str:
     return f"warehouse_refused/{table}"
 
 
-def load_table(lake: Lake, namespace: str, table: str, exported: DataFrame) -> Load:
+def require_room(exported: DataFrame, spec: TableSpec) -> None:
+    """Raise if a key or an audit value is too wide. Those are the load's doing, not a row's."""
+    own = [rule for field in (*spec.key_fields, *AUDIT_FIELDS) for rule in field.rules]
+    limits = {rule.column: F.count_if(rule.broken) for rule in own if rule.name != NOT_NULL}
+    counts = measure(conform(exported, spec), **limits)
+    if too_wide := [column for column in limits if counts[column]]:
+        raise DataQualityError(
+            f"{spec.name} has no room for its {', '.join(too_wide)}; "
+            "load with more key_digits, or build the star under a shorter user name"
+        )
+
+
+def load_table(
+    lake: Lake, namespace: str, table: str, exported: DataFrame, key_digits: int = DIGITS
+) -> Load:
     """Replace a warehouse table's rows. Rows that break a rule are set aside, never cut to fit."""
-    spec = STAR[table]
+    spec = STAR[table].with_key_digits(key_digits)
     checked = conform(exported, spec).withColumn("broken_rules", broken_rules(spec.rules))
     refused = F.col("broken_rules") != ""
 
@@ -67,13 +91,39 @@ def load_table(lake: Lake, namespace: str, table: str, exported: DataFrame) -> L
     return load
 
 
-def load_export(lake: Lake, namespace: str, export_dir: str) -> dict[str, Load]:
-    """Load every table of an export. Loading it again gives the same rows."""
+def load_export(
+    lake: Lake, export_dir: str, namespace: str | None = None, key_digits: int = DIGITS
+) -> None:
+    """Load every table of an export and store the control totals; or, without room, load none.
+
+    Loading it again gives the same rows.
+    """
+    spark = lake.spark
 
-    def load(table: str) -> Load:
-        return load_table(lake, namespace, table, lake.spark.read.parquet(f"{export_dir}/{table}"))
+    def open_folder(table: str) -> DataFrame:
+        rows = spark.read.parquet(f"{export_dir}/{table}")
+        require_room(rows, STAR[table].with_key_digits(key_digits))
+        return rows
 
-    return for_each(lake.spark, STAR, load)
+    exported = for_each(spark, STAR, open_folder)
+    namespace = create_tables(lake, namespace, key_digits)
+
+    def load(table: str) -> DataFrame:
+        counts = load_table(lake, namespace, table, exported[table], key_digits)
+        figures = {
+            "table_name": table,
+            "exported_rows": F.lit(counts.exported_rows).cast("bigint"),
+            "refused_rows": F.lit(counts.refused_rows).cast("bigint"),
+            "loaded_rows": F.count("*"),
+            "key_sum": total(F.col(STAR[table].key).cast("decimal(38,0)")),
+        }
+        return spark.table(f"{namespace}.{table}").agg(*named(figures))
+
+    def inspect(stored: DataFrame) -> dict:
+        overflows = F.count_if(F.col("key_sum").try_cast("bigint").isNull())
+        return measure(stored, overflows=overflows) | {"key_digits": key_digits}
+
+    lake.overwrite(LOAD_TOTALS, stack(for_each(spark, STAR, load).values()), inspect)
 
 
 def validate(spark: SparkSession, namespace: str, expected_rows: dict[str, int]) -> DataFrame:
@@ -82,40 +132,46 @@ def validate(spark: SparkSession, namespace: str, expected_rows: dict[str, int])
     return check_integrity(tables, STAR, expected_rows)
 
 
-def _export_and_load(
-    spark: SparkSession, data_dir: str, lake_dir: str | None, namespace: str | None
-) -> tuple[str, dict[str, Load]]:
-    lake = build_star(spark, data_dir, lake_dir, keep_stored=True)
-    export_star(lake, lake.path("export"))
-    namespace = create_tables(lake, namespace)
-    return namespace, load_export(lake, namespace, lake.path("export"))
+def control_totals(lake: Lake) -> DataFrame:
+    """The totals of the latest load. If a `key_sum` exceeds 64 bits, the sums stay decimals."""
+    record = lake.require(LOAD_TOTALS)
+    if record.findings["overflows"]:
+        log.warning("%d key sums exceed 64 bits", record.findings["overflows"])
+        return lake.load([record])
+    return lake.load([record]).withColumn("key_sum", F.col("key_sum").cast("bigint"))
 
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    namespace: str | None = None,
+    key_digits: int = DIGITS,
+    max_rows_per_file: int | None = None,
 ) -> DataFrame:
-    """Export the star, load it into the typed tables, and give each table's control totals."""
-    namespace, loads = _export_and_load(spark, data_dir, lake_dir, namespace)
+    """Export the star, load it into the typed tables, and give each table's control totals.
 
-    def control_totals(table: str) -> DataFrame:
-        figures = {
-            "table_name": table,
-            "exported_rows": F.lit(loads[table].exported_rows).cast("bigint"),
-            "refused_rows": F.lit(loads[table].refused_rows).cast("bigint"),
-            "loaded_rows": F.count("*"),
-            "key_sum": total(F.col(STAR[table].key)).try_cast("bigint"),
-        }
-        return spark.table(f"{namespace}.{table}").agg(*named(figures))
-
-    return stack(map(control_totals, STAR))
+    The job stops before it loads anything if a key has more than `key_digits`.
+    """
+    lake = build_star(spark, data_dir, lake_dir, keep_stored=True)
+    export_star(lake, lake.path("export"), max_rows_per_file=max_rows_per_file)
+    load_export(lake, lake.path("export"), namespace, key_digits)
+    return control_totals(lake)
 
 
 def warehouse_validation(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Export and load the star, then run all 57 checks. Refused rows show up as failures."""
-    namespace, loads = _export_and_load(spark, data_dir, lake_dir, namespace)
-    return validate(spark, namespace, {table: load.exported_rows for table, load in loads.items()})
+    """Run all 57 checks on the lake's latest load, loading first only if it has had none.
+
+    Refused rows show up as failures.
+    """
+    lake = build_star(spark, data_dir, lake_dir, tables=())
+    if not lake.holds(LOAD_TOTALS):
+        warehouse_load(spark, data_dir, lake.root, namespace)
+    namespace = create_tables(lake, namespace, lake.require(LOAD_TOTALS).findings["key_digits"])
+    exported = lake.read(LOAD_TOTALS).select("table_name", "exported_rows")
+    return validate(spark, namespace, dict(exported.collect()))
 
 
 def cluster_table(lake: Lake, table: str) -> None:

@@ -92,8 +92,7 @@ def top_directors_by_genre(
         )
         .where(F.col("rated_titles") >= min_titles)
     )
-    leaders = _leaders(catalogue, scores, "genre_name", ["mean_rating", "rated_titles"], k)
-    return leaders.withColumn("mean_rating", F.col("mean_rating").cast("double"))
+    return _leaders(catalogue, scores, "genre_name", ["mean_rating", "rated_titles"], k)
 
 
 def director_actor_pairs(spark: SparkSession, location: str, min_titles: int = 3) -> DataFrame:

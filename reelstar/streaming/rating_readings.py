@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.functions.measures import as_decimal
+from reelstar.functions.measures import mean_of_parts, summable
 from reelstar.functions.times import moment
 from reelstar.operators.frames import literal_rows, measure
 from reelstar.operators.joins import lookup
@@ -30,7 +30,7 @@ COUNTED_READINGS = "counted_readings"
 DAY_AND_GENRE = ["reading_date", "genre_name"]
 DAILY_SCHEMA = (
     "reading_date date, genre_name string, readings bigint, rating_sum decimal(28,7), "
-    "most_votes int"
+    "huge_rating_sum double, most_votes int"
 )
 
 
@@ -69,16 +69,19 @@ def follow_daily_ratings(lake: Lake, genres: DataFrame, readings: DataFrame) ->
     table.seed(literal_rows(lake.spark, [], DAILY_SCHEMA))
 
     def apply(batch: DataFrame, number: int) -> None:
+        rating, huge_rating = summable(F.col("average_rating"))
         fresh = lookup(_first_seen(lake, usable_readings(batch), number), genres, "tconst").select(
             F.to_date("recorded_at").alias("reading_date"),
             "genre_name",
             F.lit(1).alias("readings"),
-            as_decimal(F.col("average_rating")).alias("rating_sum"),
+            rating.alias("rating_sum"),
+            huge_rating.alias("huge_rating_sum"),
             F.col("num_votes").alias("most_votes"),
         )
         totals = [
             F.sum("readings").alias("readings"),
             F.sum("rating_sum").alias("rating_sum"),
+            F.sum("huge_rating_sum").alias("huge_rating_sum"),
             F.max("most_votes").alias("most_votes"),
         ]
         table.accumulate(number, fresh.groupBy(DAY_AND_GENRE).agg(*totals), *totals)
@@ -120,5 +123,6 @@ def stream_genre_daily_ratings(
     links = SnapshotCatalogue(spark, data_dir).candidates("bridge_title_genre")
     genres = links.select("tconst", "genre_name").distinct()
     follow_daily_ratings(lake, genres, _readings(spark, data_dir))
-    mean = (F.col("rating_sum") / F.col("readings")).cast("double").alias("mean_rating")
+    sums = map(F.col, ("rating_sum", "huge_rating_sum", "readings"))
+    mean = mean_of_parts(*sums).alias("mean_rating")
     return daily_ratings_table(lake).read().select(*DAY_AND_GENRE, "readings", mean, "most_votes")

@@ -1,13 +1,14 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelstar.errors import DataQualityError, MissingTableError, RefreshStopped
 from reelstar.plans import checks, gold, silver
 from reelstar.plans.refresh import full_refresh, refresh, resume_refresh
 from reelstar.run import FIRST_LOAD, Run
 from reelstar.sources.lake import Lake
-from reelstar.sources.tables import read_table
+from reelstar.sources.tables import SOURCES, read_table
 from tests.odd_rows import ODD_ROWS
 from tests.support import AS_IF_LARGE, assert_rows, rows_of, settings, write_delivery, write_tables
 
@@ -81,6 +82,21 @@ def test_the_credits_of_a_title_share_a_file(spark, data_dir):
     assert len(places) == len({tconst for tconst, _ in places})
 
 
+def test_large_input_splits_no_title_but_a_hot_one(spark, tmp_path):
+    title = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 1000).cast("string"))
+    values = [title, *[F.col("id").cast("string")] * 5]
+    credits = spark.range(30_000, numPartitions=8).select(values)
+    credits = credits.toDF(*SOURCES["title_principals"].columns)
+    credits.write.parquet(str(tmp_path / "title_principals.parquet"))
+    lake, adaptive = Lake(spark), "spark.sql.adaptive."
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with settings(spark, {adaptive + name: "4k" for name in sizes}):
+        silver.silver_title_principals(spark, str(tmp_path), lake.root)
+    stored = lake.read("silver_title_principals").select("tconst", "_metadata.file_path")
+    spread = stored.distinct().groupBy("tconst").count().where("count > 1")
+    assert rows_of(spread) == [("hot", 8)]
+
+
 def test_silver_stops_when_rows_are_unaccounted_for(spark, data_dir):
     lake, crew = Lake(spark), read_table(spark, data_dir, "title_crew")
     with pytest.raises(DataQualityError, match="rejected"):

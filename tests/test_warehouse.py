@@ -4,6 +4,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from reelstar.errors import DataQualityError
 from reelstar.functions.times import OPEN_END, moment
 from reelstar.operators.constraints import Field, TableSpec
 from reelstar.operators.integrity import check_integrity
@@ -21,7 +22,8 @@ def test_file_tiers(rows, files):
     assert export.files_for(rows) == files
 
 
-def test_a_row_limit_adds_files_beyond_the_tiers():
+def test_only_a_row_limit_adds_files_beyond_the_tiers():
+    assert export.files_for(10**12 + 1) == 10
     assert export.files_for(10**12 + 1, max_rows_per_file=10**7) == 100_001
 
 
@@ -69,6 +71,32 @@ def test_a_load_matches_by_name_fills_defaults_and_sets_misfits_aside(spark):
     assert lake.read(warehouse.refused_table("dim_name")).isEmpty()
 
 
+def test_wide_keys_stop_the_load_until_they_get_room(spark, own_lake, tmp_path):
+    folder, huge = str(tmp_path / "export"), 9 * 10**18
+    roles = own_lake.read("gold_dim_crew")
+    own_lake.revise("gold_dim_crew", roles.withColumn("crew_key", F.col("crew_key") + huge))
+    export.export_star(own_lake, folder)
+    namespace = warehouse.create_tables(own_lake)
+
+    with pytest.raises(DataQualityError, match="dim_crew has no room for its crew_key"):
+        warehouse.load_export(own_lake, folder)
+    assert not list((tmp_path / "lake").glob("warehouse/*/*.parquet"))
+
+    warehouse.load_export(own_lake, folder, key_digits=19)
+    assert ("dim_crew", 2, 0, 2, 2 * huge + 3) in rows_of(warehouse.control_totals(own_lake))
+
+    # The validation reads the tables as they are, without loading them again.
+    spark.sql(f"INSERT INTO {namespace}.dim_crew (crew_key, crew_role) VALUES ({huge + 1}, 'twin')")
+    checks = rows_of(warehouse.warehouse_validation(spark, own_lake.root))
+    assert ("duplicate_pks", "dim_crew", "", 1, 0, "FAIL") in checks
+
+
+def test_an_overlong_user_name_refuses_no_row_but_stops_the_load(built_lake):
+    roles = built_lake.read("gold_dim_crew").withColumn("loaded_by", F.lit("x" * 201))
+    with pytest.raises(DataQualityError, match="loaded_by"):
+        warehouse.require_room(roles, STAR["dim_crew"])
+
+
 def test_every_kind_of_check_fails_on_damaged_tables(spark):
     key, foreign_key = Field("id", "int"), Field("of", "int", refers_to="parent")
     specs = {
