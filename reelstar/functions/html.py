@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html import unescape
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,19 +46,16 @@ def collapse_spaces(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)\s+", " ")
 
 
-def decode_entities(text: Column) -> Column:
-    """Decode numeric entities, the named ones of HTML 4 and `&apos;`.
+def decode_entities(texts: Column) -> Column:
+    """An array of texts with their entities decoded by the rules of HTML 5, which Spark lacks."""
 
-    The decoder is that of Apache Commons Text, which ships with Spark.
-    """
-    return F.java_method(
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        F.replace(text, F.lit("&apos;"), F.lit("'")),
-    )
+    def decode(arrays):
+        return arrays.map(lambda pieces: [unescape(piece) for piece in pieces], na_action="ignore")
+
+    return F.pandas_udf(decode, "array<string>")(texts)
 
 
 def text_of(markup: Column, separator: str) -> Column:
     """The non-empty pieces of text between tags, decoded, stripped and joined."""
-    pieces = F.transform(F.split(markup, _TAG), lambda piece: strip(decode_entities(piece)))
+    pieces = F.transform(decode_entities(F.split(markup, _TAG)), strip)
     return F.array_join(F.array_remove(pieces, ""), separator)

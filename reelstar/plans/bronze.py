@@ -15,7 +15,7 @@ from reelstar.operators.frames import literal_rows, measure, stack, with_total
 from reelstar.run import Run, for_each
 from reelstar.sources import delimited, refresh_lines
 from reelstar.sources.lake import Lake, TableRecord
-from reelstar.sources.tables import CODE_LISTS, SOURCES, read_table
+from reelstar.sources.tables import CODE_LISTS, SOURCES, Source, read_table
 
 log = logging.getLogger(__name__)
 
@@ -33,18 +33,27 @@ def bronze_table(source: str) -> str:
     return source if source in CODE_LISTS else f"bronze_{source}"
 
 
+def misfit_table(source: str) -> str:
+    """The lines of a tab-separated snapshot file that have too few or too many fields."""
+    return f"{bronze_table(source)}_misfits"
+
+
 def land(
     lake: Lake, input_dir: str, name: str, file_format: str, count_cells: bool = False
 ) -> TableRecord:
     """Overwrite one Bronze table from its delivery, and compare rows read with rows stored.
 
-    The rows read are counted during the write, so a text file is parsed once. A mismatch is
-    reported but does not stop the load. `count_cells` adds control totals over the stored text.
+    Rows are counted as they are read, ahead of any filter. Tab-separated lines of the wrong width
+    go whole into the source's table of misfits, and so show as a mismatch. That is reported but
+    does not stop the load. `count_cells` adds control totals over the stored text.
     """
-    rows, file_name = _read_delivery(lake, input_dir, name, file_format)
-    columns = rows.columns
+    source = (SOURCES | CODE_LISTS)[name]
+    tab_separated = file_format == "tsv" and name in SOURCES
+    delivered, file_name = _read_delivery(lake, input_dir, source, file_format, tab_separated)
     reading = Observation()
-    rows = rows.observe(reading, F.count("*").alias("source_rows"))
+    rows = delivered.observe(reading, F.count("*").alias("source_rows"))
+    if tab_separated:
+        rows = delimited.parse_tsv(rows, source)
     if name in SOURCES:
         rows = rows.withColumns(
             {
@@ -55,26 +64,29 @@ def land(
         )
 
     def reconcile(stored: DataFrame) -> dict:
-        findings = reading.get | measure(stored, **(_cell_totals(columns) if count_cells else {}))
-        if findings["source_rows"] != findings["row_count"]:
-            log.warning("%s does not match %s: %s", bronze_table(name), file_name, findings)
-        return findings
+        totals = _cell_totals(list(source.columns)) if count_cells else {}
+        return reading.get | measure(stored, **totals)
 
-    return lake.overwrite(bronze_table(name), rows, reconcile)
+    record = lake.overwrite(bronze_table(name), rows, reconcile)
+    mismatch = record.findings["source_rows"] != record.findings["row_count"]
+    if mismatch:
+        log.warning("%s does not match %s: %s", bronze_table(name), file_name, record.findings)
+    if tab_separated and (mismatch or lake.record(misfit_table(name))):
+        misfits = delivered.where(~delimited.has_all_fields(source))
+        lake.overwrite(misfit_table(name), misfits, measure)
+    return record
 
 
 def _read_delivery(
-    lake: Lake, input_dir: str, name: str, file_format: str
+    lake: Lake, input_dir: str, source: Source, file_format: str, tab_separated: bool
 ) -> tuple[DataFrame, str]:
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
     if file_format == "parquet":
-        return read_table(lake.spark, input_dir, name), f"{name}.parquet"
-    source = (SOURCES | CODE_LISTS)[name]
-    tab_separated = file_format == "tsv" and name in SOURCES
+        return read_table(lake.spark, input_dir, source.name), f"{source.name}.parquet"
     file_name = source.file_name("tsv" if tab_separated else "csv")
     path = delimited.plain_or_gzip(lake.files, f"{input_dir}/{file_name}")
-    read = delimited.read_tsv if tab_separated else delimited.read_csv
+    read = delimited.read_data_lines if tab_separated else delimited.read_csv
     return read(lake.spark, path, source), path.rpartition("/")[2]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstar.functions.cleansing import filled
@@ -36,15 +36,35 @@ def source_columns(fields: Column, source: Source) -> list[Column]:
     return [filled(F.get(fields, index)).alias(name) for index, name in enumerate(source.columns)]
 
 
-def read_tsv(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """Read a raw snapshot file, or a folder of its pieces, as text columns.
+def read_data_lines(spark: SparkSession, path: str, source: Source) -> DataFrame:
+    """Every `line_text` of a raw snapshot file, or of a folder of its pieces, but the headers.
 
-    The lines are split here because Spark's CSV reader skips a row whose fields are all blank.
-    A header is recognised by its text, in the source's spelling or in that of the warehouse.
+    A header is recognised by its text, in the source's spelling or in that of the warehouse, so a
+    piece need not have one. Any further line with that text in the same file is data.
     """
+    lines = spark.read.text(path).select(F.col("value").alias("line_text"), "_metadata.file_path")
     headers = ["\t".join(source.columns.values()), "\t".join(source.columns)]
-    lines = spark.read.text(path).where(~F.col("value").isin("", *headers))
-    fields = lines.select(tab_fields(F.col("value")).alias("fields"))
+    like_header = F.col("line_text").isin(headers)
+    shipped_first = F.col("line_text") != headers[0]
+    nth = F.row_number().over(Window.partitionBy("file_path").orderBy(shipped_first))
+    further = lines.where(like_header).withColumn("nth", nth).where(F.col("nth") > 1)
+    return lines.where(~like_header).select("line_text").union(further.select("line_text"))
+
+
+def has_all_fields(source: Source) -> Column:
+    """Whether `line_text` has exactly one field for each of the source's columns."""
+    line = F.col("line_text")
+    tabs = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t")))
+    return tabs + 1 == len(source.columns)
+
+
+def parse_tsv(lines: DataFrame, source: Source) -> DataFrame:
+    """The lines that have all fields, as text columns.
+
+    They are split here because Spark's CSV reader skips a row whose fields are all blank.
+    """
+    fitting = lines.where(has_all_fields(source))
+    fields = fitting.select(tab_fields(F.col("line_text")).alias("fields"))
     return fields.select(*source_columns(F.col("fields"), source))
 
 

@@ -35,6 +35,22 @@ def test_tab_separated_text_comes_back_unchanged(spark, tmp_path, file_name, ope
     assert record.findings == {"source_rows": len(rows), "row_count": len(rows)}
 
 
+def test_misfit_lines_are_kept_aside_and_show_as_a_mismatch(spark, data_dir, tmp_path):
+    delivery, lake = write_delivery(tmp_path, data_dir), Lake(spark)
+    header, misfits = "\t".join(CREW.columns.values()), ["", "tt2\tnm2", "tt3\tnm3\tnm3\tsurplus"]
+    lines = [header, "tt1\tnm1\t\\N", header, *misfits]
+    (tmp_path / CREW.file_name("tsv")).write_text("\n".join(lines) + "\n")
+
+    report = bronze.ingest_snapshot(spark, delivery, lake.root)
+
+    failed = {row.table_name: row for row in report.where("status = 'MISMATCH'").collect()}
+    assert failed.keys() == {"bronze_title_crew", "TOTAL"}
+    assert failed["bronze_title_crew"][1:3] == (5, 2)
+    stored = lake.read("bronze_title_crew").select(*CREW.columns)
+    assert_rows(stored, [("tt1", "nm1", None), tuple(CREW.columns.values())])
+    assert_rows(lake.read(bronze.misfit_table(CREW.name)), zip(misfits))
+
+
 def test_quoted_text_comes_back_unchanged(spark, tmp_path):
     rows, lake = awkward_rows(), Lake(spark)
     with open(tmp_path / CREW.file_name("csv"), "w", encoding="utf-8", newline="") as file:

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from reelstar.functions import cleansing, lists, measures, times
+from reelstar.functions import cleansing, html, lists, measures, times
 from tests.support import frame
 
 
@@ -66,3 +66,12 @@ def test_times_are_spelled_as_they_are_even_in_a_daylight_saving_gap(spark):
     gap = datetime(2024, 3, 10, 2, 30)
     cases = {gap: f"{gap}.000000", gap.replace(microsecond=120): f"{gap}.000120"}
     check(spark, times.microseconds_text, cases, "timestamp_ntz")
+
+
+def test_entities_are_decoded_as_a_browser_would(spark):
+    decoded = {
+        "M&amacr;ori <b>&Ccaron;esko</b> &lpar;": "Māori Česko (",
+        "&#150;&#x1F3AC;&amp;lt; &copy 2024 R&D": "–🎬&lt; © 2024 R&D",
+        None: None,
+    }
+    check(spark, partial(html.text_of, separator=" "), decoded)
