@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstar.operators.sizing import hot_keys
 
+# More values than this are spread over nearly all files, so listing them would skip nothing.
+MOST_LISTED_VALUES = 200
+
 
 def clustered(df: DataFrame, columns: Sequence[str], unique: str) -> DataFrame:
     """The rows sorted into disjoint ranges of `columns`, one range per file to be written.
@@ -29,6 +32,13 @@ def grouped(df: DataFrame, column: str) -> DataFrame:
     return df.repartition(*keys).sortWithinPartitions(column)
 
 
+def skipping_filter(rows: DataFrame, column: str) -> Column:
+    """A condition that holds for all values of `column` in `rows`, and that files can skip by."""
+    values = [value for (value,) in rows.select(column).distinct().take(MOST_LISTED_VALUES + 1)]
+    listable = len(values) <= MOST_LISTED_VALUES and None not in values
+    return F.col(column).isin(values) if listable else F.lit(True)
+
+
 def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per file of a stored table: its rows, its range of `columns`, and whether that
     range `overlaps` another file's by more than an end value."""

@@ -15,6 +15,7 @@ from reelstar.operators.frames import literal_rows, measure, stack, with_total
 from reelstar.run import Run, for_each
 from reelstar.sources import delimited, refresh_lines
 from reelstar.sources.lake import Lake, TableRecord
+from reelstar.sources.ranged_parts import Span
 from reelstar.sources.tables import CODE_LISTS, SOURCES, Source, read_table
 
 log = logging.getLogger(__name__)
@@ -148,19 +149,18 @@ def route_lines(lines: DataFrame) -> dict[str, DataFrame]:
 
 def land_lines(lake: Lake, lines: DataFrame, part: str) -> None:
     """Add to Bronze and to the quarantine, as `part`, those lines that they do not hold yet."""
-    routes = route_lines(lines)
+    routes, files = route_lines(lines), Span.of(lines, F.col("file_id"))
+    if files is None:
+        return
 
     def add_new(table: str) -> None:
-        rows, parts = routes[table], lake.parts(table)
-        if parts:
-            # Literal bounds let Parquet skip the parts that hold other files.
-            files = measure(lines, first=F.min("file_id"), last=F.max("file_id"))
-            same_files = F.col("file_id").between(files["first"], files["last"])
-            landed = lake.load(parts.values()).where(same_files)
+        rows = routes[table]
+        if parts := files.parts_in(lake, table):
+            landed = lake.load(parts).where(F.col("file_id").between(*files))
             rows = rows.join(landed, ["file_id", "line_no"], "left_anti").select(rows.columns)
             if rows.isEmpty():
                 return
-        lake.append(table, part, rows)
+        lake.append(table, files.part_name(part), rows)
 
     for_each(lake.spark, routes, add_new)
 

@@ -1,13 +1,14 @@
-"""A lake table that a stream upserts into without rewriting it for every batch."""
+"""A lake table that a stream upserts into without reading or rewriting it for every batch."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from reelstar.operators.frames import stack
+from reelstar.operators.layout import skipping_filter
 from reelstar.session import stage
 from reelstar.sources.lake import Lake, TableRecord
 from reelstar.streaming.feeds import batch_part
@@ -20,7 +21,8 @@ class KeyedTable:
     """For each key, the rows that the latest batch to mention it gave.
 
     A batch stores only the keys it changes. Once `max_changes` such parts have piled up, the next
-    batch stores the whole table instead, so reading never has many parts to combine.
+    batch folds them into one, or into the whole table if they have grown as large as that. Parts
+    are sorted by key, so looking up a few keys skips nearly all of them.
     """
 
     def __init__(self, lake: Lake, name: str, key: Sequence[str], max_changes: int = 16):
@@ -31,47 +33,67 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, unless it has been started."""
-        self._store(BASE_PART, rows, whole=True)
+        self._store(BASE_PART, rows, follows=None)
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The table as it is, or as it was when a batch began."""
-        return self._combine([self.lake.load([part]) for part in self._live_parts(before_batch)])
+        parts = self._live_parts(before_batch).values()
+        return self._combine([self.lake.load([part]) for part in parts])
+
+    def matching(self, batch: int, rows: DataFrame) -> DataFrame:
+        """What the table held, when a batch began, for the keys in some stored `rows`."""
+        wanted = skipping_filter(rows, self.key[0])
+        parts = [self.lake.load([part]).where(wanted) for part in self._live_parts(batch).values()]
+        return self._combine(parts).join(rows, self.key, "left_semi")
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Replace all rows of the keys in `rows`. Repeating a stored batch does nothing."""
         parts = self._live_parts(batch)
-        whole = len(parts) > self.max_changes
-        if whole:
-            rows = self._combine([*(self.lake.load([part]) for part in parts), rows])
-        self._store(batch_part(batch), rows, whole)
+        (whole, *changes), follows = parts.values(), max(parts)
+        if len(changes) >= self.max_changes:
+            changed = [*(self.lake.load([part]) for part in changes), rows]
+            if sum(part.findings["row_count"] for part in changes) < whole.findings["row_count"]:
+                rows, follows = self._latest(changed), min(parts)
+            else:
+                rows, follows = self._combine([self.lake.load([whole]), *changed]), None
+        self._store(batch_part(batch), rows, follows)
 
     def accumulate(self, batch: int, rows: DataFrame, *totals: Column) -> None:
         """Upsert, for each key in `rows`, the aggregates `totals` over its new and stored rows."""
         rows = stage(rows)
-        stored = self.read(before_batch=batch).join(rows, self.key, "left_semi")
+        stored = self.matching(batch, rows)
         combined = stored.unionByName(rows).groupBy(self.key).agg(*totals)
         self.upsert(batch, combined.to(stored.schema))
 
-    def _store(self, part: str, rows: DataFrame, whole: bool) -> None:
-        self.lake.append(self.name, part, rows, lambda _: {"whole": whole})
-
-    def _live_parts(self, before_batch: int | None) -> list[TableRecord]:
-        live = []
-        for name in reversed(self.lake.part_names(self.name)):
-            too_new = before_batch is not None and name >= batch_part(before_batch)
-            if not too_new and (part := self.lake.part(self.name, name)):
-                live.insert(0, part)
-                if part.findings["whole"]:
-                    break
-        return live
+    def _store(self, part: str, rows: DataFrame, follows: str | None) -> None:
+        """Store the changes since the part `follows`, or without one the whole table."""
+        ordered = rows.sortWithinPartitions(self.key) if follows else rows.orderBy(self.key)
+        written, place = Observation(), {"whole": follows is None, "follows": follows}
+        counted = ordered.observe(written, F.count("*").alias("row_count"))
+        self.lake.append(self.name, part, counted, lambda _: written.get | place, listed=False)
+
+    def _live_parts(self, before_batch: int | None) -> dict[str, TableRecord]:
+        """The last whole part and the changes since, oldest first."""
+        names = self.lake.part_names(self.name)
+        if before_batch is not None:
+            names = [name for name in names if name < batch_part(before_batch)]
+        name = next((name for name in reversed(names) if self.lake.part(self.name, name)), None)
+        live = {}
+        while name:
+            live[name] = self.lake.part(self.name, name)
+            name = live[name].findings["follows"]
+        return dict(reversed(live.items()))
 
     def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
         whole, *changes = parts
         if not changes:
             return whole
-        changed = stack(rows.withColumn("_age", F.lit(-age)) for age, rows in enumerate(changes))
-        unchanged = whole.join(changed.select(self.key), self.key, "left_anti")
-        if len(changes) > 1:
-            recency = F.rank().over(Window.partitionBy(self.key).orderBy("_age"))
-            changed = changed.withColumn("_recency", recency).where(F.col("_recency") == 1)
-        return stack(rows.select(whole.columns) for rows in (unchanged, changed))
+        unchanged = whole.join(stack(changes).select(self.key), self.key, "left_anti")
+        return stack(rows.select(whole.columns) for rows in (unchanged, self._latest(changes)))
+
+    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
+        if len(changes) == 1:
+            return changes[0]
+        aged = stack(rows.withColumn("_age", F.lit(-age)) for age, rows in enumerate(changes))
+        recency = F.rank().over(Window.partitionBy(self.key).orderBy("_age"))
+        return aged.withColumn("_age", recency).where(F.col("_age") == 1).drop("_age")

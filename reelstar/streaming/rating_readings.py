@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar.functions.measures import mean_of_parts, summable
-from reelstar.functions.times import moment
-from reelstar.operators.frames import literal_rows, measure
+from reelstar.operators.frames import literal_rows
 from reelstar.operators.joins import lookup
+from reelstar.operators.layout import skipping_filter
 from reelstar.plans import silver
 from reelstar.plans.catalogue import SnapshotCatalogue
+from reelstar.session import stage
 from reelstar.sources.lake import Lake
+from reelstar.sources.ranged_parts import Span
 from reelstar.sources.tables import table_path
 from reelstar.streaming.feeds import batch_part, drain, open_stream
 from reelstar.streaming.keyed_table import KeyedTable
@@ -71,7 +73,7 @@ def follow_daily_ratings(lake: Lake, genres: DataFrame, readings: DataFrame) ->
     def apply(batch: DataFrame, number: int) -> None:
         rating, huge_rating = summable(F.col("average_rating"))
         fresh = lookup(_first_seen(lake, usable_readings(batch), number), genres, "tconst").select(
-            F.to_date("recorded_at").alias("reading_date"),
+            "reading_date",
             "genre_name",
             F.lit(1).alias("readings"),
             rating.alias("rating_sum"),
@@ -90,14 +92,16 @@ def follow_daily_ratings(lake: Lake, genres: DataFrame, readings: DataFrame) ->
 
 
 def _first_seen(lake: Lake, readings: DataFrame, batch: int) -> DataFrame:
-    fresh = readings.select(READING).distinct()
-    if earlier := lake.parts(COUNTED_READINGS):
-        # Literal bounds let Parquet skip the earlier batches that cover other times.
-        span = measure(readings, first=F.min("recorded_at"), last=F.max("recorded_at"))
-        if span["row_count"]:
-            meanwhile = F.col("recorded_at").between(moment(span["first"]), moment(span["last"]))
-            fresh = fresh.join(lake.load(earlier.values()).where(meanwhile), READING, "left_anti")
-    return lake.load([lake.append(COUNTED_READINGS, batch_part(batch), fresh)])
+    fresh = readings.select(READING).distinct().withColumn("reading_date", F.to_date("recorded_at"))
+    days = Span.of(readings, F.unix_date(F.to_date("recorded_at")))
+    if days is None:
+        return fresh
+    if earlier := days.parts_in(lake, COUNTED_READINGS):
+        fresh = stage(fresh)
+        concerned = skipping_filter(fresh, "reading_date") & skipping_filter(fresh, "tconst")
+        fresh = fresh.join(lake.load(earlier).where(concerned), READING, "left_anti")
+    by_day = fresh.sortWithinPartitions("reading_date", "tconst")
+    return lake.load([lake.append(COUNTED_READINGS, days.part_name(batch_part(batch)), by_day)])
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:

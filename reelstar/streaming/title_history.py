@@ -12,12 +12,12 @@ from reelstar.functions.times import seconds_text
 from reelstar.operators.history import versions_of
 from reelstar.operators.keys import smallest_per_key
 from reelstar.plans.incremental import TITLE_HISTORY, first_title_observations, title_observations
+from reelstar.session import stage
 from reelstar.sources.lake import Lake
-from reelstar.sources.tables import read_table
+from reelstar.sources.tables import SOURCES, read_table
 from reelstar.streaming.feeds import arrival_windows, batch_part, drain, open_stream
-from reelstar.streaming.keyed_table import BASE_PART, KeyedTable
+from reelstar.streaming.keyed_table import KeyedTable
 
-OBSERVATIONS = "title_observations"
 INBOX = "title_history_inbox"
 
 
@@ -25,20 +25,25 @@ def history_table(lake: Lake) -> KeyedTable:
     return KeyedTable(lake, "title_history", ["tconst"])
 
 
+def observation_table(lake: Lake) -> KeyedTable:
+    return KeyedTable(lake, "title_observations", ["tconst"])
+
+
 def start_history(lake: Lake, observations: DataFrame) -> None:
     """Open a version for each title of the first load, unless the history has been started."""
-    stored = lake.load([lake.append(OBSERVATIONS, BASE_PART, observations)])
-    history_table(lake).seed(versions_of(stored, TITLE_HISTORY))
+    observation_table(lake).seed(observations)
+    first_load = observation_table(lake).read(before_batch=0)
+    history_table(lake).seed(versions_of(first_load, TITLE_HISTORY))
 
 
 def follow_titles(lake: Lake, lines: DataFrame) -> None:
     """Bring the stored history up to date with each batch of a stream of lines."""
 
     def apply(batch: DataFrame, number: int) -> None:
-        record = lake.append(OBSERVATIONS, batch_part(number), title_observations(batch))
-        arrived = lake.load([record])
-        concerned = lake.read_parts(OBSERVATIONS, arrived).join(arrived, "tconst", "left_semi")
-        observations = smallest_per_key(concerned, ["tconst", "snapshot_at"])
+        arrived = stage(title_observations(batch))
+        concerned = observation_table(lake).matching(number, arrived).unionByName(arrived)
+        observations = stage(smallest_per_key(concerned, ["tconst", "snapshot_at"]))
+        observation_table(lake).upsert(number, observations)
         history_table(lake).upsert(number, versions_of(observations, TITLE_HISTORY))
 
     drain(lake, "title_history", lines, apply)
@@ -57,11 +62,22 @@ def stream_title_history(
 ) -> DataFrame:
     """Backfill title history by replaying the archived lines in the order of their arrival.
 
-    The stream is stopped after each batch and resumes from its saved progress for the next.
+    The stream is stopped after each batch and resumes from its saved progress for the next. A later
+    call first finishes any batch that failed, and then replays only the lines not yet delivered.
     """
     lake = Lake(spark, lake_dir)
     start_history(lake, first_title_observations(spark, data_dir))
-    for window in arrival_windows(read_table(spark, data_dir, "refresh_lines"), batches):
-        window.write.mode("append").parquet(lake.path(INBOX))
-        follow_titles(lake, open_stream(spark, lake.path(INBOX), "refresh_lines"))
+
+    def follow_inbox() -> None:
+        follow_titles(lake, open_stream(spark, lake.path(f"{INBOX}/*"), "refresh_lines"))
+
+    lines = read_table(spark, data_dir, "refresh_lines")
+    lines = lines.where(lines["source_file"] == SOURCES["title_basics"].file_name())
+    if delivered := lake.parts(INBOX):
+        follow_inbox()
+        unsent = lines.join(lake.load(delivered.values()), ["file_id", "line_no"], "left_anti")
+        lines = stage(unsent)
+    for number, window in enumerate(arrival_windows(lines, batches), len(delivered)):
+        lake.append(INBOX, batch_part(number), window)
+        follow_inbox()
     return read_history(lake)

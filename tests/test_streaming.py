@@ -5,15 +5,17 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reelstar.jobs import JOBS
 from reelstar.plans.incremental import first_title_observations
 from reelstar.sources.lake import Lake
+from reelstar.sources.ranged_parts import Span
 from reelstar.sources.tables import SCHEMAS
 from reelstar.streaming import title_history
 from reelstar.streaming.feeds import open_stream
 from reelstar.streaming.keyed_table import KeyedTable
-from tests.support import arrow_table, frame, rows_of, table_rows
+from tests.support import arrow_table, assert_rows, final_plan, frame, rows_of, table_rows
 
 
 def deliveries(data_dir, table, inbox):
@@ -29,9 +31,9 @@ def deliveries(data_dir, table, inbox):
 def crash_after_first_write(monkeypatch, job):
     append = Lake.append
 
-    def append_and_crash(lake, table, part, *more):
-        record = append(lake, table, part, *more)
-        if part.startswith("batch"):
+    def append_and_crash(lake, table, part, *more, **options):
+        record = append(lake, table, part, *more, **options)
+        if part.startswith("batch") and table != title_history.INBOX:
             raise OSError("a failure made up for the test")
         return record
 
@@ -81,6 +83,45 @@ def test_late_lines_repair_title_history(spark, data_dir, definitions, tmp_path,
     definitions.check("stream_title_history", title_history.read_history(lake))
 
 
+def test_the_history_job_stores_nothing_twice(spark, data_dir, definitions, tmp_path, monkeypatch):
+    def job():
+        return title_history.stream_title_history(spark, data_dir, str(tmp_path), batches=2)
+
+    crash_after_first_write(monkeypatch, job)
+    job()
+    files = set(tmp_path.rglob("*.parquet"))
+    definitions.check("stream_title_history", job())
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+    lake, lines = Lake(spark, str(tmp_path)), table_rows(data_dir, "refresh_lines")
+    inbox = lake.load(lake.parts(title_history.INBOX).values())
+    assert_rows(inbox, [line for line in lines if line[2] == "title.basics.tsv"])
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark):
+    lake = Lake(spark)
+    table = KeyedTable(lake, "counts", ["key"], max_changes=2)
+    table.seed(spark.range(400_000).selectExpr("id AS key", "0L AS n"))
+    for batch in range(4):
+        arrived = frame(spark, [(7, 1), (batch, 1)], "key bigint, n bigint")
+        table.accumulate(batch, arrived, F.sum("n").alias("n"))
+    assert rows_of(table.read().where("n > 0")) == [(0, 1), (1, 1), (2, 1), (3, 1), (7, 4)]
+    written = [part.findings["row_count"] for part in lake.parts("counts").values()]
+    assert written == [400_000, 2, 2, 4, 2]
+    plan = final_plan(table.matching(4, arrived))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("PushedFilters: [In(key" in scan for scan in scans)
+
+
+def test_only_the_parts_of_a_batchs_range_are_opened(spark, monkeypatch):
+    lake, opened = Lake(spark), []
+    for number, span in enumerate([Span(-5, 3), Span(4, 9), Span(10, 10)]):
+        lake.append("log", span.part_name(f"batch-{number}"), spark.range(1))
+    monkeypatch.setattr(lake, "part", lambda table, name: opened.append(name))
+    Span(9, 20).parts_in(lake, "log")
+    assert opened == ["batch-1_4_9", "batch-2_10_10"]
+
+
 def test_a_keyed_table_reads_the_same_across_compactions(spark):
     lake, schema = Lake(spark), "key int, value int"
     table = KeyedTable(lake, "pairs", ["key"], max_changes=2)
