@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.joins import lookup
 from reelstar.operators.keys import key_census
 from reelstar.operators.ranking import top_k
-from reelstar.session import materialize, stage_counting
+from reelstar.operators.sizing import shuffle_partitions
+from reelstar.session import stage, stage_counting
 
 # A group is crowded if pairing all its members would give more rows than this.
 CROWDED_PAIRS = 100_000
@@ -19,25 +22,52 @@ def recurring_pairs(
 ) -> DataFrame:
     """Every meeting (group, left, right) of the pairs that share at least `min_shared` groups.
 
-    Both inputs have the columns (group, member). Meetings of rarer pairs may be returned too.
+    Both inputs have the columns (group, member). Meetings of rarer pairs may be returned too, but a
+    member of fewer groups is never paired.
 
     A crowded group is not paired out in full. Each left member sets aside its `min_shared - 1` most
     crowded groups; a pair that qualifies must also meet in one of the rest. Only the pairs found
-    there are then looked for in the groups set aside, so none is lost.
+    there are then looked for in the groups set aside, so none is lost. What is left of a crowded
+    group is paired in blocks of about `crowded_pairs`, which are spread over all tasks.
     """
-    left = materialize(left.toDF("group", "left").distinct())
-    right = materialize(right.toDF("group", "right").distinct())
-
+    left, right = _frequent(left, "left", min_shared), _frequent(right, "right", min_shared)
     sizes = key_census({"lefts": left.select("group"), "rights": right.select("group")})
-    pairs = (F.col("lefts").cast("double") * F.col("rights")).alias("pairs")
-    crowded = sizes.select(F.col("key").alias("group"), pairs).where(F.col("pairs") > crowded_pairs)
-    most_crowded = top_k(
-        lookup(left, crowded, "group"), [F.desc("pairs"), "group"], min_shared - 1, by=["left"]
-    )
-    set_aside, any_set_aside = stage_counting(most_crowded.select(left.columns))
-    if not any_set_aside:
+    pairs = F.col("lefts").cast("double") * F.col("rights")
+    crowded = sizes.withColumnRenamed("key", "group").where(pairs > crowded_pairs)
+    crowded, any_crowded = stage_counting(crowded)
+    if not any_crowded:
         return left.join(right, "group")
 
-    meetings = left.join(set_aside, left.columns, "left_anti").join(right, "group")
+    in_crowds = lookup(left, crowded, "group")
+    most_crowded = top_k(in_crowds, [pairs.desc(), "group"], min_shared - 1, by=["left"])
+    set_aside = stage(most_crowded.select(left.columns))
+    remaining = in_crowds.join(set_aside, left.columns, "left_anti")
+    in_blocks = _pair_in_blocks(remaining, lookup(right, crowded, "group"), isqrt(crowded_pairs))
+    meetings = lookup(left, crowded, "group", "left_anti").join(right, "group").union(in_blocks)
     possible = lookup(meetings.select("left", "right").distinct(), set_aside, "left")
     return meetings.unionByName(lookup(possible, right, right.columns, "left_semi"))
+
+
+def _frequent(memberships: DataFrame, member: str, fewest: int) -> DataFrame:
+    distinct = stage(memberships.toDF("group", member).distinct())
+    members = distinct.groupBy(member).count().where(F.col("count") >= fewest)
+    return stage(lookup(distinct, members, member, "left_semi").select("group", member))
+
+
+def _pair_in_blocks(left: DataFrame, right: DataFrame, block_members: int) -> DataFrame:
+    """Join two sides, which carry their groups' sizes, on a grid of blocks in each group."""
+    cell = ["group", "left_block", "right_block"]
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (F.ceil(F.col(f"{s}s") / block_members) for s in (own, other))
+        placed = rows.select(
+            "group",
+            own,
+            F.pmod(F.xxhash64(own), own_blocks).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"{other}_block"),
+        )
+        # The sides are small beside their pairs, so adaptive execution must not merge the tasks.
+        return placed.repartition(shuffle_partitions(rows), *cell)
+
+    joined = spread(left, "left", "right").join(spread(right, "right", "left"), cell)
+    return joined.select("group", "left", "right")

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,18 @@ def test_recurring_pairs_lose_nothing_to_crowded_groups(spark, min_shared):
     assert min_shared == 1 or len(found) < len(meetings) / 4
 
 
+def test_three_crowded_groups_pair_only_frequent_members_and_in_blocks(spark):
+    left = [(group, member) for group in range(3) for member in [*range(40), 100 + group]]
+    right = [(group, member) for group in range(3) for member in range(60 + 20 * (group < 2))]
+    sides = (frame(spark, side, "group int, member int") for side in (left, right))
+    found = recurring_pairs(*sides, 3, crowded_pairs=100).withColumn("task", F.spark_partition_id())
+    found = rows_of(found)
+
+    assert [row[:3] for row in found] == list(product(range(3), range(40), range(60)))
+    paired_out = Counter(task for group, _, _, task in found if group == 2)
+    assert max(paired_out.values()) < 40 * 60 / 3
+
+
 def test_profiles_of_an_empty_table_still_list_its_columns(spark):
     empty = frame(spark, [], "a string")
     assert rows_of(profiling.profile_columns(empty)) == [("a", 0, 0, None, 0, None, 0, 0, 0, False)]
