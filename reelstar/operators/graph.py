@@ -70,23 +70,21 @@ def _distinct_links(rows: DataFrame, one: str, other: str) -> tuple[DataFrame, i
 def distances_from(edges: DataFrame, start: DataFrame) -> DataFrame:
     """Each `member` with its least number of links from any `member` in `start`, or null.
 
-    A breadth-first search, with one query per level. The edges of the members reached are dropped
-    each time, so the long tail of a search works on little data.
+    A breadth-first search that stores nothing but each level's new members and their groups. The
+    neighbours of a level lie in it or next to it, so only the last two need to be ruled out.
     """
-    levels, frontier = [], start.select("member")
+    frontier = previous = start.select("member").distinct()
+    levels = []
     for distance in count():
-        marked = lookup(edges, frontier.withColumn("distance", F.lit(distance)), "member", "left")
-        marked, reached = stage_counting(marked, where=F.isnotnull("distance"))
+        levels.append(frontier.withColumn("distance", F.lit(distance)))
+        if (distance + 1) % LEVELS_PER_TABLE == 0:
+            levels[-LEVELS_PER_TABLE:] = [stage(stack(levels[-LEVELS_PER_TABLE:]))]
+        groups = stage(lookup(edges, frontier, "member", "left_semi").select("group").distinct())
+        near = lookup(edges, groups, "group", "left_semi").select("member").distinct()
+        fresh, reached = stage_counting(near.join(frontier.union(previous), "member", "left_anti"))
         if not reached:
-            return stack([*levels, marked.drop("group")]).distinct()
-
-        arrivals = marked.where(F.isnotnull("distance"))
-        levels.append(arrivals.drop("group"))
-        if len(levels) == LEVELS_PER_TABLE:
-            levels = [stage(stack(levels).distinct())]
-        edges = marked.where(F.isnull("distance")).drop("distance")
-        in_reach = lookup(edges, arrivals.select("group").distinct(), "group", "left_semi")
-        frontier = in_reach.select("member").distinct()
+            return edges.select("member").distinct().join(stack(levels), "member", "left")
+        previous, frontier = frontier, fresh
 
 
 def pagerank(

@@ -3,11 +3,15 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelstar.operators import graph
 from reelstar.reports import network
+from reelstar.session import shared_folder
 from tests.support import assert_rows, frame
 
 EDGES = "member bigint, group bigint"
@@ -83,6 +87,19 @@ def test_a_search_outlasts_the_folding_of_its_levels(spark, monkeypatch):
     assert_rows(distances, [*((member, member) for member in range(6)), (50, None)])
 
 
+def test_a_search_writes_only_what_it_reaches(spark):
+    chain = [(member, member + side) for member in range(8) for side in (0, 1)]
+    edges = frame(spark, chain + [(member, 100 + member % 7) for member in range(100, 5100)], EDGES)
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.glob("staged-*/*.parquet"))
+
+    distances = graph.distances_from(edges, spark.range(1).toDF("member"))
+
+    assert (distances.count(), distances.dropna().count()) == (5008, 8)
+    written = set(folder.glob("staged-*/*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) <= 3 * 8
+
+
 def test_pagerank_with_hubs_and_an_odd_number_of_steps(spark):
     edges = [(0, group) for group in range(30)] + [(member, member % 7) for member in range(1, 40)]
     scores = graph.pagerank(frame(spark, edges, EDGES), steps=3, damping=0.85, hub_degree=10)
