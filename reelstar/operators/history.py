@@ -19,7 +19,7 @@ from reelstar.operators.frames import stack
 from reelstar.operators.joins import lookup
 from reelstar.operators.keys import assign_keys, highest_key
 from reelstar.operators.sizing import is_broadcast
-from reelstar.session import stage
+from reelstar.session import stage, stage_counting
 
 NEW = "new"
 VERSIONED = "versioned"
@@ -103,9 +103,12 @@ def merge_history(
     New versions take the next keys in order of time and natural key, and `created_date` stays the
     date of the first version. An observation no newer than the last change of its key is ignored,
     so a snapshot can be applied twice. Only the observed keys are sorted; other rows pass through.
+    If nothing changes, `dimension` itself is returned.
     """
     changed = _changed_versions(dimension, observations, history, key)
-    changed = stage(changed.withColumns(dict(stamps)).select(dimension.columns))
+    changed, count = stage_counting(changed.withColumns(dict(stamps)).select(dimension.columns))
+    if not count:
+        return dimension
     rewritten = changed.where(F.col(key).isNotNull())
     opened = assign_keys(
         changed.where(F.col(key).isNull()).drop(key),
@@ -179,6 +182,9 @@ def upsert(
 
     Every row that agrees in `match` takes the latest observed values, unless it was modified at or
     after that time. Unmatched observations take the next keys in order of first sight and `match`.
+
+    The keys and dates of the table decide what changes. Its whole rows are then joined once, to
+    just the updates. If nothing changes, `table` itself is returned.
     """
     match = list(match)
     values = [name for name in observations.columns if name not in (*match, "snapshot_at")]
@@ -188,19 +194,23 @@ def upsert(
             F.min("snapshot_at").alias("_first_seen"), F.max(observed).alias("_latest")
         )
     )
-    incoming = {name: F.col(f"_latest.{name}") for name in ("modified_date", *values)} | stamps
+    stored = table.select(*match, "modified_date")
+    if is_broadcast(latest.select(match)):
+        stored = stored.join(latest, match, "left_semi")
+    oldest = F.min("modified_date").alias("_oldest")
+    ages = stored.groupBy(match).agg(oldest, F.count("*").alias("_held"))
+    is_new = F.isnull("_held")
+    effective = is_new | (F.col("_latest.modified_date") > F.col("_oldest"))
+    changes, count = stage_counting(latest.join(ages, match, "left").where(effective))
+    if not count:
+        return table
 
+    incoming = {name: F.col(f"_latest.{name}") for name in ("modified_date", *values)} | stamps
     newer = F.col("_latest.modified_date") > F.col("modified_date")
-    updated = lookup(table, latest, match, "left").withColumns(
+    updated = lookup(table, changes.where(~is_new), match, "left").withColumns(
         {name: F.when(newer, value).otherwise(F.col(name)) for name, value in incoming.items()}
     )
-    stored_keys = table.select(match)
-    if is_broadcast(latest.select(match)):
-        stored_keys = stored_keys.join(latest, match, "left_semi")
     inserted = assign_keys(
-        latest.join(stored_keys.distinct(), match, "left_anti"),
-        ["_first_seen", *match],
-        key,
-        after=highest_key(table, key),
+        changes.where(is_new), ["_first_seen", *match], key, after=highest_key(table, key)
     ).withColumns(incoming)
     return updated.select(table.columns).unionByName(inserted.select(table.columns))

@@ -2,12 +2,14 @@
 
 Each job starts from the table in the lake, building it from the first snapshot if it is not there,
 and applies the snapshots taken after that table was loaded. It publishes the next version only
-after checking it, and can be run again without effect. A title line older than the title's last
+after checking it, and writes nothing if nothing changes. A title line older than the title's last
 recorded change is ignored here; `streaming.title_history` is the job that rewrites the past.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +20,14 @@ from reelstar.functions.times import moment, seconds_text
 from reelstar.operators import history
 from reelstar.operators.frames import measure, named
 from reelstar.operators.joins import lookup_as_of
-from reelstar.operators.keys import smallest_per_key
+from reelstar.operators.keys import assign_keys, highest_key, smallest_per_key
+from reelstar.operators.ranking import top_k
 from reelstar.plans import gold, silver
-from reelstar.plans.model import AUDIT_FIELDS
+from reelstar.plans.model import AUDIT_FIELDS, STAR
 from reelstar.plans.recipes import RECIPES, surviving_people, surviving_titles
 from reelstar.run import FIRST_LOAD, Run
 from reelstar.session import stage, stage_counting
-from reelstar.sources.lake import Lake, TableRecord
+from reelstar.sources.lake import Inspection, Lake, TableRecord
 from reelstar.sources.refresh_lines import accepted_rows
 from reelstar.sources.tables import read_table
 
@@ -58,36 +61,73 @@ def first_title_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.select("tconst", FIRST_LOAD.timestamp.alias("snapshot_at"), *titles.columns[1:])
 
 
+def _revise(
+    lake: Lake, table: str, change: Callable[[DataFrame], DataFrame], inspect: Inspection
+) -> TableRecord:
+    stored = lake.read(table)
+    changed = change(stored)
+    return lake.require(table) if changed is stored else lake.revise(table, changed, inspect)
+
+
 def merge_titles(lake: Lake, lines: DataFrame) -> TableRecord:
-    """Merge title lines into the stored dimension, keeping the history of the tracked columns."""
-    table = gold.gold_table("dim_title")
+    """Merge title lines into the stored dimension, keeping the history of the tracked columns.
+
+    If the lake links titles to genres, the titles that merges have added get their links too.
+    """
+    table, stamps = gold.gold_table("dim_title"), gold.audit_stamps(lake.run)
     observations = stage(title_observations(lines, _loaded_at(lake, table)))
-    merged = history.merge_history(
-        lake.read(table), observations, TITLE_HISTORY, "title_key", gold.audit_stamps(lake.run)
-    )
 
-    def inspect(stored: DataFrame) -> dict:
-        findings = measure(
-            history.mark_faults(stored, "tconst"),
-            faulty_versions=F.count_if("is_faulty"),
-            closed_versions=F.count_if(~F.col("is_current")),
-        )
-        if findings["faulty_versions"]:
-            raise DataQualityError(f"the merge would leave gaps or overlaps in {table}: {findings}")
-        return findings
+    def merge(stored: DataFrame) -> DataFrame:
+        return history.merge_history(stored, observations, TITLE_HISTORY, "title_key", stamps)
 
-    return lake.revise(table, merged, inspect)
+    def inspect(stored: DataFrame) -> dict:
+        touched = history.mark_faults(stored.join(observations, "tconst", "left_semi"), "tconst")
+        if faults := touched.where("is_faulty").count():
+            raise DataQualityError(f"the merge would leave {faults} gaps or overlaps in {table}")
+        return measure(stored, closed_versions=F.count_if(~F.col("is_current")))
+
+    record = _revise(lake, table, merge, inspect)
+    if lake.holds(gold.gold_table("bridge_title_genre")):
+        _link_added_titles(lake, lines)
+    return record
+
+
+def _link_added_titles(lake: Lake, lines: DataFrame) -> None:
+    """Give each title that came after the load, and has no genre yet, those of its latest line."""
+    recipe, titles = RECIPES["bridge_title_genre"], gold.gold_table("dim_title")
+    since = _loaded_at(lake, titles)
+    added = gold.first_versions(lake.read(titles)).where(F.col("created_date") > moment(since))
+    bare = added.join(lake.read(gold.gold_table("bridge_title_genre")), "title_key", "left_anti")
+    rows = _later_rows(lines, recipe.source, since).join(bare, "tconst", "left_semi")
+    newest_first = [F.desc("snapshot_at"), "genres"]
+    latest = top_k(silver.clean(rows, recipe.source), newest_first, 1, by=["tconst"])
+    links = stage(recipe.candidates(latest))
+
+    genres = lake.read(gold.gold_table("dim_genre"))
+    unlisted = links.select("genre_name").distinct().join(genres, "genre_name", "left_anti")
+    _add_rows(lake, "dim_genre", unlisted)
+    _add_rows(lake, "bridge_title_genre", gold.resolve(lake, links, recipe.lookups))
+
+
+def _add_rows(lake: Lake, table: str, rows: DataFrame) -> None:
+    if rows.isEmpty():
+        return
+    key, stored = STAR[table].key, lake.read(gold.gold_table(table))
+    numbered = assign_keys(rows, RECIPES[table].key_order, key, after=highest_key(stored, key))
+    added = numbered.withColumns(gold.audit_stamps(lake.run)).select(stored.columns)
+    lake.revise(gold.gold_table(table), stored.union(added), measure)
 
 
 def upsert_people(lake: Lake, lines: DataFrame) -> TableRecord:
     """Overwrite known people with their latest values and add the new ones."""
-    table = gold.gold_table("dim_name")
+    table, stamps = gold.gold_table("dim_name"), gold.audit_stamps(lake.run)
     rows = _later_rows(lines, "name_basics", _loaded_at(lake, table))
     observations = surviving_people(silver.clean(rows, "name_basics"), "snapshot_at")
-    people = history.upsert(
-        lake.read(table), observations, ["nconst"], "name_key", gold.audit_stamps(lake.run)
-    )
-    return lake.revise(table, people, measure)
+
+    def upsert(stored: DataFrame) -> DataFrame:
+        return history.upsert(stored, observations, ["nconst"], "name_key", stamps)
+
+    return _revise(lake, table, upsert, measure)
 
 
 def upsert_credits(lake: Lake, lines: DataFrame) -> TableRecord:
@@ -100,15 +140,15 @@ def upsert_credits(lake: Lake, lines: DataFrame) -> TableRecord:
         .where(~gold.is_orphan(recipe.lookups) & F.isnotnull("ordering"))
         .select(*CREDIT_POSITION, "snapshot_at", *CREDIT_VALUES)
     )
-    credits = history.upsert(
-        lake.read(table),
-        smallest_per_key(usable, [*CREDIT_POSITION, "snapshot_at"]),
-        CREDIT_POSITION,
-        "principal_key",
-        gold.audit_stamps(lake.run),
-    )
+    observations = smallest_per_key(usable, [*CREDIT_POSITION, "snapshot_at"])
     dropped = {"dropped_lines": accepted.count() - usable_lines}
-    return lake.revise(table, credits, lambda stored: measure(stored) | dropped)
+
+    def upsert(stored: DataFrame) -> DataFrame:
+        stamps = gold.audit_stamps(lake.run)
+        return history.upsert(stored, observations, CREDIT_POSITION, "principal_key", stamps)
+
+    record = _revise(lake, table, upsert, lambda stored: measure(stored) | dropped)
+    return replace(record, findings=record.findings | dropped)
 
 
 def _lake_with(

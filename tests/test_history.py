@@ -13,9 +13,10 @@ from reelstar.plans import incremental
 from reelstar.plans.gold import build_star
 from reelstar.plans.refresh import resume_refresh
 from reelstar.reports.credits import title_crew_listing
+from reelstar.reports.titles import title_genres
 from reelstar.run import Run
 from reelstar.sources.lake import Lake
-from reelstar.sources.tables import read_table
+from reelstar.sources.tables import SCHEMAS, read_table
 from tests.support import AS_IF_LARGE, assert_rows, frame, rows_of, settings
 
 HISTORY = history.History("id", tracked=("size",), corrected=("name",))
@@ -126,13 +127,22 @@ def lines(spark, data_dir):
     ],
 )
 def test_applying_the_latest_snapshot_again_changes_nothing(spark, own_lake, lines, merge, table):
-    merge(own_lake, lines)
+    version = merge(own_lake, lines).version
     before = rows_of(own_lake.read(table))
     latest = lines.where(F.col("snapshot_at") == lines.agg(F.max("snapshot_at")).scalar())
-    merge(Lake(spark, own_lake.root), latest)
+    assert merge(Lake(spark, own_lake.root), latest).version == version
     assert rows_of(own_lake.read(table)) == before
 
 
+def test_an_added_title_gets_its_genres_once(spark, own_lake):
+    text = "tt0\tmovie\tNew\tNew\t0\t2024\t\\N\t90\tDrama,Unheard"
+    line = frame(spark, [(1, 2, "title.basics.tsv", *DAYS[1:3], text)], SCHEMAS["refresh_lines"])
+    for _ in range(2):
+        incremental.merge_titles(own_lake, line)
+    assert_rows(title_genres(spark, own_lake.root, "tt0"), [("tt0", "New", "Drama,Unheard", 2)])
+    assert own_lake.require("gold_bridge_title_genre").version == 2
+
+
 def test_unusable_credit_lines_are_counted(own_lake, lines):
     record = incremental.upsert_credits(own_lake, lines.where("file_id = 906"))
     assert record.findings["dropped_lines"] == 2
