@@ -18,10 +18,19 @@ from pyspark.sql import functions as F
 from reelstar.errors import StaleTableError
 from reelstar.functions.cleansing import UNKNOWN
 from reelstar.operators.joins import keep_known, lookup_salted
+from reelstar.operators.sizing import is_broadcast
 from reelstar.plans.bronze import bronze_table
 from reelstar.plans.gold import cleaned_source, first_versions, gold_table, stored_source
 from reelstar.plans.model import CODE_DIMENSIONS, STAR, UNKNOWN_KEY
-from reelstar.plans.recipes import PERSON, RECIPES, SERIES, TITLE, Lookup, fallible_lookups
+from reelstar.plans.recipes import (
+    PERSON,
+    RECIPES,
+    SERIES,
+    TITLE,
+    Lookup,
+    fallible_lookups,
+    surviving_titles,
+)
 from reelstar.run import for_each
 from reelstar.session import stage
 from reelstar.sources.lake import Lake
@@ -78,6 +87,10 @@ class Catalogue(ABC):
         """One row per title, with its current values."""
         return self.gold("dim_title")
 
+    def titles_where(self, condition: Column) -> DataFrame:
+        """The titles that meet a condition on their values, which few of them are expected to."""
+        return self.titles.where(condition)
+
     @cached_property
     def people(self) -> DataFrame:
         return self.gold("dim_name")
@@ -243,6 +256,16 @@ class SnapshotCatalogue(Catalogue):
         credits = self.candidates("dim_principals")
         return lookup_salted(credits, {step.column: ids[step] for step in ids}), ids[PERSON]
 
+    def titles_where(self, condition: Column) -> DataFrame:
+        # Spark cannot filter before it knows which of a title's rows survives. But a title of which
+        # no row meets the condition need not be cleaned, sorted or shuffled at all.
+        rows = self.silver("title_basics").withColumnRenamed("start_year", "release_year")
+        possible = rows.where(condition).select("tconst")
+        if not is_broadcast(possible):
+            possible = stage(possible.distinct())
+        titles = surviving_titles(lookup_salted(rows, {"tconst": possible}, "left_semi"))
+        return titles.where(condition).withColumn("title_key", F.col("tconst"))
+
     @cached_property
     def title_ids(self) -> DataFrame:
         return self.known("dim_title").distinct().selectExpr("tconst AS title_key", "tconst")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.functions.cleansing import UNKNOWN, known_text
+from reelstar.functions.cleansing import known_text
 from reelstar.functions.lists import json_strings
 from reelstar.functions.measures import distinct_sketch, merged_sketch
 from reelstar.operators.joins import lookup, lookup_salted
@@ -30,23 +30,18 @@ def title_categories_jobs(
 ) -> DataFrame:
     """Per kind of credit on every title, or on one: its credits, people and distinct jobs."""
     catalogue = open_catalogue(spark, location, rejoins=[TITLE])
-    group = ["title_key", "category"]
-    counts = catalogue.credits.groupBy(*group).agg(
-        F.count("*").alias("credits"), F.count_distinct("name_key").alias("people")
-    )
-    jobs = (
-        catalogue.credits.where(F.col("job") != UNKNOWN)
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_set("job")).alias("jobs"))
+    kinds = catalogue.credits.groupBy("title_key", "category").agg(
+        F.count("*").alias("credits"),
+        F.count_distinct("name_key").alias("people"),
+        F.sort_array(F.collect_set(known_text("job"))).alias("jobs"),
     )
-    titles = only(catalogue.title_ids, tconst=tconst)
-    return lookup(counts.join(jobs, group, "left"), titles, "title_key").select(
+    return lookup(kinds, only(catalogue.title_ids, tconst=tconst), "title_key").select(
         "tconst",
         "category",
         "credits",
         "people",
-        F.coalesce(F.array_size("jobs"), F.lit(0)).cast("bigint").alias("job_count"),
-        F.array_join("jobs", "|").alias("jobs"),
+        F.size("jobs").cast("bigint").alias("job_count"),
+        F.when(F.size("jobs") > 0, F.array_join("jobs", "|")).alias("jobs"),
     )
 
 

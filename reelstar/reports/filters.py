@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.functions.cleansing import MISSING_NUMBER
@@ -20,8 +20,12 @@ def only(rows: DataFrame, **values: Any) -> DataFrame:
     return rows
 
 
+def is_movie() -> Column:
+    return F.col("title_type") == "movie"
+
+
 def movies(titles: DataFrame) -> DataFrame:
-    return only(titles, title_type="movie")
+    return titles.where(is_movie())
 
 
 def dated(titles: DataFrame) -> DataFrame:

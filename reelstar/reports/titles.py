@@ -51,7 +51,7 @@ def titles_by_genre(spark: SparkSession, location: str, genre: str = "Drama") ->
 
 def titles_by_year(spark: SparkSession, location: str, year: int = 2023) -> DataFrame:
     """The titles of any type that were released in a year."""
-    return only(open_catalogue(spark, location).titles, release_year=year).select(
+    return open_catalogue(spark, location).titles_where(F.col("release_year") == year).select(
         "tconst", "primary_title", "title_type", "is_adult", "release_year", "runtime_minutes"
     )
 

@@ -1,5 +1,7 @@
 """What the plans must look like for the jobs to hold up on large and skewed data."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,19 @@ def test_filters_reach_the_stored_files(spark, built_lake):
     assert "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize("name", ["top_rated_movies", "titles_by_year"])
+def test_only_possible_titles_of_a_snapshot_are_sorted(spark, data_dir, definitions, name):
+    plan = JOBS[name](spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"WindowGroupLimit.*\n(.*Project.*\n)*.*Join LeftSemi", plan)
+    with settings(spark, AS_IF_LARGE):
+        definitions.check(name, JOBS[name](spark, data_dir))
+
+
+def test_kinds_and_jobs_come_from_one_scan_of_the_credits(spark, data_dir):
+    plan = JOBS["title_categories_jobs"](spark, data_dir)._jdf.queryExecution().optimizedPlan()
+    assert len(re.findall(r"Relation \[.*category", plan.toString())) == 1
+
+
 def test_a_report_on_a_snapshot_reads_only_its_columns(spark, data_dir):
     plan = final_plan(titles.top_genres(spark, data_dir))
     assert plan.count("FileScan") == 1 and "struct<tconst:string,genres:string>" in plan
