@@ -2,9 +2,9 @@
 
 import math
 import statistics
-from collections import Counter
-from itertools import pairwise
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from reelstar.learning.genre_model import genre_prediction
@@ -12,6 +12,7 @@ from reelstar.learning.naive_bayes import classify
 from reelstar.learning.rating_model import rating_prediction
 from reelstar.learning.runtime_model import runtime_imputation
 from reelstar.learning.similar import similar_titles
+from reelstar.operators.similarity import nearest_neighbours
 from reelstar.sources.lake import Lake
 from reelstar.sources.tables import SCHEMAS
 from tests.support import Definitions, assert_rows, frame, rows_of, table_rows, write_tables
@@ -117,25 +118,54 @@ def traits_by_title(definitions):
     return traits
 
 
+def likeness(traits):
+    """The sorted titles, and the weighted Jaccard similarity of each with every other."""
+    titles, holders = sorted(traits), defaultdict(list)
+    for number, title in enumerate(titles):
+        for trait in set().union(*traits[title]):
+            holders[trait].append(number)
+    shared = np.zeros((len(titles), len(titles)))
+    for numbers in holders.values():
+        shared[np.ix_(numbers, numbers)] += math.ceil(math.log1p(len(titles) / len(numbers)) * 1000)
+    totals = shared.diagonal().copy()
+    np.fill_diagonal(shared, 0)
+    return titles, shared / np.maximum(totals[:, None] + totals - shared, 1)
+
+
 def test_similar_titles_equal_a_comparison_of_all_pairs(spark, data_dir, definitions):
-    traits = traits_by_title(definitions)
-    holders = Counter(trait for sets in traits.values() for own in sets for trait in own)
-
-    def weight(some):
-        return sum(math.ceil(math.log1p(len(traits) / holders[trait]) * 1000) for trait in some)
-
-    teams = {}
-    for title, (people, *_) in traits.items():
-        listed = sorted((p for p in people if holders[p] > 1), key=lambda p: (holders[p], p))
-        teams[title] = {(), *zip(listed), *pairwise(listed)}
-
-    def match(one, other):
-        same = [own for own, theirs in zip(traits[one][1:], traits[other][1:]) if own == theirs]
-        return other, (max(map(weight, teams[one] & teams[other])) + sum(map(weight, same))) / 1000
-
-    expected = []
-    for title in traits:
-        matches = (match(title, other) for other in sorted(traits) if other != title)
-        best = sorted(matches, key=lambda found: -found[1])[:5]
-        expected += [(title, place, *found) for place, found in enumerate(best, 1) if found[1]]
-    assert_rows(similar_titles(spark, data_dir), expected)
+    titles, scores = likeness(traits_by_title(definitions))
+    expected = [
+        (title, place, titles[other], float(row[other]))
+        for title, row in zip(titles, scores)
+        for place, other in enumerate(np.argsort(-row, kind="stable")[:5], 1)
+        if row[other]
+    ]
+    assert_rows(similar_titles(spark, data_dir, reach=len(titles)), expected)
+
+
+@pytest.mark.parametrize(("options", "least_recall"), [({}, 0.99), ({"reach": 24}, 0.9)])
+def test_a_short_reach_finds_nearly_all_the_best(spark, medium_dir, exact, options, least_recall):
+    titles, scores = likeness(traits_by_title(exact))
+    best, number = np.sort(scores)[:, -5:], {title: at for at, title in enumerate(titles)}
+    found = [
+        (number[title], number[other], score)
+        for title, _, other, score in similar_titles(spark, medium_dir, **options).collect()
+    ]
+    assert len(found) == np.count_nonzero(best)
+    assert all(score == scores[title, other] for title, other, score in found)
+    recall = statistics.fmean(score >= best[title, 0] for title, _, score in found)
+    assert recall >= least_recall
+
+
+def test_partial_overlap_counts_and_a_crowd_of_twins_is_searched_once(spark):
+    sets = {"a": "pqr", "b": "pqs", "c": "ptu", "alone": "z"}
+    sets |= {f"twin{number:04}": "xy" for number in range(3000)}
+    rows = [(item, trait) for item, traits in sets.items() for trait in traits]
+    found = nearest_neighbours(frame(spark, rows, "item string, trait string"), len(sets), k=2)
+    neighbours = defaultdict(list)
+    for item, _, other in rows_of(found.select("item", "place", "neighbour")):
+        neighbours[item].append(other)
+    assert neighbours.keys() == sets.keys() - {"alone"}
+    assert neighbours["a"] == ["b", "c"]
+    assert neighbours["twin0001"] == ["twin0000", "twin0002"]
+    assert neighbours["twin2999"] == ["twin0000", "twin0001"]
