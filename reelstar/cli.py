@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from reelstar.jobs import JOBS
@@ -37,18 +37,24 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("reelstar", description=__doc__)
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS, program: str = "reelstar"
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         _add_job(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "reelstar",
+) -> None:
+    options = vars(build_parser(jobs, program).parse_args(argv))
+    job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     run_time, user = options.pop("run_time", None), options.pop("user", None)
     if run_time or user:
         options["run"] = Run(run_time or Run.now().at, user or DEFAULT_USER)
