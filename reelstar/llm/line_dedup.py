@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from reelstar.llm.batches import utf8
 from reelstar.llm.bloom import BloomFilter
 from reelstar.llm.corpus import (
     ROW_BYTES,
@@ -21,10 +22,10 @@ from reelstar.llm.corpus import (
 )
 from reelstar.llm.minhash import LineSimilarity
 from reelstar.llm.shared_keys import shared_keys
-from reelstar.llm.tasks import Batches, map_batches, utf8
 from reelstar.llm.union_find import LINKS, components, link_batch, spanning_links
 from reelstar.llm.words import WHITESPACE
 from reelstar.operators.joins import lookup
+from reelstar.operators.tasks import Batches, map_batches
 from reelstar.session import stage, stage_counting
 
 TILE_LINES = 512

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.llm.arrays import GOLDEN, bounds_of, opens_run
+from reelstar.llm.batches import map_texts
 from reelstar.llm.corpus import ROW_BYTES, document_texts, sized
 from reelstar.llm.ordinal_regression import Features, OrdinalModel, fit_ordinal
-from reelstar.llm.tasks import map_texts
 from reelstar.llm.words import Words, hash_strings
 
 FEATURE_BITS = 20

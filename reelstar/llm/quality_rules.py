@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.llm.arrays import bounds_of, covered, row_ids
+from reelstar.llm.batches import map_texts, text_batches, utf8
 from reelstar.llm.corpus import document_texts
-from reelstar.llm.tasks import Batches, map_batches, map_texts, text_batches, utf8
 from reelstar.llm.words import WHITESPACE, Words
+from reelstar.operators.tasks import Batches, map_batches
 
 # A text fails with fewer words than this, or with more of them in repeated windows.
 FEWEST_WORDS = 10

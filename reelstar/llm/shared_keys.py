@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelstar.llm.arrays import binary_rows, opens_run
-from reelstar.llm.tasks import Batches, map_batches, map_groups, text_batches, utf8
+from reelstar.llm.batches import text_batches, utf8
+from reelstar.operators.tasks import Batches, map_batches, map_groups
 
 # The entries that a task gathers before it sends them, and that one bucket should receive.
 ENTRIES_AT_ONCE = 500_000

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from reelstar.llm.batches import map_texts, utf8
 from reelstar.llm.corpus import document_texts
-from reelstar.llm.tasks import Batches, map_batches, map_texts, utf8
 from reelstar.llm.union_find import LINKS, components, link_batch, spanning_links
 from reelstar.operators.joins import lookup
+from reelstar.operators.tasks import Batches, map_batches
 from reelstar.session import stage, stage_counting
 
 HASH_SEED = 42

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from reelstar.llm.arrays import bounds_of, covered, true_runs
+from reelstar.llm.batches import map_texts, utf8
 from reelstar.llm.corpus import ROW_BYTES, document_texts, sized, total
 from reelstar.llm.shared_keys import shared_keys
 from reelstar.llm.suffix_tree import anchor_words, find_anchors, repeated_ranges
-from reelstar.llm.tasks import map_groups, map_texts, utf8
 from reelstar.llm.words import WHITESPACE, Words
 from reelstar.operators.frames import stack
 from reelstar.operators.joins import lookup
+from reelstar.operators.tasks import map_groups
 from reelstar.session import stage, stage_counting
 
 WINDOW_WORDS = 50

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from reelstar.llm import tokenizing
 from reelstar.llm.arrays import binary_rows, bounds_of
+from reelstar.llm.batches import text_batches
 from reelstar.llm.corpus import document_texts, totals_before
 from reelstar.llm.range_coder import CorruptBlock, decode_block, encode_block
-from reelstar.llm.tasks import Batches, map_batches, text_batches
 from reelstar.operators.sizing import partitions_for
+from reelstar.operators.tasks import Batches, map_batches
 
 BLOCK_IDS = 2 * 1024**2
 

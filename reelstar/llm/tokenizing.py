@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reelstar.llm.arrays import binary_rows, bounds_of, ranges
-from reelstar.llm.tasks import utf8
+from reelstar.llm.batches import utf8
 
 # Ids are stored and handed out as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.llm.tasks import Batches, map_batches
 from reelstar.operators.joins import lookup
+from reelstar.operators.tasks import Batches, map_batches
 from reelstar.session import stage, stage_counting
 
 LINKS = "a bigint, b bigint"

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from reelstar.llm.arrays import bounds_of, chain_hashes, ranges, sliding
-from reelstar.llm.tasks import utf8
+from reelstar.llm.batches import utf8
 
 # What separates words: the space and the five ASCII controls from tab to carriage return.
 WHITESPACE = " \t\n\v\f\r"
