@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstar.llm.corpus import BROADCAST_BYTES
+from reelstar.llm.corpus import BROADCAST_BYTES, unused_name
 from reelstar.session import stage
 
 # A block is one cache line of eight 64-bit words. A key sets one bit in each word of one block.
@@ -22,36 +22,29 @@ BYTES_PER_KEY = 2
 class BloomFilter:
     """Passes every key that it was built from, and few others.
 
-    `words` is the filter as a scalar subquery, so it is sent to every executor. It never exceeds
-    `most_bytes`: more keys only let more others pass.
+    Its blocks are broadcast. They never exceed `most_bytes`: more keys only let more others pass.
     """
 
     def __init__(self, keys: DataFrame, count: int, most_bytes: int = BROADCAST_BYTES) -> None:
         """Build the filter from a frame of one column with at most `count` distinct keys."""
-        self._blocks = max(min(count * BYTES_PER_KEY, most_bytes) // BLOCK_BYTES, 1)
-        block, bits = self._place(F.col("key"))
+        self._n_blocks = max(min(count * BYTES_PER_KEY, most_bytes) // BLOCK_BYTES, 1)
+        number, bits = self._place(F.col("key"))
         masks = (F.call_function("shiftleft", F.lit(1).cast("bigint"), bit) for bit in bits)
-        filled = keys.toDF("key").groupBy(block.alias("id"))
-        filled = filled.agg(F.array(*map(F.bit_or, masks)).alias("words"))
-
-        blocks = keys.sparkSession.range(self._blocks, numPartitions=1).join(filled, "id", "left")
-        words = F.coalesce("words", F.array_repeat(F.lit(0).cast("bigint"), BLOCK_WORDS))
-        in_order = F.sort_array(F.collect_list(F.struct("id", words.alias("words"))))
-        self.words = stage(blocks.agg(F.flatten(in_order["words"]).alias("words"))).scalar()
-
-    def might_contain(self, key: Column, words: Column | None = None) -> Column:
-        """Whether `key` may be in the filter.
-
-        Spark allows no subquery inside a lambda. For use there, select `words` as a column first
-        and pass that.
-        """
-        block, bits = self._place(key)
-        words = self.words if words is None else words
-        held = (F.get(words, block * BLOCK_WORDS + at) for at in range(BLOCK_WORDS))
-        return reduce(and_, (F.getbit(word, bit) == 1 for word, bit in zip(held, bits)))
+        words = F.array(*map(F.bit_or, masks)).alias("words")
+        self._blocks = stage(keys.toDF("key").groupBy(number.alias("number")).agg(words))
+
+    def probe(self, rows: DataFrame, key: Column, passes: str) -> DataFrame:
+        """Add the column `passes`, which is false only if the filter does not hold `key`."""
+        number, bits = self._place(key)
+        block, words = unused_name(rows, "block"), unused_name(rows, "words")
+        blocks = F.broadcast(self._blocks.toDF(block, words))
+        is_set = (F.getbit(F.get(words, at), bit) == 1 for at, bit in enumerate(bits))
+        all_set = F.coalesce(reduce(and_, is_set), F.lit(False))
+        found = rows.join(blocks, number == F.col(block), "left")
+        return found.withColumn(passes, all_set).drop(block, words)
 
     def _place(self, key: Column) -> tuple[Column, list[Column]]:
         first = F.xxhash64(key)
         second = F.xxhash64(first)
         bits = [F.shiftright(second, 6 * at).bitwiseAND(63) for at in range(BLOCK_WORDS)]
-        return F.pmod(first, F.lit(self._blocks)).cast("int"), [bit.cast("int") for bit in bits]
+        return F.pmod(first, F.lit(self._n_blocks)), [bit.cast("int") for bit in bits]

@@ -124,7 +124,8 @@ def _places(texts: DataFrame, candidates: BloomFilter) -> DataFrame:
     hashed = lines.where(F.ltrim("line", F.lit(WHITESPACE)) != "").withColumns(
         {"node": F.xxhash64("line"), "check": _second_hash()}
     )
-    return hashed.withColumn("line", F.when(candidates.might_contain(F.col("node")), F.col("line")))
+    probed = candidates.probe(hashed, F.col("node"), "needed")
+    return probed.withColumn("line", F.when(F.col("needed"), F.col("line"))).drop("needed")
 
 
 def _decoded(lines: pa.Array) -> list[str]:

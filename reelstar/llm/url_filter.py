@@ -11,7 +11,7 @@ from reelstar.llm.bloom import BloomFilter
 from reelstar.llm.corpus import BROADCAST_BYTES, ROW_BYTES, sized, unused_name
 from reelstar.operators.frames import measure
 from reelstar.operators.joins import lookup, lookup_salted
-from reelstar.session import prepare, stage
+from reelstar.session import prepare, stage, stage_counting
 
 ALLOW, BLOCK = "allow", "block"
 RULES = "host string, path string, verdict string"
@@ -63,8 +63,8 @@ def judge_urls(
     without a host or verdict are ignored. Repeated pages stay repeated. The four columns replace
     any of the same names.
 
-    Rules and listed URLs go into one Bloom filter of at most `filter_bytes`. Pages that it rules
-    out are never shuffled. The others go on to an exact hash join, which drops the false hits.
+    Rules and listed URLs go into one Bloom filter of at most `filter_bytes`. A URL's keys that it
+    rules out are never shuffled. The others go on to an exact hash join, which drops false hits.
     """
     prepare(pages.sparkSession)
     entries = stage(_entries(rules, blocklist))
@@ -76,26 +76,30 @@ def judge_urls(
     )
     bloom = BloomFilter(entries.select("key"), facts["row_count"], filter_bytes)
 
-    url, words, hits = F.col("url"), unused_name(pages, "bloom"), unused_name(pages, "hits")
+    url = F.col("url")
     parsed = pages.drop("host", "path", "rule", "verdict")
-    parsed = parsed.withColumns({"host": host_of(url), "path": path_of(url), words: bloom.words})
+    parsed = parsed.withColumns({"host": host_of(url), "path": path_of(url)})
     keys = F.array_append(_rule_keys(facts["labels"], facts["path_chars"]), canonical_url(url))
-    passed = F.filter(keys, lambda key: key.isNotNull() & bloom.might_contain(key, F.col(words)))
-    probed = parsed.withColumn(hits, passed).drop(words)
-    suspects, cleared = probed.where(F.size(hits) > 0), probed.where(F.size(hits) == 0)
+    asked = parsed.select("url", F.explode(keys).alias("key"))
+    possible = bloom.probe(asked, F.col("key"), "hit").where("hit").select("url", "key").distinct()
 
-    asked = suspects.select("url", F.explode(hits).alias("key")).distinct()
     listed = sized(entries.select("key", "rule", "verdict"), facts["n_bytes"] or 0)
     best = F.max(F.struct(F.length("rule").alias("length"), "verdict", "rule")).alias("best")
-    decided = lookup(asked, listed, "key").groupBy("url").agg(best)
-    decided = stage(decided.select("url", "best.rule", "best.verdict"))
-
-    whole_rows = suspects.drop(hits).select("url", F.struct("*").alias("page"))
-    joined = lookup_salted(whole_rows, {"url": decided}, "left").select("page.*", "rule", "verdict")
-    judged = joined.unionByName(cleared.drop(hits), allowMissingColumns=True)
+    decided = lookup(possible, listed, "key").groupBy("url").agg(best)
+    judged = _with_decisions(parsed, decided.select("url", "best.rule", "best.verdict"))
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(ALLOW)))
 
 
+def _with_decisions(pages: DataFrame, decisions: DataFrame) -> DataFrame:
+    """A left join on `url` that leaves nearly all pages without a decision where they are."""
+    decisions, count = stage_counting(decisions)
+    decided = unused_name(pages, "decided")
+    probed = BloomFilter(decisions.select("url"), count).probe(pages, F.col("url"), decided)
+    packed = probed.where(decided).drop(decided).select("url", F.struct("*").alias("page"))
+    joined = lookup_salted(packed, {"url": decisions}, "left").select("page.*", "rule", "verdict")
+    return joined.unionByName(probed.where(~F.col(decided)).drop(decided), allowMissingColumns=True)
+
+
 def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
 

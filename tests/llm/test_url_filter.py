@@ -67,7 +67,7 @@ def test_verdicts_are_exact_even_with_a_full_filter(spark, pages, rules, filter_
 
 def test_the_filter_passes_all_its_keys_and_few_others(spark):
     bloom = BloomFilter(spark.range(20_000), 20_000)
-    passed = spark.range(120_000).where(bloom.might_contain(F.col("id")))
+    passed = bloom.probe(spark.range(120_000), F.col("id"), "passes").where("passes")
     assert passed.where("id < 20000").count() == 20_000
     assert passed.where("id >= 20000").count() < 300
 
