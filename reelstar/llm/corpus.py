@@ -78,14 +78,21 @@ def sized(side: DataFrame, n_bytes: int) -> DataFrame:
     return side
 
 
+def join_by_id(docs: DataFrame, side: DataFrame, how: str) -> DataFrame:
+    """Join on `doc_id`, leaving the columns of `docs` in their order."""
+    key = unused_name(docs, "other_id")
+    same = F.col("doc_id") == F.col(key)
+    return docs.join(side.withColumnRenamed("doc_id", key), same, how).drop(key)
+
+
 def only_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` that `ids` names."""
-    return docs.join(_counted_ids(ids), "doc_id", "left_semi").to(docs.schema)
+    return join_by_id(docs, _counted_ids(ids), "left_semi")
 
 
 def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` that `ids` does not name."""
-    return docs.join(_counted_ids(ids), "doc_id", "left_anti").to(docs.schema)
+    return join_by_id(docs, _counted_ids(ids), "left_anti")
 
 
 def _counted_ids(ids: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from reelstar.llm.corpus import (
     ROW_BYTES,
     distinct_documents,
     document_texts,
+    join_by_id,
     sized,
     total,
     unused_name,
@@ -81,7 +82,7 @@ def remove_lines(docs: DataFrame, lines: DataFrame, count_as: str | None = None)
     stored, count = stage_counting(lines.select("doc_id", "line_no"))
     gone = unused_name(docs, "gone")
     numbers = stored.groupBy("doc_id").agg(F.collect_set("line_no").alias(gone))
-    marked = distinct_documents(docs).join(sized(numbers, count * ROW_BYTES), "doc_id", "left")
+    marked = join_by_id(distinct_documents(docs), sized(numbers, count * ROW_BYTES), "left")
 
     def rejoin(parts: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
