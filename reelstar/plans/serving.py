@@ -28,9 +28,8 @@ def _served(field: Field) -> str:
     if field.kind != "timestamp_ntz":
         return field.name
     # `date_trunc` would pass through the session's time zone, which has gaps; this does not.
-    origin = "TIMESTAMP_NTZ '0001-01-01'"
-    elapsed = f"timestampdiff(MILLISECOND, {origin}, {field.name})"
-    return f"timestampadd(MILLISECOND, {elapsed}, {origin}) AS {field.name}"
+    surplus = f"make_dt_interval(0, 0, 0, extract(SECOND FROM {field.name}) % 0.001)"
+    return f"{field.name} - {surplus} AS {field.name}"
 
 
 def publish_views(lake: Lake, namespace: str | None = None) -> str:

@@ -5,7 +5,15 @@ import pytest
 from reelstar.cli import build_parser, main
 from reelstar.jobs import JOBS
 from reelstar.sources.lake import Lake
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
+
+
+@pytest.fixture(autouse=True)
+def own_time_zone(spark):
+    """The command line sets its session to UTC, which the other tests must not inherit."""
+    name = "spark.sql.session.timeZone"
+    with settings(spark, {name: spark.conf.get(name)}):
+        yield
 
 
 def test_help_lists_every_job():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reelstar.errors import DataQualityError
 from reelstar.functions.times import OPEN_END, moment
 from reelstar.operators.constraints import Field, TableSpec
+from reelstar.operators.frames import measure
 from reelstar.operators.integrity import check_integrity
 from reelstar.operators.layout import file_ranges
 from reelstar.plans import export, serving, warehouse
@@ -73,8 +74,8 @@ def test_a_load_matches_by_name_fills_defaults_and_sets_misfits_aside(spark):
 
 def test_wide_keys_stop_the_load_until_they_get_room(spark, own_lake, tmp_path):
     folder, huge = str(tmp_path / "export"), 9 * 10**18
-    roles = own_lake.read("gold_dim_crew")
-    own_lake.revise("gold_dim_crew", roles.withColumn("crew_key", F.col("crew_key") + huge))
+    roles = own_lake.read("gold_dim_crew").withColumn("crew_key", F.col("crew_key") + huge)
+    own_lake.revise("gold_dim_crew", roles, measure)
     export.export_star(own_lake, folder)
     namespace = warehouse.create_tables(own_lake)
 
