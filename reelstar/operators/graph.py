@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstar.operators.frames import measure, stack
 from reelstar.operators.joins import lookup
+from reelstar.operators.sizing import shuffle_partitions
 from reelstar.session import stage, stage_counting
 
 # How many PageRank steps run as one query, and how many search levels are kept apart.
@@ -23,6 +24,9 @@ LEVELS_PER_TABLE = 32
 # A node with more edges than this is too much for one task.
 HUB_DEGREE = 500_000
 
+# The most nodes whose scores one task holds in a hash table.
+HASHED_NODES = 2_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `member` with a `component`, which is the same for all members connected by any chain.
@@ -97,14 +101,15 @@ def pagerank(
     """
     degree = F.count("*").alias("degree")
     degrees = {side: edges.groupBy(side).agg(degree) for side in ("member", "group")}
-    has_hubs = measure(
+    facts = measure(
         stack(rows.select(F.lit(side).alias("side"), "degree") for side, rows in degrees.items()),
         **{
-            side: F.bool_or((F.col("side") == side) & (F.col("degree") > hub_degree))
+            f"{side}_hubs": F.bool_or((F.col("side") == side) & (F.col("degree") > hub_degree))
             for side in degrees
         },
     )
 
+    hashable = facts["row_count"] <= HASHED_NODES * shuffle_partitions(edges)
     sender, receiver = ("member", "group") if steps % 2 == 0 else ("group", "member")
     scores = degrees[sender].withColumn("score", F.lit(1.0))
     share = (F.col("score") / F.col("degree")).alias("share")
@@ -112,9 +117,10 @@ def pagerank(
     for step in range(steps):
         if step and step % STEPS_PER_QUERY == 0:
             scores = stage(scores)
-        shares = scores.select(sender, share).hint("shuffle_hash")
+        shares = scores.select(sender, share).hint("shuffle_hash" if hashable else "merge")
         # Without hubs to split, the scores are joined where they were summed: one shuffle less.
-        sent = lookup(edges, shares, sender) if has_hubs[sender] else edges.join(shares, sender)
+        has_hubs = facts[f"{sender}_hubs"]
+        sent = lookup(edges, shares, sender) if has_hubs else edges.join(shares, sender)
         scores = sent.groupBy(receiver).agg(degree, received)
         sender, receiver = receiver, sender
     return scores

@@ -32,9 +32,9 @@ def lookup_salted(
 ) -> DataFrame:
     """Join a table's rows to each dimension on the column that it is listed by.
 
-    For a dimension too large to broadcast, a sample of that column is read to find the hot keys.
+    If any dimension is too large to broadcast, one sample of the rows is read to find hot keys.
     """
-    hot = {column: _keys_to_salt(rows, dimensions[column], column) for column in dimensions}
+    hot = _keys_to_salt(rows, dimensions)
     joined = _with_slice(rows) if any(hot.values()) else rows
     for column, dimension in dimensions.items():
         joined = lookup(*_salted(joined, dimension, column, hot[column]), how).drop(_SALT)
@@ -58,7 +58,7 @@ def lookup_as_of(facts: DataFrame, versions: DataFrame, key: str, at: str) -> Da
     A version is in force from its `effective_date` until just before its `end_date`. The join is
     a salted equi-join on the key, so a fact is only compared with the versions of its own key.
     """
-    hot = _keys_to_salt(facts, versions, key)
+    hot = _keys_to_salt(facts, {key: versions})[key]
     facts, versions, keys = _salted(_with_slice(facts) if hot else facts, versions, key, hot)
     theirs = {name: f"_version_{name}" for name in keys}
     in_force = [
@@ -76,8 +76,9 @@ def _key_set(keys: DataFrame, column: str) -> DataFrame:
     return keys if is_broadcast(keys) else keys.distinct()
 
 
-def _keys_to_salt(rows: DataFrame, dimension: DataFrame, column: str) -> list:
-    return [] if is_broadcast(dimension) else hot_keys(rows, column)
+def _keys_to_salt(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> dict[str, list]:
+    shuffled = [column for column in dimensions if not is_broadcast(dimensions[column])]
+    return {column: [] for column in dimensions} | hot_keys(rows, shuffled)
 
 
 def _with_slice(rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def grouped(df: DataFrame, column: str) -> DataFrame:
     Only a value so frequent that it would overload its task is spread over several files.
     """
     keys = [F.col(column)]
-    if hot := hot_keys(df, column):
+    if hot := hot_keys(df, [column])[column]:
         keys.append(F.when(F.col(column).isin(hot), F.hash(F.spark_partition_id(), *df.columns)))
     return df.repartition(*keys).sortWithinPartitions(column)
 

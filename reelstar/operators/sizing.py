@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +41,17 @@ def partitions_for(source: DataFrame) -> int:
     return min(wanted, shuffle_partitions(source))
 
 
-def hot_keys(rows: DataFrame, column: str) -> list:
-    """The values of `column` that alone would fill half of an average shuffle partition."""
-    sample = rows.select(column).dropna().sample(SAMPLE_FRACTION, seed=0)
-    counts = dict(sample.rollup(column).count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
-    sampled = counts.pop(None, 0)
+def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """Per column, the values that alone would fill half of an average shuffle partition.
+
+    All columns are counted in one scan.
+    """
+    if not columns:
+        return {}
+    sample = rows.select(*columns).sample(SAMPLE_FRACTION, seed=0)
+    sets = sample.groupingSets([[], *([column] for column in columns)], *columns)
+    counts = sets.count().orderBy(F.desc("count")).take(len(columns) * (MOST_HOT_KEYS + 1) + 1)
+    sampled = max((row["count"] for row in counts), default=0)
     threshold = max(sampled / (2 * shuffle_partitions(rows)), FEWEST_SIGHTINGS)
-    return [key for key, sightings in counts.items() if sightings >= threshold]
+    frequent = [row for row in counts if row["count"] >= threshold]
+    return {name: [row[name] for row in frequent if row[name] is not None] for name in columns}

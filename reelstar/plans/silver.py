@@ -29,6 +29,7 @@ from reelstar.functions.measures import as_written
 from reelstar.operators.frames import literal_rows, measure
 from reelstar.operators.layout import grouped
 from reelstar.run import for_each
+from reelstar.session import stage_counting
 from reelstar.sources.lake import Lake, TableRecord
 from reelstar.sources.tables import SOURCES, read_table
 
@@ -193,16 +194,14 @@ def rejects(rows: DataFrame, source: str) -> DataFrame:
 
 def log_rejects(lake: Lake, bronze: DataFrame, source: str) -> Intake:
     """Add a source's rejects, if any, to the shared log. A restarted run adds none twice."""
-    counts = measure(bronze, rejected=F.count_if(CLEANING[source].rejected))
-    if counts["rejected"]:
-        entries = rejects(bronze, source).withColumn("rejection_timestamp", lake.run.timestamp)
-        lake.append(
-            REJECT_LOG,
-            f"{lake.run.id}-{source}",
-            entries.hint("rebalance"),
-            lambda _: {"row_count": counts["rejected"]},
-        )
-    return Intake(counts["row_count"], counts["rejected"])
+    reading = Observation()
+    counted = bronze.observe(reading, F.count("*").alias("rows"))
+    entries, rejected = stage_counting(rejects(counted, source))
+    if rejected:
+        entries = entries.withColumn("rejection_timestamp", lake.run.timestamp).hint("rebalance")
+        part = f"{lake.run.id}-{source}"
+        lake.append(REJECT_LOG, part, entries, lambda _: {"row_count": rejected})
+    return Intake(reading.get["rows"], rejected)
 
 
 def read_reject_log(lake: Lake) -> DataFrame:

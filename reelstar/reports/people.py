@@ -13,6 +13,7 @@ from reelstar.operators.ranking import top_k
 from reelstar.plans.catalogue import Catalogue, open_catalogue
 from reelstar.plans.recipes import PERSON, TITLE
 from reelstar.reports.filters import acting, only, rated
+from reelstar.session import stage
 
 
 def person_professions(spark: SparkSession, location: str, nconst: str | None = None) -> DataFrame:
@@ -45,9 +46,11 @@ def _leaders(
     catalogue: Catalogue, scores: DataFrame, group: str, best_by: list[str], k: int
 ) -> DataFrame:
     order = [*map(F.desc, best_by), "nconst"]
-    ranked = top_k(scores.join(catalogue.people, "name_key"), order, k, by=[group])
+    ranked = stage(top_k(scores.join(catalogue.person_ids, "name_key"), order, k, by=[group]))
+    # Unlike a plain join, this one goes ahead of the choice among a person's repeated rows.
+    names = catalogue.people.join(ranked, "nconst", "left_semi").select("nconst", "primary_name")
     figures = scores.drop(group, "name_key").columns
-    return ranked.select(group, "place", "nconst", "primary_name", *figures)
+    return ranked.join(names, "nconst").select(group, "place", "nconst", "primary_name", *figures)
 
 
 def crew_popularity(spark: SparkSession, location: str, k: int = 100) -> DataFrame:

@@ -56,7 +56,9 @@ def test_salting_changes_no_result(spark, data_dir, definitions, monkeypatch, na
     def commonest(rows, column):
         return [key for key, _ in rows.groupBy(column).count().orderBy(F.desc("count")).take(9)]
 
-    monkeypatch.setattr(joins, "hot_keys", commonest)
+    monkeypatch.setattr(
+        joins, "hot_keys", lambda rows, columns: {name: commonest(rows, name) for name in columns}
+    )
     with settings(spark, AS_IF_LARGE):
         definitions.check(name, JOBS[name](spark, data_dir))
 
