@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar.sources.delimited import QUOTED_CSV
 from reelstar.sources.lake import Lake
 from reelstar.sources.tables import read_table
 
@@ -38,9 +39,41 @@ def calendar(events: DataFrame, time: str) -> DataFrame:
     )
 
 
-def date_dimension(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the calendar of the years in which ratings were recorded."""
+def with_fiscal_periods(days: DataFrame, first_month: int) -> DataFrame:
+    """Add `fiscal_year`, named after the calendar year in which it ends, and `fiscal_quarter`."""
+    if not 1 <= first_month <= 12:
+        raise ValueError("a fiscal year must start in a month from 1 to 12")
+    shifted = F.add_months("full_date", (13 - first_month) % 12)
+    return days.withColumns({"fiscal_year": F.year(shifted), "fiscal_quarter": F.quarter(shifted)})
+
+
+def with_holidays(days: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add `holiday_name`, the first in text order that `holidays` gives a day, and `is_holiday`."""
+    named = holidays.groupBy("full_date").agg(
+        F.min("holiday_name").alias("holiday_name"), F.lit(True).alias("is_holiday")
+    )
+    marked = days.join(named, "full_date", "left").fillna({"is_holiday": False})
+    return marked.select(*days.columns, "holiday_name", "is_holiday")
+
+
+def date_dimension(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    first_fiscal_month: int | None = None,
+    holidays: str | None = None,
+) -> DataFrame:
+    """Store the calendar of the years in which ratings were recorded.
+
+    `first_fiscal_month` adds fiscal years and quarters. `holidays`, a CSV file of dates and names
+    with a header, adds those.
+    """
     lake = Lake(spark, lake_dir)
-    readings = read_table(spark, data_dir, "rating_readings")
-    lake.overwrite(DATE_TABLE, calendar(readings, "recorded_at"))
+    days = calendar(read_table(spark, data_dir, "rating_readings"), "recorded_at")
+    if first_fiscal_month is not None:
+        days = with_fiscal_periods(days, first_fiscal_month)
+    if holidays:
+        reader = spark.read.schema("full_date date, holiday_name string").options(**QUOTED_CSV)
+        days = with_holidays(days, reader.csv(holidays, mode="FAILFAST"))
+    lake.overwrite(DATE_TABLE, days)
     return lake.read(DATE_TABLE)

@@ -82,6 +82,14 @@ def test_ties_repeats_sentinels_and_huge_values(spark, folder, name):
     assert_rows(JOBS[name](spark, folder), EXPECTED[name])
 
 
+def test_fiscal_periods_and_holidays(spark, folder, tmp_path):
+    holidays = tmp_path / "holidays.csv"
+    holidays.write_text("date,name\n2024-10-01,Reel Day\n2024-10-01,Star Day\n")
+    days = JOBS["date_dimension"](spark, folder, first_fiscal_month=10, holidays=str(holidays))
+    turn = days.where("date_key BETWEEN 20240930 AND 20241001").select(days.columns[-4:])
+    assert rows_of(turn) == [(2024, 4, None, False), (2025, 1, "Reel Day", True)]
+
+
 def test_a_lost_silver_row_fails_conservation(spark, own_lake):
     own_lake.revise("silver_title_crew", own_lake.read("silver_title_crew").offset(1))
     failed = checks.check_row_conservation(spark, own_lake.root).where("status = 'FAIL'")
