@@ -29,7 +29,7 @@ class Rule:
         if self.name == MAX_LENGTH:
             return F.length(value) > self.allowed
         if self.name == MAX_DIGITS:
-            largest = 10**self.allowed - 1
+            largest = min(10**self.allowed, 2**63) - 1
             return ~value.between(-largest, largest)
         return value.isNull()
 

@@ -89,6 +89,7 @@ def test_a_report_on_a_snapshot_reads_only_its_columns(spark, data_dir):
     assert plan.count("FileScan") == 1 and "struct<tconst:string,genres:string>" in plan
 
 
-def test_top_lists_are_cut_before_the_shuffle(spark, built_lake):
+def test_top_lists_are_cut_before_the_shuffle(spark, built_lake, monkeypatch):
+    monkeypatch.setattr(people, "stage", lambda ranked: ranked)
     plan = final_plan(people.prolific_people(spark, built_lake.root))
     assert "row_number(), 100, Partial" in plan
