@@ -7,9 +7,10 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstar.llm.corpus import ROW_BYTES, document_texts, only_documents, sized, total
+from reelstar.llm.bloom import BloomFilter
+from reelstar.llm.corpus import ROW_BYTES, document_texts, sized, total
 from reelstar.operators.joins import lookup
-from reelstar.session import scratch_path, stage
+from reelstar.session import scratch_path, stage, stage_counting
 
 # Words end at every ASCII character that is neither a letter nor a digit. Listed one by one, these
 # become a lookup table in Java, which ranges do not.
@@ -88,9 +89,11 @@ class PhraseIndex:
         proposed = lookup(self.postings, sized(of_rank(F.col("rank") == 1), n_bytes), "term")
         proposed = proposed.select("phrase_id", "doc_id", start).where(F.col("start") >= 0)
         next_rarest = of_rank(F.col("rank") == F.least(F.lit(2), "n_slots"))
-        likely = stage(intersect(proposed, next_rarest, self.postings).select(place).distinct())
+        likely = intersect(proposed, next_rarest, self.postings).select(place).distinct()
+        likely, count = stage_counting(likely)
 
-        nearby = only_documents(self.postings, likely.select("doc_id").distinct())
+        documents_left = BloomFilter(likely.select("doc_id"), count)
+        nearby = documents_left.probe(self.postings, F.col("doc_id"), "near").where("near")
         found = intersect(likely, of_rank(F.lit(True)), nearby)
         filled = F.count_distinct("slot") if slack else F.count("slot")
         counted = found.groupBy(*place, "n_slots").agg(filled.alias("filled"))

@@ -31,8 +31,8 @@ def fit_grader(
 ) -> OrdinalModel:
     """Fit a model to `ratings`: a `doc_id` and a whole `grade` from 0 to `n_grades` - 1.
 
-    The features of at most `most_examples` rated documents, chosen by a hash of their ids, come to
-    the driver. A document rated several times gets its lowest grade. Ratings that are null, out of
+    The features of at most `most_examples` rated documents, chosen by a hash of their ids, are
+    collected. A document rated several times gets its lowest grade. Ratings that are null, out of
     range or of unknown documents are ignored; with none left, all grades are equally likely.
     """
     if n_grades < 2:

@@ -89,7 +89,7 @@ def minimax_cuts(stretches: list[Stretch], shards: int) -> list[int]:
 def _first_rows(groups: DataFrame, n_rows: int, shards: int, fan_out: int) -> list[int]:
     """The number of the first row of each shard.
 
-    Only totals of stretches come to the driver. The capacity found on them is a lower bound, so it
+    Only totals of stretches are collected. The capacity found on them is a lower bound, so it
     is the true one as soon as all its cuts fall between groups. Until then, the stretches that hold
     a cut are divided further.
     """

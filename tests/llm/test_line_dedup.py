@@ -73,7 +73,8 @@ def test_bands_find_alike_lines_and_spare_unrelated_ones():
 def test_keys_are_found_within_and_across_tasks(spark):
     def keys_of(batch):
         ids = batch["doc_id"].to_numpy()
-        keys = np.concatenate([ids % 700, ids + 5000, ids + 5000, np.where(ids % 3, ids + 9000, -1)])
+        hot = np.where(ids % 3, ids + 9000, -1)
+        keys = np.concatenate([ids % 700, ids + 5000, ids + 5000, hot])
         return keys * 0x1E3779B97F4A7C15, np.tile(ids, 4)
 
     texts = spark.range(1000, numPartitions=4).selectExpr("id AS doc_id", "'' AS text")
