@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame
 
 from reelstar.llm.arrays import binary_rows, opens_run
 from reelstar.llm.batches import text_batches, utf8
+from reelstar.operators.sizing import shuffle_partitions
 from reelstar.operators.tasks import Batches, map_batches, map_groups
 
-# The entries that a task gathers before it sends them, and that one bucket should receive.
+# The entries that a task gathers before it sends them, and the most that one bucket should get.
 ENTRIES_AT_ONCE = 500_000
 
+# Buckets reach their tasks by a hash, which loads the tasks evenly only if each gets several.
+BUCKETS_PER_TASK = 8
+
 
 def shared_keys(
     texts: DataFrame,
@@ -27,7 +31,7 @@ def shared_keys(
     all. They cross the shuffle packed into one value per bucket of keys, not as a row each. A
     bucket hears of a key only once per sending, so a key with any number of owners overloads none.
     """
-    buckets = expected // ENTRIES_AT_ONCE + 1
+    buckets = max(expected // ENTRIES_AT_ONCE, BUCKETS_PER_TASK * shuffle_partitions(texts))
 
     def send(batches: Batches) -> Batches:
         found = (keys_of(batch) for batch in text_batches(batches))
