@@ -5,14 +5,13 @@ from __future__ import annotations
 import os
 import string
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reelstar.llm.arrays import binary_rows, bounds_of, ranges
+from reelstar.llm.arrays import binary_rows, bounds_of
 from reelstar.llm.batches import utf8
 
 # Ids are stored and handed out as little-endian unsigned 32-bit integers.
@@ -22,6 +21,9 @@ ID_TYPE = np.dtype("<u4")
 BATCH_BYTES = 8 * 1024**2
 REMEMBERED_WORDS = 1_000_000
 
+_ID_LISTS = pa.list_(pa.uint32())
+_TEXTS_AT_ONCE = 1024
+
 # Text is cut before a space or newline that a word follows, and between a letter and a stop. The
 # UTF-8 lead bytes that may open a word are those that no white space character has.
 _GAP, _OPENER, _LETTER, _STOP = 1, 2, 4, 8
@@ -62,49 +64,43 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._words = pa.array([], pa.binary())
-        self._ids, self._bounds = self._encode_each(self._words)
+        self._ids = self._encode_each(self._words)
 
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         trial = pa.array(["  ".join([_TRIAL, *added, "end"])], pa.binary())
         whole, by_word = self._encode_each(trial), self._encode_each(_cut_into_words(trial)[0])
-        self.by_word = np.array_equal(whole[0], by_word[0])
+        self.by_word = whole.flatten() == by_word.flatten()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the bounds of each text's ids."""
-        ids, bounds = self._encode_by_word(texts) if self.by_word else self._encode_each(texts)
+        if self.by_word:
+            words, firsts = _cut_into_words(texts)
+            lists = self._look_up(words)
+        else:
+            lists, firsts = self._encode_each(texts), np.arange(len(texts) + 1)
+        ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()[firsts]
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings = [text.decode(errors="replace") for text in utf8(texts)]
-        encode, step = self._tokenizer.encode_batch_fast, 256
-        lists = [
-            encoding.ids
-            for at in range(0, len(strings), step)
-            for encoding in encode(strings[at : at + step], add_special_tokens=False)
-        ]
-        lengths = np.fromiter(map(len, lists), np.int64)
-        return np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of(lengths)
-
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, first_words = _cut_into_words(texts)
-        entries = self._remember(words)
-        lengths = np.diff(self._bounds)[entries]
-        return self._ids[ranges(self._bounds[entries], lengths)], bounds_of(lengths)[first_words]
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """Each word's place among the remembered ones, after adding those that are new."""
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        lists = [pa.array([], _ID_LISTS)]
+        for at in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = [text.decode(errors="replace") for text in utf8(texts.slice(at, _TEXTS_AT_ONCE))]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+        return pa.concat_arrays(lists)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Those of new words are found and remembered."""
         # Common words turn up early, so it is the later half that makes room.
-        while len(self._words) > REMEMBERED_WORDS or len(self._ids) > 8 * REMEMBERED_WORDS:
+        while len(self._words) > REMEMBERED_WORDS or self._words.nbytes > 32 * REMEMBERED_WORDS:
             self._words = self._words[: len(self._words) // 2]
-            self._bounds = self._bounds[: len(self._words) + 1]
-            self._ids = self._ids[: self._bounds[-1]]
 
         known = len(self._words)
         encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, bounds = self._encode_each(encoded.dictionary[known:])
-        self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
-        self._words, self._ids = encoded.dictionary, np.concatenate([self._ids, ids])
-        return encoded.indices.to_numpy()[known:]
+        new_ids = self._encode_each(encoded.dictionary[known:])
+        self._words, self._ids = encoded.dictionary, pa.concat_arrays([self._ids[:known], new_ids])
+        return self._ids.take(encoded.indices[known:])
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
