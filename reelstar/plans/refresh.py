@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterator
 from contextlib import suppress
+from functools import cache, partial
 from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,14 @@ LAYERS = {
 }
 
 
+class _Step(NamedTuple):
+    """Work that is due unless this run has completed `table`, and the steps it comes `after`."""
+
+    table: str
+    work: Callable[[], object]
+    after: list[str]
+
+
 def refresh(
     spark: SparkSession,
     input_dir: str,
@@ -34,7 +44,7 @@ def refresh(
     file_format: str = "parquet",
     stop_before: str | None = None,
 ) -> Lake:
-    """Rebuild every table, each layer from the stored layer before it.
+    """Rebuild every table from the stored layer before it, as soon as its own inputs are there.
 
     Calling this again with the same run time resumes that run: the tables it has completed are
     left alone. With `stop_before`, the other tables of that table's wave are finished and then
@@ -43,45 +53,61 @@ def refresh(
     if stop_before is not None and stop_before not in chain(*LAYERS.values()):
         raise ValueError(f"a refresh writes no table {stop_before!r}")
     lake = Lake(spark, lake_dir, run)
-    done = {
-        table: record.attempt
-        for table, record in _completed(lake).items()
-        if record.run_id == lake.run.id
-    }
-    lake = Lake(spark, lake.root, lake.run, attempt=max(done.values(), default=0) + 1)
+    attempts = [done.attempt for done in _completed(lake).values() if done.run_id == lake.run.id]
+    lake = Lake(spark, lake.root, lake.run, attempt=max(attempts, default=0) + 1)
+
+    steps: dict[str, _Step] = {}
+    for wave in _waves(lake, input_dir, file_format):
+        steps |= wave
+        if steps.pop(stop_before, None):
+            break
+
+    def take(name: str) -> None:
+        table = steps[name].table
+        if not (lake.holds(table) and lake.record(table).run_id == lake.run.id):
+            steps[name].work()
+
+    for_each(spark, steps, take, after=lambda name: steps[name].after)
+    if stop_before:
+        raise RefreshStopped(f"stopped before {stop_before}")
+    return lake
+
+
+def _waves(lake: Lake, input_dir: str, file_format: str) -> Iterator[dict[str, _Step]]:
+    """The steps by name: those of Bronze, of Silver, of the dimensions and of the other tables."""
     stored = StoredCatalogue(lake)
 
-    def wave(names: Collection[str], table_of: Callable[[str], str], write: Callable) -> None:
-        def step(name: str) -> None:
-            if table_of(name) == stop_before:
-                raise RefreshStopped(f"stopped before {stop_before}")
-            write(name)
+    @cache
+    def intake(source: str) -> silver.Intake:
+        return silver.log_rejects(lake, stored.bronze(source), source)
 
-        finished = {name for name in names if table_of(name) in done and lake.holds(table_of(name))}
-        for_each(spark, (name for name in names if name not in finished), step)
+    def clean(source: str) -> None:
+        silver.store(lake, stored.bronze(source), source, intake(source))
 
-    wave(
-        SOURCES | CODE_LISTS,
-        bronze.bronze_table,
-        lambda name: bronze.land(lake, input_dir, name, file_format),
-    )
-    intakes = for_each(
-        spark,
-        (name for name in SOURCES if silver.silver_table(name) not in done),
-        lambda name: silver.log_rejects(lake, stored.bronze(name), name),
-    )
-    wave(
-        SOURCES,
-        silver.silver_table,
-        lambda name: silver.store(lake, stored.bronze(name), name, intakes[name]),
-    )
+    def build(table: str) -> None:
+        gold.build_table(lake, table, stored.silver(RECIPES[table].source))
+
+    yield {
+        table: _Step(table, partial(bronze.land, lake, input_dir, name, file_format), [])
+        for name, table in zip(SOURCES | CODE_LISTS, LAYERS["bronze"])
+    }
+    rejects, cleaned = {}, {}
+    for name, table in zip(SOURCES, LAYERS["silver"]):
+        logged = f"{table} rejects"
+        rejects[logged] = _Step(table, partial(intake, name), [bronze.bronze_table(name)])
+        cleaned[table] = _Step(table, partial(clean, name), [logged])
+    yield rejects | cleaned
     for tables in gold.build_order(STAR):
-        wave(
-            tables,
-            gold.gold_table,
-            lambda name: gold.build_table(lake, name, stored.silver(RECIPES[name].source)),
-        )
-    return lake
+        yield {
+            gold.gold_table(name): _Step(gold.gold_table(name), partial(build, name), _inputs(name))
+            for name in tables
+        }
+
+
+def _inputs(table: str) -> list[str]:
+    recipe = RECIPES[table]
+    source = recipe.source if recipe.source in CODE_LISTS else silver.silver_table(recipe.source)
+    return [source, *(gold.gold_table(step.dimension) for step in recipe.lookups)]
 
 
 def _completed(lake: Lake) -> dict[str, TableRecord]:

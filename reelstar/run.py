@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import TypeVar
@@ -16,7 +16,7 @@ from reelstar.functions.times import moment
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
-CONCURRENT_STEPS = 8
+CONCURRENT_STEPS = 16
 DEFAULT_USER = "reelstar"
 
 _ID_FORMAT = "%Y%m%dT%H%M%S%f"
@@ -51,14 +51,24 @@ FIRST_LOAD = Run(datetime(2024, 1, 1))
 
 
 def for_each(
-    spark: SparkSession, items: Iterable[Item], step: Callable[[Item], Result]
+    spark: SparkSession,
+    items: Iterable[Item],
+    step: Callable[[Item], Result],
+    after: Callable[[Item], Iterable[Item]] = lambda item: (),
 ) -> dict[Item, Result]:
-    """Submit the Spark jobs of independent steps side by side and return each step's result.
+    """Submit the Spark jobs of steps side by side and return each step's result.
 
-    A failure is raised only once the other steps have ended, so their work is kept for a restart.
+    A step waits for those of the earlier items that `after` names, and fails if they do. A failure
+    is raised only once the other steps have ended, so their work is kept for a restart.
     """
+    pending: dict[Item, Future] = {}
+
+    def in_turn(item: Item) -> Result:
+        for earlier in filter(None, map(pending.get, after(item))):
+            earlier.result()
+        return step(item)
+
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
-        pending = {
-            item: pool.submit(inheritable_thread_target(spark)(step), item) for item in items
-        }
+        for item in items:
+            pending[item] = pool.submit(inheritable_thread_target(spark)(in_turn), item)
     return {item: future.result() for item, future in pending.items()}

@@ -1,3 +1,4 @@
+from threading import Event
 from types import SimpleNamespace
 
 import pytest
@@ -46,6 +47,20 @@ def test_a_failing_step_lets_the_others_finish(spark):
     assert len(finished) == 19
 
 
+def test_a_step_waits_for_its_own_inputs_only(spark):
+    inputs = {"slow": [], "quick": [], "after slow": ["slow"], "after quick": ["quick"]}
+    overtaken, finished = Event(), []
+
+    def step(name):
+        assert name != "slow" or overtaken.wait(60)
+        finished.append(name)
+        if name == "after quick":
+            overtaken.set()
+
+    for_each(spark, inputs, step, after=inputs.get)
+    assert finished == ["quick", "after quick", "slow", "after slow"]
+
+
 def test_explicit_settings_are_left_alone(spark):
     name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
     with settings(spark, {name: "false"}):
