@@ -71,11 +71,13 @@ def totals_before(df: DataFrame, part: Column, amount: Column) -> list[int]:
 
 def sized(side: DataFrame, n_bytes: int) -> DataFrame:
     """A join side of measured size, marked for the cheapest join that is safe at that size."""
-    if n_bytes <= BROADCAST_BYTES:
-        return F.broadcast(side)
-    if n_bytes <= HASH_TABLE_BYTES * shuffle_partitions(side):
-        return side.hint("shuffle_hash")
-    return side
+    return F.broadcast(side) if n_bytes <= BROADCAST_BYTES else shuffled(side, n_bytes)
+
+
+def shuffled(side: DataFrame, n_bytes: int) -> DataFrame:
+    """A join side of measured size, marked to be hashed in each task if its share fits there."""
+    fits = n_bytes <= HASH_TABLE_BYTES * shuffle_partitions(side)
+    return side.hint("shuffle_hash" if fits else "merge")
 
 
 def join_by_id(docs: DataFrame, side: DataFrame, how: str) -> DataFrame:

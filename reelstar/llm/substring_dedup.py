@@ -11,7 +11,8 @@ from xxhash import xxh3_128_digest
 
 from reelstar.llm.arrays import bounds_of, covered, true_runs
 from reelstar.llm.batches import map_texts, utf8
-from reelstar.llm.corpus import ROW_BYTES, document_texts, sized, total
+from reelstar.llm.bloom import BloomFilter
+from reelstar.llm.corpus import ROW_BYTES, document_texts, shuffled, sized, total
 from reelstar.llm.shared_keys import shared_keys
 from reelstar.llm.suffix_tree import anchor_words, find_anchors, repeated_ranges
 from reelstar.llm.words import WHITESPACE, Words
@@ -64,13 +65,26 @@ def remove_repeats(
     overlaps = lookup(places, _search_trees(distinct, count, window, tree_suffixes), "digest")
     overlaps = overlaps.where(F.col("doc_id") == F.col("original"))
     place = F.col("place")
-    spans = copies.select("doc_id", F.array(place, place + F.col("length")).alias("span")).union(
+    spans = copies.select("doc_id", F.array(place, place + F.col("length")).alias("spans")).union(
         overlaps.select("doc_id", F.array(place + F.col("start"), place + F.col("end")))
     )
 
-    spans, count = stage_counting(spans)
-    lists = spans.groupBy("doc_id").agg(F.flatten(F.collect_list("span")).alias("spans"))
-    return map_texts(texts.join(sized(lists, count * ROW_BYTES), "doc_id", "left"), _cut, _RESULT)
+    concerned, others = _with_lists(texts, spans)
+    return map_texts(concerned.unionByName(others, allowMissingColumns=True), _cut, _RESULT)
+
+
+def _with_lists(texts: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have `entries`, each with its arrays end to end, and all the others.
+
+    The entries grow with the corpus, so they are never broadcast. Only a Bloom filter of their
+    documents is, which spares the others the shuffle.
+    """
+    entries, count = stage_counting(entries)
+    _, name = entries.columns
+    lists = entries.groupBy("doc_id").agg(F.flatten(F.collect_list(name)).alias(name))
+    probed = BloomFilter(entries.select("doc_id"), count).probe(texts, F.col("doc_id"), "listed")
+    concerned = probed.where("listed").join(shuffled(lists, count * ROW_BYTES), "doc_id", "left")
+    return concerned.drop("listed"), probed.where(~F.col("listed")).drop("listed")
 
 
 def _shared_suffixes(texts: DataFrame, window: int) -> DataFrame:
@@ -111,9 +125,8 @@ def _shared_suffixes(texts: DataFrame, window: int) -> DataFrame:
 
     # Prose has an anchor about every third of a window, and over three bytes to a word.
     expected = total(texts, F.octet_length("text")) // window
-    shared, count = stage_counting(shared_keys(texts, anchor_keys, expected).toDF("key", "doc_id"))
-    lists = shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-    concerned = texts.join(sized(lists, count * ROW_BYTES), "doc_id")
+    shared = shared_keys(texts, anchor_keys, expected).select("owner", F.array("key"))
+    concerned, _ = _with_lists(texts, shared.toDF("doc_id", "keys"))
     return map_texts(concerned, cut_stretches, _SUFFIXES)
 
 
