@@ -20,16 +20,32 @@ Batches = Iterable[pa.RecordBatch]
 
 def map_batches(df: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run `work` once per partition, on its batches."""
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
     _send_library(df.sparkSession.sparkContext)
-    return df.mapInArrow(work, schema)
+    return df.mapInArrow(run, schema)
 
 
 def map_groups(
     df: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Run `work` on the rows of each `key`, which the caller has made few enough for a task."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        result = work(rows)
+        _release_memory()
+        return result
+
     _send_library(df.sparkSession.sparkContext)
-    return df.groupBy(key).applyInArrow(lambda rows: work(rows), schema)
+    return df.groupBy(key).applyInArrow(run, schema)
+
+
+def _release_memory() -> None:
+    # A worker outlives its task, and what Arrow keeps for reuse counts against its executor.
+    pa.default_memory_pool().release_unused()
 
 
 @cache

@@ -18,6 +18,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Rows may be whole documents, and a batch for Python is held outside the heap on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 # Settings that must be in place before a session starts.
@@ -40,7 +42,7 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Give a session the join settings that the jobs count on, leaving explicit ones alone."""
+    """Give a session the settings that the jobs count on, leaving explicit ones alone."""
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
