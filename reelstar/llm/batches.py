@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from reelstar.llm.arrays import opens_run
+from reelstar.llm.arrays import bounds_of, opens_run
 from reelstar.operators.tasks import Batches, map_batches
 
 # The text worked on at once. Its working arrays take some tens of times as much memory.
@@ -26,8 +26,8 @@ def map_texts(
 def text_batches(batches: Batches, n_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that exceed `n_bytes` of `text` by less than one document."""
     for batch in batches:
-        reached = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(opens_run(reached // n_bytes))
+        bytes_before = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        starts = np.flatnonzero(opens_run(bytes_before // n_bytes))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 

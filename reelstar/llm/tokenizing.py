@@ -19,7 +19,7 @@ ID_TYPE = np.dtype("<u4")
 
 # The text that is best encoded at once, and the words that a worker remembers between batches.
 BATCH_BYTES = 8 * 1024**2
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 900_000
 
 _ID_LISTS = pa.list_(pa.uint32())
 _TEXTS_AT_ONCE = 1024
