@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelstar.llm.batches import map_texts, utf8
-from reelstar.llm.corpus import document_texts
+from reelstar.llm.corpus import ROW_BYTES, document_texts, sized
 from reelstar.llm.union_find import LINKS, components, link_batch, spanning_links
 from reelstar.operators.joins import lookup
 from reelstar.operators.tasks import Batches, map_batches
@@ -86,9 +86,11 @@ def close_links(points: DataFrame, count: int, radius: int, tile_size: int) -> D
     widths = _segment_widths(count, radius, tile_size)
     placed = points.withColumn("cell", _cell(F.col("fingerprint"), widths))
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile")
+    crowded, n_crowded = stage_counting(sizes.where(F.col("tiles") > 1))
+    placed = lookup(placed, sized(crowded, n_crowded * ROW_BYTES), "cell", "left")
+    tile = F.pmod(F.xxhash64("fingerprint"), F.coalesce("tiles", F.lit(1))).alias("tile")
     members = F.flatten(F.collect_list(F.array("node", "fingerprint"))).alias("members")
-    tiles = stage(lookup(placed, sizes, "cell").groupBy("cell", tile).agg(members))
+    tiles = stage(placed.groupBy("cell", tile).agg(members))
 
     visits = tiles.withColumn("step", F.explode(F.lit(_steps(widths, radius))))
     visits = visits.withColumn("cell", F.col("cell") + F.col("step"))
