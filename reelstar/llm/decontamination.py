@@ -34,6 +34,9 @@ def contamination(
 
     Rows that share an `item_id` are one item with the windows of all. An item without an id hits
     words like any other but is not listed. A document without words is never contaminated.
+
+    The index holds whole texts, a null one as empty. It leaves out rows without an id, counts rows
+    that share one once, and ignores other columns. No documents give no rows, and no items no hits.
     """
     windows = item_windows(benchmark, width)
     # Stored at once, so that the numbers stay what they are.

@@ -48,6 +48,9 @@ def repeated_lines(
     Copies are compared once. The lines of a band's bucket are first compared with its most common
     line alone, which settles even a huge group of near copies in linear work. Only the lines left
     outside that line's component are then compared with the rest, in tiles of `tile_lines`.
+
+    Rows without an id are left out and rows that share one count once. A null text is empty, texts
+    are read whole, other columns are ignored, and no documents give no rows.
     """
     texts = document_texts(docs)
     buckets, n_candidates = stage_counting(_buckets(texts, similarity))

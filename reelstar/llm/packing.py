@@ -49,6 +49,9 @@ def pack_sequences(
     Documents are dealt by a hash of their ids into pools of about `pool_bytes`, and each pool is
     packed by `plan_sequences` in a task. Ties go to the smaller `doc_id`, so the result does not
     depend on how the input is ordered or partitioned. Sequence ids are unique but have gaps.
+
+    Rows without an id are left out and rows that share one count once. Other columns are ignored,
+    and no documents give no sequences.
     """
 
     def cost(length: int | np.ndarray) -> float | np.ndarray:

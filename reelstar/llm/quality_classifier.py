@@ -71,6 +71,9 @@ def grade_documents(
 
     The tail probability is that of reaching `least_grade`, and a document is kept if it is at least
     `least_probability`. A text without words gets grade 0 for certain. Equal texts fare alike.
+
+    Rows without an id are left out and rows that share one count once. A null text is empty, texts
+    are read whole, other columns are ignored, and no documents give no rows.
     """
     if not 1 <= least_grade <= len(model.thresholds):
         raise ValueError(f"least_grade must be from 1 to {len(model.thresholds)}")

@@ -53,6 +53,9 @@ def judge_quality(
     in `trusted`, another set of documents, over that in `docs`. It is 0 for a text without words,
     and for all texts if `trusted` has none. A document is kept if it passes the base rules and its
     ratio is at least `threshold`. Nothing is drawn at random, so equal texts fare alike.
+
+    Rows without an id are left out and rows that share one count once. A null text is empty, texts
+    are read whole, other columns are ignored, and no documents give no rows.
     """
     texts = document_texts(docs)
     ratios = log_ratios(_counts(document_texts(trusted), buckets), _counts(texts, buckets))

@@ -37,6 +37,9 @@ def shard_documents(
     smaller largest shard. A document's size is its UTF-8 bytes plus one, and slots count from 0.
     With too few groups the last shards stay empty. The rows are stored in order, so writing them
     with `partitionBy("shard")` takes no further shuffle.
+
+    Rows without an id are left out and rows that share one count once. A null text has size 1 and
+    is grouped with the empty one. Other columns pass through, and no documents give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -63,6 +63,9 @@ def near_duplicates(
 
     Documents are linked if their fingerprints differ in at most `radius` bits. Those without words
     all have fingerprint 0 and are linked like any others. Copies are compared only once.
+
+    Rows without an id are left out and rows that share one count once. A null text is empty, texts
+    are read whole, other columns are ignored, and no documents give no rows.
     """
     marked = stage(fingerprints(docs, shingle_words))
     distinct, count = stage_counting(

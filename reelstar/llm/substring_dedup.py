@@ -51,6 +51,9 @@ def remove_repeats(
     A suffix whose first words no other document has cannot lie under a deep node, and is left out
     before any text moves. Equal stretches enter a tree once. The others are divided by prefixes,
     each as long as it takes, into subtrees of about `tree_suffixes` leaves.
+
+    Rows without an id are left out and rows that share one count once. A null text is empty, texts
+    are read whole, other columns are ignored, and no documents give no rows.
     """
     texts = document_texts(docs)
     suffixes = stage(_shared_suffixes(texts, window))

@@ -47,6 +47,8 @@ def write_token_files(
     A block ends with the first document that brings it to `block_ids`, so a very long document
     makes a longer block. A null or empty text is stored as just its end id. No documents give a
     folder that reads back as no rows.
+
+    Rows without an id are left out and rows that share one count once. Other columns are ignored.
     """
 
     def encode(batches: Batches) -> Batches:
