@@ -14,11 +14,14 @@ from reelstar.plans import (
     export,
     gold,
     incremental,
+    lineage,
     profiles,
     refresh,
     serving,
     silver,
+    star_update,
     warehouse,
+    weekly_ratings,
 )
 from reelstar.reports import credits, network, people, ratings, regions, series, titles
 from reelstar.streaming import bronze_lines, rating_readings, title_history
@@ -27,6 +30,8 @@ _JOBS = (
     refresh.full_refresh,
     refresh.resume_refresh,
     refresh.full_refresh_resume,
+    star_update.incremental_refresh,
+    star_update.rebuild_table,
     profiles.source_profile,
     profiles.profile_row_counts,
     profiles.profile_quality_flags,
@@ -63,11 +68,15 @@ _JOBS = (
     gold.gold_fact_title_ratings,
     gold.gold_fact_episodes,
     dates.date_dimension,
+    dates.fiscal_holiday_calendar,
     incremental.title_history_merge,
     incremental.name_upsert,
     incremental.credit_upsert,
+    incremental.genre_profession_merge,
     incremental.ratings_as_of_version,
     incremental.title_change_report,
+    lineage.gold_row_lineage,
+    weekly_ratings.rating_weekly_snapshot,
     checks.check_row_bounds,
     checks.check_row_conservation,
     checks.check_lookup_orphans,
@@ -103,6 +112,7 @@ _JOBS = (
     titles.title_audiences,
     titles.adult_breakdown,
     titles.title_overview,
+    titles.title_overview_after_merge,
     titles.title_quantiles_approx,
     series.episodes_per_season,
     series.season_distribution,

@@ -16,7 +16,7 @@ from reelstar.run import Run, for_each
 from reelstar.sources import delimited, refresh_lines
 from reelstar.sources.lake import Lake, TableRecord
 from reelstar.sources.ranged_parts import Span
-from reelstar.sources.tables import CODE_LISTS, SOURCES, Source, read_table
+from reelstar.sources.tables import CODE_LISTS, SCHEMAS, SOURCES, Source, read_table
 
 log = logging.getLogger(__name__)
 
@@ -165,6 +165,12 @@ def land_lines(lake: Lake, lines: DataFrame, part: str) -> None:
     for_each(lake.spark, routes, add_new)
 
 
+def landed_rows(lake: Lake, source: str) -> DataFrame:
+    """All accepted lines of a source that the lake has landed, as its text columns."""
+    no_lines = literal_rows(lake.spark, [], SCHEMAS["refresh_lines"])
+    return lake.read_parts(REFRESH_TABLES[source], refresh_lines.accepted_rows(no_lines, source))
+
+
 def bronze_ingest_refresh(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from reelstar.functions.cleansing import UNKNOWN
 from reelstar.operators.joins import keep_known, lookup_salted
 from reelstar.operators.sizing import is_broadcast
 from reelstar.plans.bronze import bronze_table
-from reelstar.plans.gold import cleaned_source, first_versions, gold_table, stored_source
+from reelstar.plans.gold import cleaned_source, gold_table, linked_titles, stored_source
 from reelstar.plans.model import CODE_DIMENSIONS, STAR, UNKNOWN_KEY
 from reelstar.plans.recipes import (
     PERSON,
@@ -31,9 +31,10 @@ from reelstar.plans.recipes import (
     fallible_lookups,
     surviving_titles,
 )
+from reelstar.plans.status import read_status, require_settled
 from reelstar.run import for_each
 from reelstar.session import stage
-from reelstar.sources.lake import Lake
+from reelstar.sources.lake import Lake, TableRecord
 from reelstar.sources.tables import read_table
 
 CODE_KINDS = ("region", "language")
@@ -152,6 +153,7 @@ class StoredCatalogue(Catalogue):
         self.lake = lake
         self.lake_dir = lake.root
         self._builds: dict[str, str] = {}
+        self._status = read_status(lake)
 
     def bronze(self, source: str) -> DataFrame:
         return self.lake.read(bronze_table(source))
@@ -160,11 +162,16 @@ class StoredCatalogue(Catalogue):
         return stored_source(self.lake, source)
 
     def gold(self, table: str) -> DataFrame:
+        return self.lake.load([self._record(table)])
+
+    def _record(self, table: str) -> TableRecord:
+        if require_settled(self.lake) != self._status:
+            raise StaleTableError(f"{self.lake.root} was refreshed while it was being read")
         record = self.lake.require(gold_table(table))
         for name, build in ({gold_table(table): record.build} | record.built_on).items():
             if self._builds.setdefault(name, build) != build:
                 raise StaleTableError(f"{name} was built again while it was being read")
-        return self.lake.load([record])
+        return record
 
     def known(self, dimension: str) -> DataFrame:
         return self.gold(dimension).select(STAR[dimension].natural_key)
@@ -185,15 +192,7 @@ class StoredCatalogue(Catalogue):
 
     @cached_property
     def titles(self) -> DataFrame:
-        """The current version of each title, under the key that facts and bridges know it by."""
-        versions = self.gold("dim_title")
-        if not self.lake.require(gold_table("dim_title")).findings["closed_versions"]:
-            return versions
-        superseded = first_versions(versions).where(~F.col("is_current"))
-        first_keys = superseded.select("tconst", F.col("title_key").alias("_first_key"))
-        current = versions.where("is_current").join(first_keys, "tconst", "left")
-        keyed = current.withColumn("title_key", F.coalesce("_first_key", "title_key"))
-        return keyed.select(versions.columns)
+        return linked_titles(self.lake, self._record("dim_title"))
 
     def _listed(self, kind: str) -> DataFrame:
         return self.gold(f"dim_{kind}").where(F.col(f"{kind}_key") != UNKNOWN_KEY)

@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar.operators.frames import literal_rows
 from reelstar.sources.delimited import QUOTED_CSV
 from reelstar.sources.lake import Lake
 from reelstar.sources.tables import read_table
 
 DATE_TABLE = "gold_dim_date"
 
+HOLIDAY_SCHEMA = "full_date date, holiday_name string"
+
+# The holidays that are marked unless the caller lists others.
+HOLIDAYS = (
+    (date(2023, 12, 25), "Winter Feast"),
+    (date(2024, 1, 1), "New Year"),
+    (date(2024, 3, 29), "Spring Day"),
+)
+
+
+def date_key(day: Column) -> Column:
+    """A date's key in the calendar: the number YYYYMMDD."""
+    return (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).alias("date_key")
+
 
 def calendar(events: DataFrame, time: str) -> DataFrame:
     """One row per day of every year from the earliest to the latest `time`, without gaps."""
@@ -23,7 +41,7 @@ def calendar(events: DataFrame, time: str) -> DataFrame:
     day = F.col("full_date")
     day_of_week = F.weekday(day) + 1
     return days.select(
-        (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).alias("date_key"),
+        date_key(day),
         day,
         day_of_week.alias("day_of_week"),
         F.date_format(day, "EEEE").alias("day_name"),
@@ -40,11 +58,17 @@ def calendar(events: DataFrame, time: str) -> DataFrame:
 
 
 def with_fiscal_periods(days: DataFrame, first_month: int) -> DataFrame:
-    """Add `fiscal_year`, named after the calendar year in which it ends, and `fiscal_quarter`."""
+    """Add the fiscal year, named after the year in which it ends, and its quarter and period."""
     if not 1 <= first_month <= 12:
         raise ValueError("a fiscal year must start in a month from 1 to 12")
     shifted = F.add_months("full_date", (13 - first_month) % 12)
-    return days.withColumns({"fiscal_year": F.year(shifted), "fiscal_quarter": F.quarter(shifted)})
+    return days.withColumns(
+        {
+            "fiscal_year": F.year(shifted),
+            "fiscal_quarter": F.quarter(shifted),
+            "fiscal_period": F.month(shifted),
+        }
+    )
 
 
 def with_holidays(days: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -65,15 +89,37 @@ def date_dimension(
 ) -> DataFrame:
     """Store the calendar of the years in which ratings were recorded.
 
-    `first_fiscal_month` adds fiscal years and quarters. `holidays`, a CSV file of dates and names
-    with a header, adds those.
+    `first_fiscal_month` adds fiscal years, quarters and periods. `holidays`, a CSV file of dates
+    and names with a header, adds those.
     """
     lake = Lake(spark, lake_dir)
     days = calendar(read_table(spark, data_dir, "rating_readings"), "recorded_at")
     if first_fiscal_month is not None:
         days = with_fiscal_periods(days, first_fiscal_month)
     if holidays:
-        reader = spark.read.schema("full_date date, holiday_name string").options(**QUOTED_CSV)
+        reader = spark.read.schema(HOLIDAY_SCHEMA).options(**QUOTED_CSV)
         days = with_holidays(days, reader.csv(holidays, mode="FAILFAST"))
     lake.overwrite(DATE_TABLE, days)
     return lake.read(DATE_TABLE)
+
+
+def fiscal_holiday_calendar(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    first_fiscal_month: int = 4,
+    holidays: Iterable[tuple[date, str]] = HOLIDAYS,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Store the calendar with holidays and fiscal periods, and return those for every day.
+
+    SQL can afterwards read the whole calendar by name in `namespace`.
+    """
+    lake = Lake(spark, lake_dir)
+    listed = ({"full_date": day.isoformat(), "holiday_name": name} for day, name in holidays)
+    days = calendar(read_table(spark, data_dir, "rating_readings"), "recorded_at")
+    days = with_fiscal_periods(days, first_fiscal_month)
+    lake.overwrite(DATE_TABLE, with_holidays(days, literal_rows(spark, listed, HOLIDAY_SCHEMA)))
+    return spark.table(f"{lake.register(namespace)}.{DATE_TABLE}").select(
+        "date_key", "is_holiday", "holiday_name", "fiscal_year", "fiscal_quarter", "fiscal_period"
+    )

@@ -14,6 +14,7 @@ from reelstar.operators.frames import literal_rows, stack
 from reelstar.operators.layout import in_files
 from reelstar.plans.gold import build_star, gold_table
 from reelstar.plans.model import STAR
+from reelstar.plans.status import require_settled
 from reelstar.run import for_each
 from reelstar.sources.files import Files
 from reelstar.sources.lake import Lake
@@ -43,6 +44,7 @@ def export_star(
     max_rows_per_file: int | None = None,
 ) -> None:
     """Overwrite one folder per star table with all its rows and columns."""
+    require_settled(lake)
     records = {table: lake.require(gold_table(table)) for table in STAR}
 
     def export(table: str) -> None:

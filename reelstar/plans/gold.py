@@ -27,8 +27,9 @@ from reelstar.plans.model import (
     UNKNOWN_KEY,
 )
 from reelstar.plans.recipes import RECIPES, Lookup
+from reelstar.plans.status import highest_linked_key
 from reelstar.run import FIRST_LOAD, Run, for_each
-from reelstar.sources.lake import Lake, TableRecord
+from reelstar.sources.lake import Inspection, Lake, TableRecord
 from reelstar.sources.tables import CODE_LISTS, SOURCES, read_table
 
 
@@ -49,9 +50,29 @@ def build_order(tables: Iterable[str]) -> list[list[str]]:
     return [dimensions, [table for table in STAR if table in needed and table not in dimensions]]
 
 
-def first_versions(titles: DataFrame) -> DataFrame:
-    """The first version of each title. Facts and bridges hold its key, which outlasts any merge."""
-    return titles.where(F.col("effective_date") == F.col("created_date"))
+def builds(lake: Lake, tables: Iterable[str]) -> dict[str, str]:
+    """The present builds of some star tables, for a table that is about to hold their keys."""
+    return {table: lake.require(table).build for table in map(gold_table, tables)}
+
+
+def linked_titles(lake: Lake, record: TableRecord) -> DataFrame:
+    """The current version of each title, under the key that facts and bridges know it by.
+
+    That is the key it had at the last full or incremental refresh, or its first if it came later.
+    The title dimension can therefore be merged by itself without any link being lost.
+    """
+    versions, key = lake.load([record]), F.col("title_key")
+    if not record.findings["closed_versions"]:
+        return versions
+    current = versions.where("is_current")
+    highest = highest_linked_key(lake, gold_table("dim_title"))
+    if highest == record.findings["row_count"]:
+        return current
+    linked = F.coalesce(F.max(F.when(key <= highest, key)), F.min(key)).alias("_linked")
+    earlier = versions.where(~F.col("is_current")).groupBy("tconst").agg(linked)
+    known_as = F.coalesce(F.when(key > highest, F.col("_linked")), key)
+    keyed = current.join(earlier, "tconst", "left").withColumn("title_key", known_as)
+    return keyed.select(versions.columns)
 
 
 def resolve(lake: Lake, rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
@@ -66,9 +87,8 @@ def resolve(lake: Lake, rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame
 
 
 def _members(lake: Lake, step: Lookup) -> DataFrame:
-    spec, members = STAR[step.dimension], lake.read(gold_table(step.dimension))
-    if step.dimension == "dim_title":
-        members = first_versions(members)
+    spec, record = STAR[step.dimension], lake.require(gold_table(step.dimension))
+    members = linked_titles(lake, record) if step.dimension == "dim_title" else lake.load([record])
     members = members.select(spec.natural_key, spec.key)
     if step.dimension in CODE_DIMENSIONS:
         members = members.groupBy(F.lower(spec.natural_key)).agg(F.min(spec.key))
@@ -82,11 +102,26 @@ def is_orphan(lookups: Sequence[Lookup]) -> Column:
 
 def build_table(lake: Lake, table: str, source: DataFrame) -> TableRecord:
     """Overwrite one star table from its cleaned source. Its dimensions must already be stored."""
+    built_on = builds(lake, (step.dimension for step in RECIPES[table].lookups))
+    return lake.overwrite(gold_table(table), *_keyed_rows(lake, table, source, lake.run), built_on)
+
+
+def relink_table(lake: Lake, table: str) -> TableRecord:
+    """Revise a fact or bridge to what stored Silver gives with the dimensions as they are now.
+
+    The rows keep the dates of their load and get the audit columns of this run.
+    """
+    source, record = stored_source(lake, RECIPES[table].source), lake.require(gold_table(table))
+    rows, inspect = _keyed_rows(lake, table, source, record.loaded_by)
+    return lake.revise(gold_table(table), rows, inspect, renumbered=True)
+
+
+def _keyed_rows(
+    lake: Lake, table: str, source: DataFrame, load: Run
+) -> tuple[DataFrame, Inspection]:
     spec, recipe = STAR[table], RECIPES[table]
-    dimensions = {gold_table(step.dimension) for step in recipe.lookups}
-    built_on = {dimension: lake.require(dimension).build for dimension in dimensions}
     rows = resolve(lake, recipe.candidates(source), recipe.lookups)
-    stamps = audit_stamps(lake.run) | _first_load_dates(lake.run)
+    stamps = audit_stamps(lake.run) | _first_load_dates(load)
     wanted = {*spec.columns, *recipe.key_order} - stamps.keys()
     rows = rows.select(*(column for column in rows.columns if column in wanted))
 
@@ -110,8 +145,7 @@ def build_table(lake: Lake, table: str, source: DataFrame) -> TableRecord:
     def inspect(stored: DataFrame) -> dict:
         return inspect_table(table, stored) | (orphans.get if recipe.lookups else {})
 
-    rows = rows.withColumns(stamps).select(spec.columns)
-    return lake.overwrite(gold_table(table), rows, inspect, built_on)
+    return rows.withColumns(stamps).select(spec.columns), inspect
 
 
 def _first_load_dates(run: Run) -> dict[str, Column]:

@@ -1,4 +1,4 @@
-"""Bring the stored star up to date from the partial snapshots that follow the first load.
+"""Bring single star tables up to date from the partial snapshots that follow the first load.
 
 Each job starts from the table in the lake, building it from the first snapshot if it is not there,
 and applies the snapshots taken after that table was loaded. It publishes the next version only
@@ -8,7 +8,7 @@ recorded change is ignored here; `streaming.title_history` is the job that rewri
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from datetime import datetime
 
@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from reelstar.errors import DataQualityError
 from reelstar.functions.times import moment, seconds_text
 from reelstar.operators import history
-from reelstar.operators.frames import measure, named
-from reelstar.operators.joins import lookup_as_of
-from reelstar.operators.keys import assign_keys, highest_key, smallest_per_key
-from reelstar.operators.ranking import top_k
-from reelstar.plans import gold, silver
-from reelstar.plans.model import AUDIT_FIELDS, STAR
+from reelstar.operators.frames import measure, named, stack
+from reelstar.operators.joins import lookup_as_of, lookup_salted
+from reelstar.operators.keys import smallest_per_key
+from reelstar.plans import bronze, gold, silver
+from reelstar.plans.catalogue import StoredCatalogue
+from reelstar.plans.list_bridges import LIST_BRIDGES, merge_lists
+from reelstar.plans.model import AUDIT_FIELDS
 from reelstar.plans.recipes import RECIPES, surviving_people, surviving_titles
-from reelstar.run import FIRST_LOAD, Run
+from reelstar.plans.status import highest_linked_key, require_settled
+from reelstar.run import FIRST_LOAD, Run, for_each
 from reelstar.session import stage, stage_counting
 from reelstar.sources.lake import Inspection, Lake, TableRecord
 from reelstar.sources.refresh_lines import accepted_rows
@@ -41,17 +43,22 @@ CREDIT_POSITION = ("title_key", "ordering")
 CREDIT_VALUES = ("name_key", "category", "job", "characters")
 
 
-def _loaded_at(lake: Lake, table: str) -> datetime:
-    return lake.require(table).loaded_by.at
+def loaded_at(lake: Lake, table: str) -> datetime:
+    return lake.require(gold.gold_table(table)).loaded_by.at
 
 
-def _later_rows(lines: DataFrame, source: str, since: datetime) -> DataFrame:
-    return accepted_rows(lines.where(F.col("snapshot_at") > moment(since)), source)
+def _taken_after(rows: DataFrame, since: datetime) -> DataFrame:
+    return rows.where(F.col("snapshot_at") > moment(since))
+
+
+def later_rows(lake: Lake, table: str, accepted: DataFrame) -> DataFrame:
+    """Those accepted lines of a star table's source that came after its load, cleaned."""
+    return silver.clean(_taken_after(accepted, loaded_at(lake, table)), RECIPES[table].source)
 
 
 def title_observations(lines: DataFrame, since: datetime = FIRST_LOAD.at) -> DataFrame:
     """One row per title and snapshot taken after `since` that holds it."""
-    rows = _later_rows(lines, "title_basics", since)
+    rows = accepted_rows(_taken_after(lines, since), "title_basics")
     return surviving_titles(silver.clean(rows, "title_basics"), "snapshot_at")
 
 
@@ -72,10 +79,19 @@ def _revise(
 def merge_titles(lake: Lake, lines: DataFrame) -> TableRecord:
     """Merge title lines into the stored dimension, keeping the history of the tracked columns.
 
-    If the lake links titles to genres, the titles that merges have added get their links too.
+    If the lake links titles to genres, the lines are landed and those links follow them too.
     """
+    record = merge_title_rows(lake, accepted_rows(lines, "title_basics"))
+    if lake.holds(gold.gold_table("bridge_title_genre")):
+        bronze.land_lines(lake, lines, Run.now().id)
+        merge_landed_lists(lake, "bridge_title_genre")
+    return record
+
+
+def merge_title_rows(lake: Lake, accepted: DataFrame) -> TableRecord:
+    """Merge parsed title lines into the stored dimension alone."""
     table, stamps = gold.gold_table("dim_title"), gold.audit_stamps(lake.run)
-    observations = stage(title_observations(lines, _loaded_at(lake, table)))
+    observations = stage(surviving_titles(later_rows(lake, "dim_title", accepted), "snapshot_at"))
 
     def merge(stored: DataFrame) -> DataFrame:
         return history.merge_history(stored, observations, TITLE_HISTORY, "title_key", stamps)
@@ -86,43 +102,24 @@ def merge_titles(lake: Lake, lines: DataFrame) -> TableRecord:
             raise DataQualityError(f"the merge would leave {faults} gaps or overlaps in {table}")
         return measure(stored, closed_versions=F.count_if(~F.col("is_current")))
 
-    record = _revise(lake, table, merge, inspect)
-    if lake.holds(gold.gold_table("bridge_title_genre")):
-        _link_added_titles(lake, lines)
-    return record
-
-
-def _link_added_titles(lake: Lake, lines: DataFrame) -> None:
-    """Give each title that came after the load, and has no genre yet, those of its latest line."""
-    recipe, titles = RECIPES["bridge_title_genre"], gold.gold_table("dim_title")
-    since = _loaded_at(lake, titles)
-    added = gold.first_versions(lake.read(titles)).where(F.col("created_date") > moment(since))
-    bare = added.join(lake.read(gold.gold_table("bridge_title_genre")), "title_key", "left_anti")
-    rows = _later_rows(lines, recipe.source, since).join(bare, "tconst", "left_semi")
-    newest_first = [F.desc("snapshot_at"), "genres"]
-    latest = top_k(silver.clean(rows, recipe.source), newest_first, 1, by=["tconst"])
-    links = stage(recipe.candidates(latest))
-
-    genres = lake.read(gold.gold_table("dim_genre"))
-    unlisted = links.select("genre_name").distinct().join(genres, "genre_name", "left_anti")
-    _add_rows(lake, "dim_genre", unlisted)
-    _add_rows(lake, "bridge_title_genre", gold.resolve(lake, links, recipe.lookups))
+    return _revise(lake, table, merge, inspect)
 
 
-def _add_rows(lake: Lake, table: str, rows: DataFrame) -> None:
-    if rows.isEmpty():
-        return
-    key, stored = STAR[table].key, lake.read(gold.gold_table(table))
-    numbered = assign_keys(rows, RECIPES[table].key_order, key, after=highest_key(stored, key))
-    added = numbered.withColumns(gold.audit_stamps(lake.run)).select(stored.columns)
-    lake.revise(gold.gold_table(table), stored.union(added), measure)
+def merge_landed_lists(lake: Lake, bridge: str) -> None:
+    """Merge all landed lines into the genre or profession bridge, so that their order is moot."""
+    landed = bronze.landed_rows(lake, RECIPES[bridge].source)
+    merge_lists(lake, bridge, later_rows(lake, bridge, landed))
 
 
 def upsert_people(lake: Lake, lines: DataFrame) -> TableRecord:
     """Overwrite known people with their latest values and add the new ones."""
+    return upsert_person_rows(lake, accepted_rows(lines, "name_basics"))
+
+
+def upsert_person_rows(lake: Lake, accepted: DataFrame) -> TableRecord:
+    """`upsert_people` for lines that are already parsed."""
     table, stamps = gold.gold_table("dim_name"), gold.audit_stamps(lake.run)
-    rows = _later_rows(lines, "name_basics", _loaded_at(lake, table))
-    observations = surviving_people(silver.clean(rows, "name_basics"), "snapshot_at")
+    observations = surviving_people(later_rows(lake, "dim_name", accepted), "snapshot_at")
 
     def upsert(stored: DataFrame) -> DataFrame:
         return history.upsert(stored, observations, ["nconst"], "name_key", stamps)
@@ -130,15 +127,32 @@ def upsert_people(lake: Lake, lines: DataFrame) -> TableRecord:
     return _revise(lake, table, upsert, measure)
 
 
+def usable_credits(lake: Lake, cleaned: DataFrame) -> DataFrame:
+    """The credit lines with a position, and a title and person that the stored credits could have.
+
+    Titles and people that were merged since the credits were last looked up do not count yet.
+    """
+    recipe = RECIPES["dim_principals"]
+    usable = F.isnotnull("ordering")
+    for step in recipe.lookups:
+        highest = highest_linked_key(lake, gold.gold_table(step.dimension))
+        usable &= F.col(step.foreign_key) <= highest
+    return gold.resolve(lake, recipe.candidates(cleaned), recipe.lookups).where(usable)
+
+
 def upsert_credits(lake: Lake, lines: DataFrame) -> TableRecord:
     """Correct and add credits by title and billing position, and count the lines of no use."""
-    table, recipe = gold.gold_table("dim_principals"), RECIPES["dim_principals"]
-    accepted = _later_rows(lines, recipe.source, _loaded_at(lake, table))
-    candidates = recipe.candidates(silver.clean(accepted, recipe.source))
+    return upsert_credit_rows(lake, accepted_rows(lines, "title_principals"))
+
+
+def upsert_credit_rows(lake: Lake, accepted: DataFrame) -> TableRecord:
+    """`upsert_credits` for lines that are already parsed."""
+    table = gold.gold_table("dim_principals")
+    accepted = _taken_after(accepted, loaded_at(lake, "dim_principals"))
     usable, usable_lines = stage_counting(
-        gold.resolve(lake, candidates, recipe.lookups)
-        .where(~gold.is_orphan(recipe.lookups) & F.isnotnull("ordering"))
-        .select(*CREDIT_POSITION, "snapshot_at", *CREDIT_VALUES)
+        usable_credits(lake, silver.clean(accepted, "title_principals")).select(
+            *CREDIT_POSITION, "snapshot_at", *CREDIT_VALUES
+        )
     )
     observations = smallest_per_key(usable, [*CREDIT_POSITION, "snapshot_at"])
     dropped = {"dropped_lines": accepted.count() - usable_lines}
@@ -151,12 +165,14 @@ def upsert_credits(lake: Lake, lines: DataFrame) -> TableRecord:
     return replace(record, findings=record.findings | dropped)
 
 
-def _lake_with(
-    spark: SparkSession, data_dir: str, lake_dir: str | None, table: str, run: Run | None
+def lake_with(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, tables: Iterable[str], run: Run | None
 ) -> Lake:
+    """The lake to merge in. Any of the tables that it lacks is built from the first snapshot."""
     lake = Lake(spark, lake_dir, run)
-    if lake.record(gold.gold_table(table)) is None:
-        gold.build_star(spark, data_dir, lake.root, [table], keep_stored=True)
+    require_settled(lake)
+    if absent := [table for table in tables if lake.record(gold.gold_table(table)) is None]:
+        gold.build_star(spark, data_dir, lake.root, absent, keep_stored=True)
     return lake
 
 
@@ -169,7 +185,7 @@ def title_history_merge(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Merge the later snapshots into the title dimension and return all its versions."""
-    lake = _lake_with(spark, data_dir, lake_dir, "dim_title", run)
+    lake = lake_with(spark, data_dir, lake_dir, ["dim_title"], run)
     merge_titles(lake, read_table(spark, data_dir, "refresh_lines"))
     versions = _published(lake, "dim_title", "effective_date", "end_date", "modified_date")
     return versions.select(*versions.drop("created_date", "is_current").columns, "is_current")
@@ -179,7 +195,7 @@ def name_upsert(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Upsert the later snapshots into the person dimension and return it."""
-    lake = _lake_with(spark, data_dir, lake_dir, "dim_name", run)
+    lake = lake_with(spark, data_dir, lake_dir, ["dim_name"], run)
     upsert_people(lake, read_table(spark, data_dir, "refresh_lines"))
     return _published(lake, "dim_name", "modified_date")
 
@@ -188,16 +204,50 @@ def credit_upsert(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Upsert the later snapshots into the credits table and return it."""
-    lake = _lake_with(spark, data_dir, lake_dir, "dim_principals", run)
+    lake = lake_with(spark, data_dir, lake_dir, ["dim_principals"], run)
     upsert_credits(lake, read_table(spark, data_dir, "refresh_lines"))
     return _published(lake, "dim_principals", "modified_date")
 
 
+def genre_profession_merge(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, run: Run | None = None
+) -> DataFrame:
+    """Merge the later snapshots into titles, people, genres and professions, and list all links.
+
+    A title's `owner_key` is that of its current version.
+    """
+    lake = lake_with(spark, data_dir, lake_dir, LIST_BRIDGES, run)
+    lines = read_table(spark, data_dir, "refresh_lines")
+    for_each(spark, (merge_titles, upsert_people), lambda merge: merge(lake, lines))
+    merge_landed_lists(lake, "bridge_profession")
+
+    stored, no_number = StoredCatalogue(lake), F.lit(None).cast("int")
+    current = stored.gold("dim_title").where("is_current")
+    titles = stored.title_ids.join(current.selectExpr("tconst", "title_key AS owner_key"), "tconst")
+    genres = lookup_salted(stored.genres, {"title_key": stage(titles)}).select(
+        F.lit(gold.gold_table("bridge_title_genre")).alias("table_name"),
+        F.col("tconst").alias("natural_key"),
+        "owner_key",
+        F.col("genre_name").alias("member"),
+        "genre_order",
+        no_number.alias("is_primary"),
+    )
+    professions = lookup_salted(stored.professions, {"name_key": stored.person_ids}).select(
+        F.lit(gold.gold_table("bridge_profession")),
+        "nconst",
+        "name_key",
+        "profession",
+        no_number,
+        "is_primary",
+    )
+    return genres.union(professions)
+
+
 def ratings_as_of_version(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, run: Run | None = None
 ) -> DataFrame:
     """Bring title history up to date, then give each rating reading the version of its moment."""
-    lake = _lake_with(spark, data_dir, lake_dir, "dim_title", run)
+    lake = lake_with(spark, data_dir, lake_dir, ["dim_title"], run)
     merge_titles(lake, read_table(spark, data_dir, "refresh_lines"))
     readings = silver.clean(read_table(spark, data_dir, "rating_readings"), "title_ratings")
     versions = lake.read(gold.gold_table("dim_title"))

@@ -12,6 +12,7 @@ from reelstar.operators.constraints import Field
 from reelstar.operators.frames import stack
 from reelstar.plans.gold import build_star, gold_table
 from reelstar.plans.model import STAR
+from reelstar.plans.status import require_settled
 from reelstar.run import Run
 from reelstar.sources.lake import Lake
 from reelstar.sources.metastore import confirm_listed
@@ -37,6 +38,7 @@ def publish_views(lake: Lake, namespace: str | None = None) -> str:
 
     The views follow their tables through every later refresh, merge and clustering.
     """
+    require_settled(lake)
     for table in STAR:
         lake.require(gold_table(table))
     tables = lake.register(namespace and f"{namespace}_tables")

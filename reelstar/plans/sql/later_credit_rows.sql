@@ -12,10 +12,11 @@ SELECT
        ELSE 'Unknown' END AS job,
   CASE WHEN lower(trim(characters, ' ')) NOT IN ('', 'none', '\n')
        THEN regexp_replace(regexp_replace(trim(characters, ' '), '^\["', ''), '"\]$', '')
-       ELSE 'Unknown' END AS characters
+       ELSE 'Unknown' END AS characters,
+  received_at, file_id, line_no
 FROM (
   SELECT
-    snapshot_at,
+    snapshot_at, received_at, file_id, line_no,
     cells[1] AS tconst,
     cells[2] AS ordering,
     cells[3] AS nconst,

@@ -8,10 +8,11 @@ SELECT
   coalesce(TRY_CAST(regexp_extract(birth_year, '^ *([+-]?[0-9]+) *$', 1) AS INTEGER), -9999)
     AS birth_year,
   coalesce(TRY_CAST(regexp_extract(death_year, '^ *([+-]?[0-9]+) *$', 1) AS INTEGER), -9999)
-    AS death_year
+    AS death_year,
+  received_at, file_id, line_no
 FROM (
   SELECT
-    snapshot_at,
+    snapshot_at, received_at, file_id, line_no,
     cells[1] AS nconst,
     cells[2] AS primary_name,
     cells[3] AS birth_year,

@@ -19,10 +19,11 @@ SELECT
   coalesce(TRY_CAST(regexp_extract(end_year, '^ *([+-]?[0-9]+) *$', 1) AS INTEGER), -9999)
     AS end_year,
   coalesce(TRY_CAST(regexp_extract(runtime_minutes, '^ *([+-]?[0-9]+) *$', 1) AS INTEGER), -9999)
-    AS runtime_minutes
+    AS runtime_minutes,
+  received_at, file_id, line_no
 FROM (
   SELECT
-    snapshot_at,
+    snapshot_at, received_at, file_id, line_no,
     cells[1] AS tconst,
     cells[2] AS title_type,
     cells[3] AS primary_title,

@@ -6,7 +6,7 @@ FROM (
   SELECT *, min(snapshot_at) OVER (PARTITION BY nconst) AS first_seen
   FROM (
     SELECT TIMESTAMP '2024-01-01' AS snapshot_at, * EXCLUDE (name_key) FROM gold_dim_name
-    UNION ALL
+    UNION ALL BY NAME
     SELECT * FROM later_name_rows
   )
   QUALIFY row_number() OVER (

@@ -17,7 +17,7 @@ FROM (
     TIMESTAMP '2024-01-01' AS snapshot_at,
     * EXCLUDE (title_key, effective_date, end_date, is_current)
   FROM gold_dim_title
-  UNION ALL
+  UNION ALL BY NAME
   (SELECT DISTINCT ON (snapshot_at, tconst) * FROM later_title_rows ORDER BY ALL)
 )
 WINDOW earlier AS (PARTITION BY tconst ORDER BY snapshot_at)

@@ -11,9 +11,11 @@ from reelstar.functions.cleansing import known_number
 from reelstar.operators.frames import stack
 from reelstar.operators.joins import keep_known
 from reelstar.operators.ranking import top_k, with_share
-from reelstar.plans.catalogue import CODE_KINDS, open_catalogue
+from reelstar.plans.catalogue import CODE_KINDS, Catalogue, StoredCatalogue, open_catalogue
 from reelstar.plans.recipes import SERIES, TITLE
+from reelstar.plans.star_update import updated_lake
 from reelstar.reports.filters import dated, movies, only
+from reelstar.run import Run
 
 # The rank error of the percentile sketch is at most one part in this many.
 PERCENTILE_ACCURACY = 10_000
@@ -103,12 +105,20 @@ def adult_breakdown(spark: SparkSession, location: str) -> DataFrame:
 
 
 def title_overview(spark: SparkSession, location: str) -> DataFrame:
-    """One wide row per title, with the number of distinct things it has of each kind.
+    """One wide row per title, with the number of distinct things it has of each kind."""
+    return _overview(open_catalogue(spark, location, rejoins=[TITLE, SERIES])).drop("title_key")
 
-    The links of all bridges are stacked and counted together before they meet the title, so no
-    bridge multiplies another, and the widest rows are joined only once.
-    """
-    catalogue = open_catalogue(spark, location, rejoins=[TITLE, SERIES])
+
+def title_overview_after_merge(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, run: Run | None = None
+) -> DataFrame:
+    """Apply any new snapshots to the star, then give `title_overview` with each current key."""
+    return _overview(StoredCatalogue(updated_lake(spark, data_dir, lake_dir, run)))
+
+
+def _overview(catalogue: Catalogue) -> DataFrame:
+    # The links of all bridges are stacked and counted together before they meet the title, so no
+    # bridge multiplies another, and the widest rows are joined only once.
     episodes = keep_known(catalogue.episodes, title_key=catalogue.title_ids.select("title_key"))
     codes = catalogue.akas(*CODE_KINDS).select(
         "title_key", *(F.col(f"{kind}_code").alias(kind) for kind in CODE_KINDS)
@@ -143,6 +153,7 @@ def title_overview(spark: SparkSession, location: str) -> DataFrame:
         .join(counts, "title_key", "left")
         .fillna(0, subset=list(columns.values()))
         .select(
+            "title_key",
             "tconst",
             "primary_title",
             "title_type",

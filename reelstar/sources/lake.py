@@ -61,6 +61,12 @@ class TableRecord:
     built_on: dict[str, str] = field(default_factory=dict)
     # Whether the rows make sense by themselves, so that SQL may be shown them.
     listed: bool = True
+    # The row count that the load recorded, once a revision has replaced its findings.
+    loaded_rows: int | None = None
+
+    @property
+    def rows_at_load(self) -> int | None:
+        return self.findings.get("row_count") if self.loaded_rows is None else self.loaded_rows
 
     @property
     def loaded_by(self) -> Run:
@@ -129,11 +135,27 @@ class Lake:
         record = self._new_record(*self._next_version(table, self.record(table)))
         return self._write(table, replace(record, built_on=dict(built_on or {})), rows, inspect)
 
-    def revise(self, table: str, rows: DataFrame, inspect: Inspection | None = None) -> TableRecord:
-        """Store the next version of a table, in which every key still means what it meant."""
+    def revise(
+        self,
+        table: str,
+        rows: DataFrame,
+        inspect: Inspection | None = None,
+        renumbered: bool = False,
+    ) -> TableRecord:
+        """Store the next version of a table, in which every key still means what it meant.
+
+        If its own keys are `renumbered`, it is a new build of the same load.
+        """
         latest = self.require(table)
         folder, version = self._next_version(table, latest)
-        revision = replace(latest, folder=folder, version=version, revised_by=self.run.id)
+        revision = replace(
+            latest,
+            folder=folder,
+            version=version,
+            revised_by=self.run.id,
+            build=uuid.uuid4().hex if renumbered else latest.build,
+            loaded_rows=latest.rows_at_load,
+        )
         return self._write(table, revision, rows, inspect)
 
     def append(

@@ -53,7 +53,16 @@ def built_lake(spark, data_dir):
     return refresh(spark, data_dir, run=FIRST_LOAD)
 
 
+@pytest.fixture(scope="session")
+def copy_of(spark, tmp_path_factory):
+    def copy(lake):
+        target = tmp_path_factory.mktemp("copy") / "lake"
+        return Lake(spark, str(shutil.copytree(urlparse(lake.root).path, target)))
+
+    return copy
+
+
 @pytest.fixture
-def own_lake(spark, built_lake, tmp_path):
+def own_lake(copy_of, built_lake):
     """A copy of the refreshed lake that a test may change."""
-    return Lake(spark, str(shutil.copytree(urlparse(built_lake.root).path, tmp_path / "lake")))
+    return copy_of(built_lake)

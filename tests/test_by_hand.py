@@ -86,8 +86,19 @@ def test_fiscal_periods_and_holidays(spark, folder, tmp_path):
     holidays = tmp_path / "holidays.csv"
     holidays.write_text("date,name\n2024-10-01,Reel Day\n2024-10-01,Star Day\n")
     days = JOBS["date_dimension"](spark, folder, first_fiscal_month=10, holidays=str(holidays))
-    turn = days.where("date_key BETWEEN 20240930 AND 20241001").select(days.columns[-4:])
-    assert rows_of(turn) == [(2024, 4, None, False), (2025, 1, "Reel Day", True)]
+    turn = days.where("date_key BETWEEN 20240930 AND 20241001").select(days.columns[-5:])
+    assert rows_of(turn) == [(2024, 4, 12, None, False), (2025, 1, 1, "Reel Day", True)]
+
+
+def test_a_fiscal_year_from_january_is_the_calendar_year(spark, folder):
+    holidays = [(date(2024, 6, 1), "b"), (date(2024, 6, 1), "Z"), (date(1999, 1, 1), "outside")]
+    days = JOBS["fiscal_holiday_calendar"](spark, folder, None, 1, holidays, "plain_year")
+    assert rows_of(days.where("is_holiday")) == [(20240601, True, "Z", 2024, 2, 6)]
+    same = (
+        "fiscal_year = calendar_year AND fiscal_quarter = quarter_number "
+        "AND fiscal_period = month_number"
+    )
+    assert spark.table("plain_year.gold_dim_date").where(same).count() == days.count() == 366
 
 
 def test_a_lost_silver_row_fails_conservation(spark, own_lake):
