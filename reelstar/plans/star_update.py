@@ -34,7 +34,7 @@ def update_star(lake: Lake, lines: DataFrame) -> None:
     """Land the lines that are new and apply them. Without any, a finished star is left as it is."""
     bronze.land_lines(lake, lines, Run.now().id)
     landed, status = _landed_lines(lake), read_status(lake)
-    if (status.finished and status.applied_lines == landed) if status else not landed:
+    if not landed or (status and status.is_intact(lake) and status.covers(lake, landed)):
         return
 
     def update(table: str) -> None:
@@ -135,7 +135,7 @@ def rebuild_table(
     if status is None:
         gold.relink_table(lake, table)
         return _growth(lake, table)
-    if status.applied_lines != _landed_lines(lake) or not status.covers(lake):
+    if not status.covers(lake, _landed_lines(lake)):
         raise StaleTableError(f"{lake.root} holds later snapshots; run an incremental refresh")
     write_status(lake, status.applied_lines, finished=False)
     gold.relink_table(lake, table)

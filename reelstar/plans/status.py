@@ -10,11 +10,13 @@ from dataclasses import asdict, dataclass
 
 from reelstar.errors import StaleTableError
 from reelstar.operators.frames import literal_rows
+from reelstar.plans.model import STAR
 from reelstar.sources.lake import Lake
 
 STATUS_TABLE = "refresh_status"
 STATUS_SCHEMA = (
-    "run_id string, finished boolean, applied_lines bigint, highest_keys map<string, bigint>"
+    "run_id string, finished boolean, applied_lines bigint, highest_keys map<string, bigint>, "
+    "builds map<string, string>"
 )
 
 # The dimensions that may be merged ahead of the facts and bridges. Their keys have no gaps.
@@ -23,16 +25,26 @@ MERGED_DIMENSIONS = ("gold_dim_title", "gold_dim_name")
 
 @dataclass(frozen=True)
 class Status:
-    """A refresh, how many later lines it covers, and the last keys that its lookups could find."""
+    """A refresh, and the star as it stood then."""
 
     run_id: str
     finished: bool
     applied_lines: int
+    # The last key of each merged dimension that the lookups could find.
     highest_keys: dict[str, int]
+    builds: dict[str, str]
 
-    def covers(self, lake: Lake) -> bool:
-        """Whether no title version or person has been added since."""
-        return self.highest_keys == _highest_keys(lake)
+    def covers(self, lake: Lake, landed_lines: int) -> bool:
+        """Whether no line, title version or person has been added since."""
+        return self.applied_lines == landed_lines and self.highest_keys == _highest_keys(lake)
+
+    def is_intact(self, lake: Lake) -> bool:
+        """Whether the refresh finished, and no other job has built a table anew since."""
+        return self.finished and self.builds == _builds(lake)
+
+
+def _builds(lake: Lake) -> dict[str, str]:
+    return {table: lake.require(f"gold_{table}").build for table in STAR}
 
 
 def _highest_keys(lake: Lake) -> dict[str, int]:
@@ -45,10 +57,10 @@ def read_status(lake: Lake) -> Status | None:
 
 
 def write_status(lake: Lake, applied_lines: int, finished: bool) -> None:
-    status = asdict(Status(lake.run.id, finished, applied_lines, _highest_keys(lake)))
-    row = literal_rows(lake.spark, [status], STATUS_SCHEMA)
-    builds = {table: lake.require(table).build for table in MERGED_DIMENSIONS}
-    lake.overwrite(STATUS_TABLE, row, lambda _: status, built_on=builds)
+    status = Status(lake.run.id, finished, applied_lines, _highest_keys(lake), _builds(lake))
+    row = literal_rows(lake.spark, [asdict(status)], STATUS_SCHEMA)
+    built_on = {table: lake.require(table).build for table in MERGED_DIMENSIONS}
+    lake.overwrite(STATUS_TABLE, row, lambda _: asdict(status), built_on)
 
 
 def require_settled(lake: Lake) -> Status | None:

@@ -11,6 +11,7 @@ from reelstar.plans import export, gold, incremental, star_update
 from reelstar.plans.lineage import gold_row_lineage
 from reelstar.plans.model import STAR
 from reelstar.plans.refresh import resume_refresh
+from reelstar.plans.status import read_status
 from reelstar.plans.weekly_ratings import rating_weekly_snapshot
 from reelstar.reports.titles import title_overview, title_overview_after_merge
 from reelstar.sources.lake import Lake
@@ -61,6 +62,13 @@ def test_one_table_is_rebuilt_from_stored_rows(spark, copy_of, updated, table):
     assert records(lake, others) == records(updated, others)
 
 
+def test_a_fact_built_by_its_own_job_points_at_current_versions(spark, copy_of, updated):
+    lake = copy_of(updated)
+    ratings = gold.gold_fact_title_ratings(spark, lake.root)
+    assert_rows(ratings, updated.read("gold_fact_title_ratings").select(ratings.columns))
+    assert not read_status(lake).is_intact(lake)
+
+
 def test_merging_titles_alone_after_a_refresh_loses_no_link(spark, copy_of, updated):
     lake = copy_of(updated)
     longer = title_line(990, 2, datetime(2024, 9, 1), "tt9", "renamed", "12")
