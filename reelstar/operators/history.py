@@ -16,9 +16,8 @@ from pyspark.sql.window import WindowSpec
 
 from reelstar.functions.times import OPEN_END, moment
 from reelstar.operators.frames import stack
-from reelstar.operators.joins import lookup
 from reelstar.operators.keys import assign_keys, highest_key
-from reelstar.operators.sizing import is_broadcast
+from reelstar.operators.sparse_joins import lookup_sparse
 from reelstar.session import stage, stage_counting
 
 NEW = "new"
@@ -116,7 +115,7 @@ def merge_history(
         key,
         after=highest_key(dimension, key),
     )
-    untouched = dimension.join(rewritten.select(key), key, "left_anti")
+    untouched = lookup_sparse(dimension, rewritten, key, "left_anti")
     return stack([untouched, rewritten, opened]).select(dimension.columns)
 
 
@@ -124,15 +123,12 @@ def _changed_versions(
     dimension: DataFrame, observations: DataFrame, history: History, key: str
 ) -> DataFrame:
     natural_key = history.natural_key
-    current = (
-        dimension.where("is_current")
-        .join(observations.select(natural_key), natural_key, "left_semi")
-        .select(
-            natural_key,
-            *history.values,
-            F.col("modified_date").alias("snapshot_at"),
-            F.struct(key, "effective_date", "created_date", "modified_date").alias("_own"),
-        )
+    observed = lookup_sparse(dimension.where("is_current"), observations, natural_key, "left_semi")
+    current = observed.select(
+        natural_key,
+        *history.values,
+        F.col("modified_date").alias("snapshot_at"),
+        F.struct(key, "effective_date", "created_date", "modified_date").alias("_own"),
     )
     stored_at = F.col("_stored.modified_date")
     timeline = (
@@ -183,8 +179,8 @@ def upsert(
     Every row that agrees in `match` takes the latest observed values, unless it was modified at or
     after that time. Unmatched observations take the next keys in order of first sight and `match`.
 
-    The keys and dates of the table decide what changes. Its whole rows are then joined once, to
-    just the updates. If nothing changes, `table` itself is returned.
+    The keys and dates of the table decide what changes. Only the rows that may change are then
+    joined whole to the updates. If nothing changes, `table` itself is returned.
     """
     match = list(match)
     values = [name for name in observations.columns if name not in (*match, "snapshot_at")]
@@ -194,9 +190,7 @@ def upsert(
             F.min("snapshot_at").alias("_first_seen"), F.max(observed).alias("_latest")
         )
     )
-    stored = table.select(*match, "modified_date")
-    if is_broadcast(latest.select(match)):
-        stored = stored.join(latest, match, "left_semi")
+    stored = lookup_sparse(table.select(*match, "modified_date"), latest, match, "left_semi")
     oldest = F.min("modified_date").alias("_oldest")
     ages = stored.groupBy(match).agg(oldest, F.count("*").alias("_held"))
     is_new = F.isnull("_held")
@@ -207,7 +201,7 @@ def upsert(
 
     incoming = {name: F.col(f"_latest.{name}") for name in ("modified_date", *values)} | stamps
     newer = F.col("_latest.modified_date") > F.col("modified_date")
-    updated = lookup(table, changes.where(~is_new), match, "left").withColumns(
+    updated = lookup_sparse(table, changes.where(~is_new), match, "left").withColumns(
         {name: F.when(newer, value).otherwise(F.col(name)) for name, value in incoming.items()}
     )
     inserted = assign_keys(

@@ -21,6 +21,7 @@ from reelstar.operators import history
 from reelstar.operators.frames import measure, named, stack
 from reelstar.operators.joins import lookup_as_of, lookup_salted
 from reelstar.operators.keys import smallest_per_key
+from reelstar.operators.sparse_joins import lookup_sparse
 from reelstar.plans import bronze, gold, silver
 from reelstar.plans.catalogue import StoredCatalogue
 from reelstar.plans.list_bridges import LIST_BRIDGES, merge_lists
@@ -97,8 +98,8 @@ def merge_title_rows(lake: Lake, accepted: DataFrame) -> TableRecord:
         return history.merge_history(stored, observations, TITLE_HISTORY, "title_key", stamps)
 
     def inspect(stored: DataFrame) -> dict:
-        touched = history.mark_faults(stored.join(observations, "tconst", "left_semi"), "tconst")
-        if faults := touched.where("is_faulty").count():
+        touched = lookup_sparse(stored, observations, "tconst", "left_semi")
+        if faults := history.mark_faults(touched, "tconst").where("is_faulty").count():
             raise DataQualityError(f"the merge would leave {faults} gaps or overlaps in {table}")
         return measure(stored, closed_versions=F.count_if(~F.col("is_current")))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelstar.operators.frames import measure, stack
 from reelstar.operators.joins import lookup
 from reelstar.operators.keys import assign_keys, highest_key
+from reelstar.operators.sparse_joins import lookup_sparse
 from reelstar.plans import gold
 from reelstar.plans.model import AUDIT_FIELDS, STAR
 from reelstar.plans.recipes import RECIPES
@@ -51,12 +52,12 @@ def _add_members(lake: Lake, dimension: str, members: DataFrame) -> None:
 
 def _replace_links(lake: Lake, bridge: str, owners: DataFrame, wanted: DataFrame) -> None:
     stored, owner = lake.read(gold.gold_table(bridge)), owners.columns
-    held = lookup(stored, owners, owner, "left_semi").select(wanted.columns)
+    held = lookup_sparse(stored, owners, owner, "left_semi").select(wanted.columns)
     tally = stack([held.withColumn("surplus", F.lit(1)), wanted.withColumn("surplus", F.lit(-1))])
     balance = tally.groupBy(wanted.columns).agg(F.sum("surplus").alias("surplus"))
     changed, count = stage_counting(balance.where("surplus != 0").select(owner).distinct())
     if count:
-        kept = lookup(stored, changed, owner, "left_anti")
+        kept = lookup_sparse(stored, changed, owner, "left_anti")
         _store(lake, bridge, kept, lookup(wanted, changed, owner, "left_semi"))
 
 
