@@ -10,6 +10,7 @@ from reelstar.functions.measures import as_written, exact_mean
 from reelstar.operators.joins import lookup
 from reelstar.operators.pairs import recurring_pairs
 from reelstar.operators.ranking import top_k
+from reelstar.operators.sizing import spread
 from reelstar.plans.catalogue import Catalogue, open_catalogue
 from reelstar.plans.recipes import PERSON, TITLE
 from reelstar.reports.filters import acting, only, rated
@@ -72,7 +73,7 @@ def prolific_people(spark: SparkSession, location: str, k: int = 100) -> DataFra
     crew = catalogue.crew.withColumnRenamed("crew_role", "credit_role")
     cast = acting(catalogue.credits).withColumn("credit_role", F.lit("actor"))
     scores = (
-        crew.unionByName(cast.select(crew.columns))
+        spread(crew.unionByName(cast.select(crew.columns)), "name_key", "title_key")
         .groupBy("credit_role", "name_key")
         .agg(F.count_distinct("title_key").alias("titles"))
     )
