@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from reelstar.functions.measures import total, verdict
 from reelstar.operators.constraints import TableSpec
@@ -35,6 +36,19 @@ def check_integrity(
     return checks.withColumn("status", verdict(F.col("observed") == F.col("expected")))
 
 
+def _are_whole_numbers(keys: DataFrame) -> bool:
+    kind = keys.schema[0].dataType
+    return isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0)
+
+
+def _key_runs(keys: DataFrame) -> DataFrame:
+    """Per run of 64 numbers from `key` on: its `own` rows, and a bit for each number `present`."""
+    place = F.pmod("number", F.lit(64))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+    runs = keys.toDF("number").groupBy((F.col("number") - place).alias("key"))
+    return runs.agg(F.count("*").alias("own"), F.bit_or(bit).alias("present"))
+
+
 def _checks_on(
     name: str, tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], expected_rows: int
 ) -> DataFrame:
@@ -45,13 +59,17 @@ def _checks_on(
         if field.refers_to == name
     }
     sides = {"own": (name, specs[name].key)} | pointers
-    census = key_census({side: tables[table].select(key) for side, (table, key) in sides.items()})
+    keys = {side: tables[table].select(key) for side, (table, key) in sides.items()}
 
     own, is_null = F.col("own"), F.isnull("key")
     stored = ~is_null & (own > 0)
+    if not pointers and _are_whole_numbers(keys["own"]):
+        census, distinct = _key_runs(keys["own"]), total(F.bit_count("present"))
+    else:
+        census, distinct = key_census(keys), F.count_if(stored)
     checks = [
         ("row_count", name, "", total(own), expected_rows),
-        ("duplicate_pks", name, "", total(own) - F.count_if(stored), 0),
+        ("duplicate_pks", name, "", total(own) - distinct, 0),
         ("null_pks", name, "", total(own, is_null), 0),
         *(("orphans", *pointers[side], total(F.col(side), ~stored), 0) for side in pointers),
     ]
