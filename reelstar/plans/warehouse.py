@@ -19,7 +19,7 @@ from reelstar.plans.export import export_star
 from reelstar.plans.gold import build_star, gold_table
 from reelstar.plans.model import AUDIT_FIELDS, DIGITS, STAR
 from reelstar.run import for_each
-from reelstar.sources.lake import Lake
+from reelstar.sources.lake import COMPRESSION, Lake
 from reelstar.sources.metastore import confirm_listed, forget_if_different, sql_text
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def create_tables(lake: Lake, namespace: str | None = None, key_digits: int = DI
         columns = ", ".join(field.declaration for field in spec.fields)
         lake.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {namespace}.{spec.name} ({columns}) USING parquet "
-            f"COMMENT {sql_text(spec.comment)} "
+            f"OPTIONS (compression {sql_text(COMPRESSION)}) COMMENT {sql_text(spec.comment)} "
             f"LOCATION {sql_text(lake.path(f'warehouse/{spec.name}'))}"
         )
     confirm_listed(lake.spark, "TABLES", namespace, STAR)
