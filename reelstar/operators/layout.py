@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstar.operators.frames import measure, stack
 from reelstar.operators.sizing import hot_keys
 
 # More values than this are spread over nearly all files, so listing them would skip nothing.
@@ -52,6 +54,26 @@ def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     return files.withColumn("overlaps", F.coalesce(overlaps, F.lit(False)))
 
 
-def in_files(df: DataFrame, count: int) -> DataFrame:
-    """The rows spread evenly for writing exactly `count` files."""
-    return df.coalesce(1) if count == 1 else df.repartition(count)
+def in_files(stored: DataFrame, count: int, key: str) -> DataFrame:
+    """The rows of a stored table spread evenly for writing exactly `count` files.
+
+    Each writer reads one range of the whole-number `key`. The rows are only shuffled if the keys
+    are too uneven for that.
+    """
+    if count == 1:
+        return stored.coalesce(1)
+    keys = measure(stored, low=F.min(key), high=F.max(key), filled=F.count(key))
+    if 0 < keys["filled"] == keys["row_count"]:
+        width = keys["high"] - keys["low"] + 1
+        bounds = [keys["low"] + width * index // count for index in range(count + 1)]
+        ranges = [F.col(key).between(low, high - 1) for low, high in pairwise(bounds)]
+        sizes = stored.agg(*map(F.count_if, ranges)).first()
+        if max(sizes) <= 2 * min(sizes):
+            return _one_task_each(stored, ranges, none=F.col(key) < keys["low"])
+    return stored.repartition(count)
+
+
+def _one_task_each(stored: DataFrame, pieces: Sequence[Column], none: Column) -> DataFrame:
+    # Spark would run a union of nothing but single partitions as one task. A last scan under a
+    # condition that `none` of the rows meets keeps them apart, and writes no file.
+    return stack([*(stored.where(piece).coalesce(1) for piece in pieces), stored.where(none)])

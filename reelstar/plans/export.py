@@ -17,7 +17,7 @@ from reelstar.plans.model import STAR
 from reelstar.plans.status import require_settled
 from reelstar.run import for_each
 from reelstar.sources.files import Files
-from reelstar.sources.lake import Lake
+from reelstar.sources.lake import COMPRESSION, Lake
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +50,8 @@ def export_star(
     def export(table: str) -> None:
         record = records[table]
         files = files_for(record.findings["row_count"], tiers, max_rows_per_file)
-        rows = in_files(lake.load([record]), files)
-        rows.write.mode("overwrite").parquet(f"{export_dir}/{table}")
+        rows = in_files(lake.load([record]), files, STAR[table].key)
+        rows.write.mode("overwrite").parquet(f"{export_dir}/{table}", compression=COMPRESSION)
 
     for_each(lake.spark, STAR, export)
 
