@@ -9,6 +9,7 @@ from reelstar.functions.cleansing import known_text
 from reelstar.functions.lists import json_strings
 from reelstar.functions.measures import distinct_sketch, merged_sketch
 from reelstar.operators.joins import lookup, lookup_salted
+from reelstar.operators.sizing import spread
 from reelstar.plans.catalogue import open_catalogue
 from reelstar.plans.recipes import PERSON, TITLE
 from reelstar.reports.filters import dated, only
@@ -66,10 +67,17 @@ def title_characters(spark: SparkSession, location: str, tconst: str | None = No
 def crew_diversity(spark: SparkSession, location: str) -> DataFrame:
     """Per credited title: its credits, its distinct people and its known kinds of credit."""
     catalogue = open_catalogue(spark, location, rejoins=[TITLE])
-    counts = catalogue.credits.groupBy("title_key").agg(
-        F.count("*").alias("credits"),
-        F.count_distinct("name_key").alias("people"),
-        F.count_distinct(known_text("category")).alias("categories"),
+    pair = ["title_key", "name_key"]
+    people = (
+        spread(catalogue.credits, *pair)
+        .groupBy(pair)
+        .agg(F.count("*").alias("credits"), F.collect_set(known_text("category")).alias("kinds"))
+    )
+    kinds = F.array_distinct(F.flatten(F.collect_set("kinds")))
+    counts = people.groupBy("title_key").agg(
+        F.sum("credits").alias("credits"),
+        F.count("name_key").alias("people"),
+        F.size(kinds).cast("bigint").alias("categories"),
     )
     return catalogue.titles.join(counts, "title_key").select(
         "tconst", "primary_title", "credits", "people", "categories"
