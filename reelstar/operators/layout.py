@@ -14,13 +14,24 @@ from reelstar.operators.sizing import hot_keys
 # More values than this are spread over nearly all files, so listing them would skip nothing.
 MOST_LISTED_VALUES = 200
 
+# A table is sorted file by file only up to so many files, each of up to so many rows.
+MOST_SORTED_FILES = 512
+MOST_SORTED_ROWS = 4_000_000
 
-def clustered(df: DataFrame, columns: Sequence[str], unique: str) -> DataFrame:
-    """The rows sorted into disjoint ranges of `columns`, one range per file to be written.
+
+def clustered(stored: DataFrame, columns: Sequence[str], unique: str) -> DataFrame:
+    """A stored table sorted into disjoint ranges of `columns`, one range per file to be written.
 
     The `unique` column comes last in the order, so that a very frequent value can span files.
+    Files that already are such ranges are each sorted by themselves, without a shuffle.
     """
-    return df.orderBy(*columns, unique)
+    files = file_ranges(stored, columns).take(MOST_SORTED_FILES + 1)
+    apart = all(not file["overlaps"] and file["rows"] <= MOST_SORTED_ROWS for file in files)
+    if not (apart and 1 < len(files) <= MOST_SORTED_FILES):
+        return stored.orderBy(*columns, unique)
+    path = F.col("_metadata.file_path")
+    pieces = _one_task_each(stored, [path == file["file"] for file in files], none=path == "")
+    return pieces.sortWithinPartitions(*columns, unique)
 
 
 def grouped(df: DataFrame, column: str) -> DataFrame:
