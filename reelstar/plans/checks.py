@@ -7,6 +7,8 @@ would give.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from reelstar.plans.catalogue import CODE_KINDS, Catalogue, open_catalogue, with
 from reelstar.plans.model import AUDIT_FIELDS, PHASES, ROW_BOUNDS, STAR
 from reelstar.plans.recipes import RECIPES, fallible_lookups
 from reelstar.plans.silver import CLEANING, silver_table
-from reelstar.run import Run
+from reelstar.run import Run, for_each
 from reelstar.sources.lake import Lake
 
 # The cleaned columns in which a missing value becomes a sentinel.
@@ -252,11 +254,12 @@ def check_column_limits(spark: SparkSession, location: str) -> DataFrame:
     """
     catalogue = open_catalogue(spark, location)
     rules = {table: list(filter(_source_can_break, spec.rules)) for table, spec in STAR.items()}
-    return stack(
-        count_violations(catalogue.gold(table), table, rules[table])
-        for table in STAR
-        if rules[table]
-    )
+
+    def violations(table: str) -> DataFrame:
+        offending = catalogue.gold_where(table, reduce(or_, (rule.broken for rule in rules[table])))
+        return count_violations(offending, table, rules[table])
+
+    return stack(for_each(spark, filter(rules.get, STAR), violations).values())
 
 
 def _source_can_break(rule: Rule) -> bool:
