@@ -96,7 +96,8 @@ def _with_decisions(pages: DataFrame, decisions: DataFrame) -> DataFrame:
     decided = unused_name(pages, "decided")
     probed = BloomFilter(decisions.select("url"), count).probe(pages, F.col("url"), decided)
     packed = probed.where(decided).drop(decided).select("url", F.struct("*").alias("page"))
-    joined = lookup_salted(packed, {"url": decisions}, "left").select("page.*", "rule", "verdict")
+    joined = lookup_salted(packed, {"url": decisions}, "left", even=False)
+    joined = joined.select("page.*", "rule", "verdict")
     return joined.unionByName(probed.where(~F.col(decided)).drop(decided), allowMissingColumns=True)
 
 
