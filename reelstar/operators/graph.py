@@ -21,7 +21,7 @@ from reelstar.session import stage, stage_counting
 STEPS_PER_QUERY = 10
 LEVELS_PER_TABLE = 32
 
-# A node with more edges than this is too much for one task.
+# A node with more edges than this, and than one core's share of all, is too much for one task.
 HUB_DEGREE = 500_000
 
 # The most nodes whose scores one task holds in a hash table.
@@ -99,15 +99,16 @@ def pagerank(
     Scores are scaled so that every node starts at 1. Members hear only from groups and groups only
     from members, so each step needs to compute just the side that the next one reads.
     """
+    # Each join would infer a null filter of its own. With the same one, all share one shuffle.
+    edges = edges.where(F.isnotnull("member") & F.isnotnull("group"))
     degree = F.count("*").alias("degree")
     degrees = {side: edges.groupBy(side).agg(degree) for side in ("member", "group")}
     facts = measure(
         stack(rows.select(F.lit(side).alias("side"), "degree") for side, rows in degrees.items()),
-        **{
-            f"{side}_hubs": F.bool_or((F.col("side") == side) & (F.col("degree") > hub_degree))
-            for side in degrees
-        },
+        ends=F.sum("degree"),
+        **{side: F.max(F.when(F.col("side") == side, F.col("degree"))) for side in degrees},
     )
+    per_core = (facts["ends"] or 0) / 2 / edges.sparkSession.sparkContext.defaultParallelism
 
     hashable = facts["row_count"] <= HASHED_NODES * shuffle_partitions(edges)
     sender, receiver = ("member", "group") if steps % 2 == 0 else ("group", "member")
@@ -119,7 +120,7 @@ def pagerank(
             scores = stage(scores)
         shares = scores.select(sender, share).hint("shuffle_hash" if hashable else "merge")
         # Without hubs to split, the scores are joined where they were summed: one shuffle less.
-        has_hubs = facts[f"{sender}_hubs"]
+        has_hubs = (facts[sender] or 0) > max(hub_degree, per_core)
         sent = lookup(edges, shares, sender) if has_hubs else edges.join(shares, sender)
         scores = sent.groupBy(receiver).agg(degree, received)
         sender, receiver = receiver, sender
