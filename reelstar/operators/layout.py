@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstar.operators.frames import measure, stack
 from reelstar.operators.sizing import hot_keys
+from reelstar.operators.sparse_joins import sieve
+from reelstar.session import stage
 
 # More values than this are spread over nearly all files, so listing them would skip nothing.
 MOST_LISTED_VALUES = 200
@@ -18,6 +20,9 @@ MOST_LISTED_VALUES = 200
 MOST_SORTED_FILES = 512
 MOST_SORTED_ROWS = 4_000_000
 
+# So many leading rows tell whether it pays to search a whole table for runs of equal values.
+GLANCED_ROWS = 10_000
+
 
 def clustered(stored: DataFrame, columns: Sequence[str], unique: str) -> DataFrame:
     """A stored table sorted into disjoint ranges of `columns`, one range per file to be written.
@@ -35,14 +40,33 @@ def clustered(stored: DataFrame, columns: Sequence[str], unique: str) -> DataFra
 
 
 def grouped(df: DataFrame, column: str) -> DataFrame:
-    """The rows arranged so that all with one value of `column` are written to one file, in a run.
+    """A table's rows arranged so that all with one value of `column` go to one file, in a run.
 
+    If the table comes largely in such runs, those stay in place and only the rest is shuffled.
     Only a value so frequent that it would overload its task is spread over several files.
     """
     keys = [F.col(column)]
     if hot := hot_keys(df, [column])[column]:
         keys.append(F.when(F.col(column).isin(hot), F.hash(F.spark_partition_id(), *df.columns)))
-    return df.repartition(*keys).sortWithinPartitions(column)
+    if not _starts_in_runs(df, column):
+        return df.repartition(*keys).sortWithinPartitions(column)
+    moving, staying = sieve(df, stage(_scattered_values(df, column)), [column])
+    return stack([staying, moving.repartition(*keys).sortWithinPartitions(column)])
+
+
+def _starts_in_runs(df: DataFrame, column: str) -> bool:
+    leading = df.select(column).take(GLANCED_ROWS)
+    return 2 * sum(1 for _ in groupby(leading)) < len(leading)
+
+
+def _scattered_values(df: DataFrame, column: str) -> DataFrame:
+    """The values whose rows do not all follow one another in one block of one file."""
+    block = F.xxhash64(F.input_file_name(), F.input_file_block_start())
+    places = df.select(column, block.alias("_block"), F.monotonically_increasing_id().alias("_row"))
+    has_gaps = F.max("_row") - F.min("_row") >= F.count("*")
+    scattered = has_gaps | (F.min("_block") != F.max("_block"))
+    values = places.groupBy(column).agg(scattered.alias("_scattered"))
+    return values.where("_scattered").select(column)
 
 
 def skipping_filter(rows: DataFrame, column: str) -> Column:

@@ -31,17 +31,23 @@ def lookup_sparse(
     if is_broadcast(changes):
         return lookup(rows, changes, keys, how)
 
+    possible, others = sieve(rows, changes, keys)
+    joined = lookup(possible, changes, keys, how)
+    return joined if how == "left_semi" else joined.unionByName(others, allowMissingColumns=True)
+
+
+def sieve(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `keys` may be among those of `changes`, and the rest, whose keys are not.
+
+    No row is shuffled, and rows with equal keys are never parted.
+    """
     code = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     words = min(estimated_bytes(changes.select(keys)) // BYTES_PER_WORD + 1, MOST_FILTER_WORDS)
     word, bits = F.shiftrightunsigned(code, 6 * BITS_PER_KEY) % words, _bits(code)
     bloom = stage(changes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     tested = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
     passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-
-    joined = lookup(tested.where(passes).select(rows.columns), changes, keys, how)
-    if how == "left_semi":
-        return joined
-    return joined.unionByName(tested.where(~passes).select(rows.columns), allowMissingColumns=True)
+    return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
 
 
 def _bits(code: Column) -> Column:
