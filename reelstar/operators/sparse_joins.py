@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstar.operators.joins import lookup
-from reelstar.operators.sizing import estimated_bytes, is_broadcast
+from reelstar.operators.sizing import is_broadcast
 from reelstar.session import stage
 
 # The most 64-bit words in a filter. A crowded one lets more rows through, but never loses one.
 MOST_FILTER_WORDS = 2**20
-BYTES_PER_WORD = 64
+KEYS_PER_WORD = 4
 BITS_PER_KEY = 3
 
 
@@ -42,7 +42,7 @@ def sieve(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[Dat
     No row is shuffled, and rows with equal keys are never parted.
     """
     code = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    words = min(estimated_bytes(changes.select(keys)) // BYTES_PER_WORD + 1, MOST_FILTER_WORDS)
+    words = min(changes.count() // KEYS_PER_WORD + 1, MOST_FILTER_WORDS)
     word, bits = F.shiftrightunsigned(code, 6 * BITS_PER_KEY) % words, _bits(code)
     bloom = stage(changes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     tested = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")

@@ -65,7 +65,12 @@ def title_observations(lines: DataFrame, since: datetime = FIRST_LOAD.at) -> Dat
 
 def first_title_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles of the first load, in the form of `title_observations`."""
-    titles = surviving_titles(gold.cleaned_source(spark, data_dir, "title_basics"))
+    return as_first_observed(gold.cleaned_source(spark, data_dir, "title_basics"))
+
+
+def as_first_observed(cleaned: DataFrame) -> DataFrame:
+    """Cleaned title rows of the first load, in the form of `title_observations`."""
+    titles = surviving_titles(cleaned)
     return titles.select("tconst", FIRST_LOAD.timestamp.alias("snapshot_at"), *titles.columns[1:])
 
 

@@ -10,7 +10,8 @@ from reelstar.operators import history
 from reelstar.operators.frames import measure, stack
 from reelstar.operators.joins import lookup, lookup_as_of
 from reelstar.operators.keys import smallest_per_key
-from reelstar.plans import bronze, gold, incremental
+from reelstar.operators.sparse_joins import sieve
+from reelstar.plans import bronze, gold, incremental, silver
 from reelstar.plans.model import STAR
 from reelstar.plans.recipes import RECIPES, surviving_titles
 from reelstar.run import Run, for_each
@@ -39,7 +40,7 @@ def _dated_versions(versions: DataFrame, loaded: DataFrame, lines: DataFrame) ->
     changes = changes.where(F.col("change") != history.UNCHANGED).select("tconst", "snapshot_at")
     closed = versions.where(~F.col("is_current"))
     last_changes = (
-        lookup_as_of(changes, closed, "tconst", "snapshot_at")
+        lookup_as_of(stage(changes), closed, "tconst", "snapshot_at")
         .groupBy("title_key")
         .agg(F.max("snapshot_at").alias("snapshot_at"))
     )
@@ -48,11 +49,18 @@ def _dated_versions(versions: DataFrame, loaded: DataFrame, lines: DataFrame) ->
     return stack([versions.where("is_current"), stage(dated.drop("snapshot_at"))])
 
 
+def _loaded_titles(lake: Lake, data_dir: str) -> DataFrame:
+    """Those titles of the first load that may have a closed version, as the load saw them."""
+    closed = lake.read(gold.gold_table("dim_title")).where(~F.col("is_current"))
+    possible, _ = sieve(read_table(lake.spark, data_dir, "title_basics"), closed, ["tconst"])
+    return incremental.as_first_observed(silver.clean(possible, "title_basics"))
+
+
 def trace(lake: Lake, table: str, loaded_titles: DataFrame) -> DataFrame:
     """Each row of a merged table with the first landed line that gives its values at its date.
 
-    `loaded_titles` are the titles as the load saw them. Rows that no later snapshot supplied, which
-    are most, pass through without a join.
+    `loaded_titles` are the titles as the load saw them; those with a closed version suffice. Rows
+    that no later snapshot supplied, which are most, pass through without a join.
     """
     rows, source = lake.read(gold.gold_table(table)), RECIPES[table].source
     lines = incremental.later_rows(lake, table, bronze.landed_rows(lake, source))
@@ -92,7 +100,7 @@ def gold_row_lineage(
     merges = (incremental.merge_titles, incremental.upsert_people, incremental.upsert_credits)
     for_each(spark, merges, lambda merge: merge(lake, lines))
 
-    loaded_titles = incremental.first_title_observations(spark, data_dir)
+    loaded_titles = stage(_loaded_titles(lake, data_dir))
     lineage = stack(trace(lake, table, loaded_titles) for table in SUPPLIED)
     stamped = lineage.withColumns(gold.audit_stamps(lake.run))
     lake.overwrite(LINEAGE_TABLE, stamped, measure, built_on=gold.builds(lake, SUPPLIED))

@@ -20,3 +20,11 @@ def test_only_rows_that_may_change_are_shuffled(spark, monkeypatch, how):
     found = sparse_joins.lookup_sparse(rows, changes, "key", how)
     assert_rows(found, rows.join(changes, "key", how))
     assert joined[0] < 4000
+
+
+def test_changes_that_compress_well_do_not_crowd_the_filter(spark, monkeypatch):
+    monkeypatch.setattr(sparse_joins, "lookup", lambda possible, *_: possible)
+    rows = spark.range(200_000, numPartitions=1).selectExpr("id DIV 500 AS a", "id % 500 AS b")
+    changes = stage(rows.where("b % 10 = 0"))
+    passed = sparse_joins.lookup_sparse(rows, changes, ["a", "b"], "left_semi")
+    assert 20_000 <= passed.count() < 24_000
